@@ -1,33 +1,45 @@
 """Iterated k-means from the sampled seeds until assignments stop changing.
 
-The centroids are k rows of 12 doubles: each pass ships them to the tasks as a
-literal array and brings back one partial sum per (task, cluster), so the only
-data crossing the driver is k centroid rows per pass.  The jobs are read from a
-checkpointed copy, so the lineage does not grow with the passes.
+The centroids are k rows of 12 doubles: each pass ships them to the tasks as
+one array (a scalar subquery over k rows) and brings back one partial sum per
+(task, cluster), so the only data crossing the driver is k centroid rows per
+pass.  The jobs are read from a checkpointed copy, so the lineage does not grow
+with the passes, and the per-pass expressions are built once and reused.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from loadprism.functions.columns import is_finite
-from loadprism.operators.clustering import _check_k, _finite_scores, _scored, seed_jobs
-from loadprism.session import ensure_checkpoint_dir
+from loadprism.operators.clustering import _check_k, _finite_scores, _scored, centroid_array, seed_jobs
 from loadprism.schema import DEFAULT_K, DEFAULT_SEED, FEATURES
+from loadprism.session import ensure_checkpoint_dir
 
 MAX_PASSES = 20
 
+Centroids = list[tuple[int, list[float]]]
+
+
+def _centroid_table(spark: SparkSession, centroids: Centroids, features: Sequence[str]) -> DataFrame:
+    schema = T.StructType(
+        [T.StructField("cluster_id", T.IntegerType())] + [T.StructField(f, T.DoubleType()) for f in features]
+    )
+    rows = [(cid, *[float(v) for v in vec]) for cid, vec in centroids]
+    return spark.createDataFrame(rows, schema)
 
-def _centroid_literal(centroids: list[tuple[int, list[float]]], features: Sequence[str]) -> Column:
-    structs = [
-        F.struct(F.lit(cid).cast("int").alias("cluster_id"), *[F.lit(float(v)).cast("double").alias(f) for f, v in zip(features, vec)])
-        for cid, vec in centroids
-    ]
-    return F.array(*structs)
+
+def _centroid_array(spark: SparkSession, centroids: Centroids, features: Sequence[str]) -> Column:
+    """The k centroids as one array column.
+
+    Passing them as data rather than as literals keeps the generated code the
+    same from pass to pass, so it is compiled once.
+    """
+    return centroid_array(_centroid_table(spark, centroids, features), features)
 
 
 def _nearest(centroids: Column, features: Sequence[str]) -> Column:
@@ -54,66 +66,81 @@ def kmeans(
     each centroid to the mean of its jobs, leaving out jobs with a non-finite
     feature; a centroid without such jobs keeps its value.  Stops when no job
     changes cluster or after ``max_passes`` assignment passes.
+
+    The centroid table has columns cluster_id, n_jobs (final assignment),
+    passes and the features; assignments has job_id, cluster_id and the
+    distance to the centroid used in the final pass (null if not finite).
     """
     _check_k(k)
     spark = profiles.sparkSession
     jobs = _reliable(profiles.select("job_id", *[F.col(f).cast("double").alias(f) for f in features]))
-    seeds = seed_jobs(profiles, k, seed).collect()  # at most k rows
-    centroids = [(int(r["cluster_id"]), [float(r[f]) for f in features]) for r in seeds]
+    seeds = seed_jobs(jobs, k, seed).collect()  # at most k rows
+    centroids: Centroids = [(int(r["cluster_id"]), [float(r[f]) for f in features]) for r in seeds]
 
-    finite_row = None
+    finite_row = F.lit(True)
     for f in features:
-        cond = is_finite(F.col(f))
-        finite_row = cond if finite_row is None else finite_row & cond
+        finite_row = finite_row & is_finite(F.col(f))
+    best = _nearest(F.col("_cur"), features)
+    # Built once: only the centroid array changes from pass to pass.
+    pass_columns = [
+        F.coalesce(best["cluster_id"], F.lit(0)).alias("cluster_id"),
+        F.xxhash64("job_id").alias("_h1"),
+        F.xxhash64(F.lit("member"), "job_id").alias("_h2"),
+        finite_row.alias("ok"),
+        *features,
+    ]
+    pass_aggregates = [
+        F.count(F.lit(1)).alias("n_jobs"),
+        F.bit_xor("_h1").alias("_h1"),
+        F.bit_xor("_h2").alias("_h2"),
+        F.sum(F.col("ok").cast("int")).alias("n_ok"),
+        *[F.sum(F.when(F.col("ok"), F.col(f))).alias(f) for f in features],
+    ]
 
-    previous: list[tuple[int, list[float]]] | None = None
+    # A pass changes no assignment exactly when every cluster keeps the same
+    # member set; members (one row per job) are compared by count and two
+    # 64-bit XOR fingerprints of their job ids, so a pass needs one
+    # aggregation and no second assignment.
+    fingerprint: dict[int, tuple] | None = None
     passes = 0
     while True:
         passes += 1
-        current = _centroid_literal(centroids, features)
-        best = _nearest(current, features)
-        cid = F.coalesce(best["cluster_id"], F.lit(0))
-        if previous is None:
-            changed = F.lit(1)
-        else:
-            prev_cid = F.coalesce(_nearest(_centroid_literal(previous, features), features)["cluster_id"], F.lit(0))
-            changed = (cid != prev_cid).cast("int")
         stats = (
-            jobs.select(cid.alias("cluster_id"), changed.alias("changed"), finite_row.alias("ok"), *features)
+            jobs.withColumn("_cur", _centroid_array(spark, centroids, features))
+            .select(*pass_columns)
             .groupBy("cluster_id")
-            .agg(
-                F.count(F.lit(1)).alias("n_jobs"),
-                F.sum("changed").alias("changed"),
-                F.sum(F.col("ok").cast("int")).alias("n_ok"),
-                *[F.sum(F.when(F.col("ok"), F.col(f))).alias(f) for f in features],
-            )
+            .agg(*pass_aggregates)
             .collect()  # at most k rows
         )
-        n_changed = sum(int(r["changed"]) for r in stats)
         by_id = {int(r["cluster_id"]): r for r in stats}
-        new_centroids = []
-        for cid_, vec in centroids:
-            r = by_id.get(cid_)
+        current = {cid: (int(r["n_jobs"]), r["_h1"], r["_h2"]) for cid, r in by_id.items()}
+        moved: Centroids = []
+        for cid, vec in centroids:
+            r = by_id.get(cid)
             if r is not None and r["n_ok"]:
-                new_centroids.append((cid_, [float(r[f]) / r["n_ok"] for f in features]))
+                moved.append((cid, [float(r[f]) / r["n_ok"] for f in features]))
             else:
-                new_centroids.append((cid_, vec))
-        sizes = {cid_: int(r["n_jobs"]) for cid_, r in by_id.items()}
+                moved.append((cid, vec))
         used = centroids
-        previous, centroids = centroids, new_centroids
-        if (passes > 1 and n_changed == 0) or passes >= max_passes:
+        unchanged = fingerprint is not None and fingerprint == current
+        fingerprint, centroids = current, moved
+        if unchanged or passes >= max_passes:
             break
 
+    sizes = {cid: n for cid, (n, _, _) in fingerprint.items()}
     schema = T.StructType(
-        [T.StructField("cluster_id", T.IntegerType()), T.StructField("n_jobs", T.LongType()), T.StructField("passes", T.IntegerType())]
+        [
+            T.StructField("cluster_id", T.IntegerType()),
+            T.StructField("n_jobs", T.LongType()),
+            T.StructField("passes", T.IntegerType()),
+        ]
         + [T.StructField(f, T.DoubleType()) for f in features]
     )
-    rows = [(cid_, sizes.get(cid_, 0), passes, *vec) for cid_, vec in centroids]
+    rows = [(cid, sizes.get(cid, 0), passes, *vec) for cid, vec in centroids]
     final_centroids = spark.createDataFrame(rows, schema)
-    final_best = _nearest(_centroid_literal(used, features), features)
-    assignments = jobs.select(
+    assignments = jobs.withColumn("_cur", _centroid_array(spark, used, features)).select(
         "job_id",
-        F.coalesce(final_best["cluster_id"], F.lit(0)).cast("int").alias("cluster_id"),
-        final_best["distance"].alias("distance"),
+        F.coalesce(best["cluster_id"], F.lit(0)).cast("int").alias("cluster_id"),
+        best["distance"].alias("distance"),
     )
     return final_centroids, assignments

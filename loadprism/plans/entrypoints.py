@@ -275,3 +275,40 @@ def combined_job_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     records = combined_records(_trace(spark, data_dir), _lines(spark, data_dir))
     return _profile_columns(profile(records).jobs)
 
+
+# --- whole runs -------------------------------------------------------------
+
+
+def profile_usage_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The whole text job over the exported ``.csv`` lines: writes five text
+    outputs to a fresh run folder and returns the class centroids."""
+    from loadprism.plans.batch import profile_usage_lines
+    from loadprism.session import run_folder
+
+    centroids = profile_usage_lines(spark, _lines(spark, data_dir), run_folder(spark, "profile_usage_files"))
+    return _centroid_columns(centroids)
+
+
+def profile_usage_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The whole job over the typed trace: writes Parquet tables to a fresh
+    run folder and returns job profiles with their cluster id."""
+    from loadprism.plans.batch import profile_usage_table as run
+    from loadprism.session import run_folder
+
+    return run(spark, _trace(spark, data_dir), run_folder(spark, "profile_usage_table"))
+
+
+def incremental_job_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Job profiles maintained day by day of load time, in a fresh state folder."""
+    from loadprism.plans.incremental import incremental_job_profiles as run
+    from loadprism.session import run_folder
+
+    return _profile_columns(run(spark, _trace(spark, data_dir), run_folder(spark, "incremental_job_profiles")))
+
+
+def resume_line_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Job profiles of the ``.csv`` files merged one file at a time."""
+    from loadprism.plans.incremental import resume_line_profiles as run
+    from loadprism.session import run_folder
+
+    return _profile_columns(run(spark, _lines(spark, data_dir), run_folder(spark, "resume_line_profiles")))

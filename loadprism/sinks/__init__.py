@@ -24,3 +24,17 @@ def write_table(df: DataFrame, path: str, partition_by: str | None = None) -> No
     if partition_by:
         writer = writer.partitionBy(partition_by)
     writer.parquet(path)
+
+
+def path_exists(spark, path: str) -> bool:
+    """Whether ``path`` exists, on whatever file system it names."""
+    jvm = spark.sparkContext._jvm
+    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return bool(fs.exists(hadoop_path))
+
+
+def refuse_existing(spark, path: str) -> None:
+    """Raise if ``path`` already exists, before any work is done."""
+    if path_exists(spark, path):
+        raise FileExistsError(f"output location already exists: {path}")

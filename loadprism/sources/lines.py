@@ -97,13 +97,14 @@ def parse_usage_lines(lines: DataFrame, strict: bool = True) -> DataFrame:
     """
     reason = rejection_reason(F.col("value"))
     if strict:
+        where_from = [
+            F.coalesce(F.col(c).cast("string"), F.lit("?")) for c in ("file_name", "line_no") if c in lines.columns
+        ]
         where = F.when(reason.isNull(), F.lit(True)).otherwise(
             F.raise_error(
                 F.concat(
                     F.lit("malformed usage line "),
-                    F.coalesce(F.col("file_name"), F.lit("?")),
-                    F.lit(":"),
-                    F.coalesce(F.col("line_no").cast("string"), F.lit("?")),
+                    F.concat_ws(":", *where_from),
                     F.lit(" ("),
                     reason,
                     F.lit("): "),
