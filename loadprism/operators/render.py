@@ -18,8 +18,16 @@ def _plain(c: str) -> Column:
     return F.col(c).cast("string")
 
 
+def _slot(c: str) -> Column:
+    if c == "job_id":
+        # Text job ids that are not numbers (an empty id) have no double value.
+        return F.coalesce(F.col(c).try_cast("double"), F.lit(float("nan")))
+    return F.col(c)
+
+
 def job_windows_text(windows: DataFrame) -> DataFrame:
-    """``(job,start,end,[15 doubles])`` per window."""
+    """``(job,start,end,[15 doubles])`` per window; the job id is repeated as
+    the first double (NaN when the id text is not a number)."""
     return windows.select(
         F.concat(
             F.lit("("),
@@ -29,7 +37,7 @@ def job_windows_text(windows: DataFrame) -> DataFrame:
             F.lit(","),
             _plain("end_time"),
             F.lit(","),
-            java_vector_text([F.col(c) for c in WINDOW_SLOTS]),
+            java_vector_text([_slot(c) for c in WINDOW_SLOTS]),
             F.lit(")"),
         ).alias("value")
     )
