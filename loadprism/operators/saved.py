@@ -64,7 +64,7 @@ def centroid_drift_between_runs(vectors: DataFrame) -> DataFrame:
     prev = runs.select("run", F.lag("run").over(Window.orderBy("run")).alias("previous_run")).filter(
         F.col("previous_run").isNotNull()
     )
-    cur = vectors.join(F.broadcast(prev), "run")
+    cur = vectors.join(prev, "run")
     old = vectors.select(
         F.col("run").alias("previous_run"),
         "cluster_id",

@@ -14,7 +14,6 @@ from loadprism.operators import clustering, kmeans, prepare, quality, render, sa
 from loadprism.plans.profiling import cluster, combined_records, line_records, profile, profile_trace
 from loadprism.schema import METRICS
 from loadprism.sources.centroid_text import parse_saved_centroids
-from loadprism.sources.lines import line_rejections, parse_usage_lines
 from loadprism.sources.tables import read_table, read_task_usage
 
 PROFILE_COLUMNS = ("job_id", "duration", *METRICS, "job_class")
@@ -260,14 +259,21 @@ def line_class_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def validate_usage_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every exported line that fails validation, with the reason."""
-    return line_rejections(_lines(spark, data_dir))
+    """Every exported line that fails validation, with the reason, as written
+    to a fresh quarantine folder."""
+    from loadprism.plans.quarantine import quarantine_lines
+    from loadprism.session import run_folder
+
+    return quarantine_lines(spark, _lines(spark, data_dir), run_folder(spark, "quarantine"))
 
 
 def lenient_line_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Job profiles of every exported file, skipping lines that fail validation."""
-    records = parse_usage_lines(_lines(spark, data_dir), strict=False).drop("file_name", "line_no")
-    return _profile_columns(profile(records).jobs)
+    """Job profiles of every exported file, skipping (and quarantining) lines
+    that fail validation."""
+    from loadprism.plans.quarantine import lenient_line_profiles as run
+    from loadprism.session import run_folder
+
+    return _profile_columns(run(spark, _lines(spark, data_dir), run_folder(spark, "quarantine")))
 
 
 def combined_job_profiles(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -75,3 +75,20 @@ def test_profile_usage_table_writes_tables(spark, data_root, scratch):
     assert result.count() == q.job_profiles(spark, sf).count()
     with pytest.raises(FileExistsError):
         profile_usage_table(spark, read_task_usage(spark, sf), out)
+
+
+def test_lenient_profiles_quarantine_rejected_lines(spark, scratch):
+    from loadprism.plans.quarantine import lenient_line_profiles
+
+    rows = [(name, i + 1, v) for name, vals in FILES.items() for i, v in enumerate(vals)]
+    lines = spark.createDataFrame(rows, "file_name string, line_no bigint, value string")
+    jobs = {r.job_id: r for r in lenient_line_profiles(spark, lines, f"{scratch}/q").collect()}
+    quarantined = sorted((r.file_name, r.line_no, r.reason) for r in spark.read.parquet(f"{scratch}/q").collect())
+    assert quarantined == [
+        ("b/usage-1.csv.tmp", 1, "bad_start_time"),
+        ("b/usage-1.csv.tmp", 3, "too_few_fields"),
+        ("b/usage-1.csv.tmp", 4, "blank"),
+    ]
+    # The in-flight copy's one valid line still counts, for job 30.
+    assert set(jobs) == {"10", "20", "30", "50"}
+    assert jobs["30"].job_class == 3
