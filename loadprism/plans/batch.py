@@ -10,12 +10,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from loadprism.operators import clustering, render, rollups
+from loadprism.operators import clustering, rollups
 from loadprism.operators.prepare import usage_records
 from loadprism.plans.profiling import line_records
 from loadprism.schema import DEFAULT_K, DEFAULT_SEED
 from loadprism.session import ensure_checkpoint_dir
-from loadprism.sinks import refuse_existing, write_table, write_text_lines
+from loadprism.sinks import outputs, refuse_existing, write_table
 from loadprism.sources.lines import read_usage_text
 
 TEXT_OUTPUTS = ("job_windows", "job_profiles", "class_counts", "cluster_members", "class_centroids")
@@ -49,11 +49,11 @@ def profile_usage_lines(
     assignments = clustering.assign_clusters(jobs, seeds)
     centroids = clustering.class_centroids(assignments)
 
-    write_text_lines(render.job_windows_text(windows), f"{out}/job_windows")
-    write_text_lines(render.job_profiles_text(jobs), f"{out}/job_profiles")
-    write_text_lines(render.class_counts_text(rollups.class_counts(jobs)), f"{out}/class_counts")
-    write_text_lines(render.member_lines_text(assignments), f"{out}/cluster_members", partition_by="cluster_id")
-    write_text_lines(render.class_centroids_text(centroids), f"{out}/class_centroids")
+    outputs.write_job_windows(windows, f"{out}/job_windows", "text")
+    outputs.write_jobs(jobs, f"{out}/job_profiles", "text")
+    outputs.write_class_counts(rollups.class_counts(jobs), f"{out}/class_counts", "text")
+    outputs.write_cluster_members(assignments, f"{out}/cluster_members", "text")
+    outputs.write_class_centroids(centroids, f"{out}/class_centroids", "text")
     return centroids
 
 

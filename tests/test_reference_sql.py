@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime
+import os
 
 import pytest
 
@@ -53,11 +54,13 @@ def test_every_sql_file_has_a_report():
 
 
 @pytest.mark.parametrize("name", sorted(REPORTS))
-@pytest.mark.parametrize("scale", ["sf0.01"])
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 def test_report_matches_reference_sql(spark, data_root, name, scale):
     if name not in available():
         pytest.skip("no reference SQL")
     data_dir = f"{data_root}/{scale}"
+    if not os.path.isdir(data_dir):
+        pytest.skip(f"no {scale} tables")
     df = REPORTS[name](spark, data_dir)
     cols, expected = duckdb_rows(data_dir, reference_sql(name))
     assert df.columns == cols, (df.columns, cols)
