@@ -18,7 +18,7 @@ from pyspark.sql import types as T
 from loadprism.functions.columns import is_finite
 from loadprism.operators.clustering import _check_k, _finite_scores, _scored, centroid_array, seed_jobs
 from loadprism.schema import DEFAULT_K, DEFAULT_SEED, FEATURES
-from loadprism.session import ensure_checkpoint_dir
+from loadprism.session import materialize
 
 MAX_PASSES = 20
 
@@ -47,9 +47,8 @@ def _nearest(centroids: Column, features: Sequence[str]) -> Column:
 
 
 def _reliable(df: DataFrame) -> DataFrame:
-    """Cut lineage: checkpoint to the cluster's shared checkpoint folder."""
-    ensure_checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    """Cut lineage: a Parquet copy under the cluster's shared checkpoint folder."""
+    return materialize(df, "kmeans-jobs")
 
 
 def kmeans(

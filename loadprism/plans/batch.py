@@ -1,9 +1,9 @@
 """The whole batch job, over raw CSV files or over the typed trace table.
 
 Both runs cut lineage at the two frames every output shares -- the window
-rollup and the job profiles -- by checkpointing them to the cluster's shared
-checkpoint folder (or by reading back the written table), so a lost executor
-recomputes from there and not from the raw input.
+rollup and the job profiles -- by writing them once as Parquet (under the
+shared checkpoint folder, or as the run's own output tables) and reading them
+back, so a lost executor recomputes from there and not from the raw input.
 """
 
 from __future__ import annotations
@@ -14,7 +14,7 @@ from loadprism.operators import clustering, rollups
 from loadprism.operators.prepare import usage_records
 from loadprism.plans.profiling import line_records
 from loadprism.schema import DEFAULT_K, DEFAULT_SEED
-from loadprism.session import ensure_checkpoint_dir
+from loadprism.session import materialize
 from loadprism.sinks import outputs, refuse_existing, write_table
 from loadprism.sources.lines import read_usage_text
 
@@ -40,11 +40,11 @@ def profile_usage_lines(
     """
     out = output_dir.rstrip("/")
     refuse_existing(spark, out)
-    ensure_checkpoint_dir(spark)
     records = line_records(lines).drop("file_name", "line_no")
-    # Evaluating the rollup reads every line, so a malformed one fails here.
-    windows = rollups.job_windows(records).checkpoint(eager=True)
-    jobs = rollups.job_profiles(windows).checkpoint(eager=True)
+    # Writing the rollup reads every line, so a malformed one fails here,
+    # before any output is written.
+    windows = materialize(rollups.job_windows(records), "job-windows")
+    jobs = materialize(rollups.job_profiles(windows), "job-profiles")
     seeds = clustering.seed_jobs(jobs, k, seed)
     assignments = clustering.assign_clusters(jobs, seeds)
     centroids = clustering.class_centroids(assignments)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
@@ -33,3 +33,13 @@ def run_folder(spark: SparkSession, purpose: str) -> str:
     """A fresh folder path for one run's outputs or state, under the shared
     checkpoint folder; nothing is created until something writes there."""
     return f"{checkpoint_root(spark)}/loadprism/{purpose}/{uuid.uuid4().hex}"
+
+
+def materialize(df: DataFrame, purpose: str) -> DataFrame:
+    """Write ``df`` once as Parquet under the shared checkpoint folder and read
+    it back: the lineage is cut, and a lost executor recomputes from the
+    written files instead of from the original input."""
+    spark = df.sparkSession
+    path = run_folder(spark, purpose)
+    df.write.parquet(path)
+    return spark.read.parquet(path)

@@ -41,9 +41,12 @@ def _field(fields: Column, name: str) -> Column:
     return F.get(fields, CSV_POSITIONS[name])
 
 
-def rejection_reason(value: Column) -> Column:
-    """The first failing check of a line, or null when the line parses."""
-    fields = _fields(value)
+def rejection_reason(value: Column, fields: Column | None = None) -> Column:
+    """The first failing check of a line, or null when the line parses.
+
+    ``fields`` is the line already split on commas, when the caller has it.
+    """
+    fields = _fields(value) if fields is None else fields
     metric_bad = [
         F.coalesce(
             (_field(fields, m) != "") & ~_field(fields, m).rlike(METRIC_PATTERN),
@@ -66,7 +69,8 @@ def rejection_reason(value: Column) -> Column:
 def line_rejections(lines: DataFrame) -> DataFrame:
     """Lines that fail validation, with ``reason``; lines that pass give no row."""
     return (
-        lines.select("file_name", "line_no", "value", rejection_reason(F.col("value")).alias("reason"))
+        lines.select("file_name", "line_no", "value", _fields(F.col("value")).alias("_fields"))
+        .select("file_name", "line_no", "value", rejection_reason(F.col("value"), F.col("_fields")).alias("reason"))
         .filter(F.col("reason").isNotNull())
     )
 
@@ -95,7 +99,10 @@ def parse_usage_lines(lines: DataFrame, strict: bool = True) -> DataFrame:
     filter, so column pruning cannot skip it); otherwise malformed lines are
     dropped, and :func:`line_rejections` reports them.
     """
-    reason = rejection_reason(F.col("value"))
+    # Split each line once; the checks and the casts read the same array.
+    keep = [c for c in ("file_name", "line_no") if c in lines.columns]
+    split_lines = lines.select(*keep, "value", _fields(F.col("value")).alias("_fields"))
+    reason = rejection_reason(F.col("value"), F.col("_fields"))
     if strict:
         where_from = [
             F.coalesce(F.col(c).cast("string"), F.lit("?")) for c in ("file_name", "line_no") if c in lines.columns
@@ -114,6 +121,4 @@ def parse_usage_lines(lines: DataFrame, strict: bool = True) -> DataFrame:
         )
     else:
         where = reason.isNull()
-    keep = [c for c in ("file_name", "line_no") if c in lines.columns]
-    fields = _fields(F.col("value"))
-    return lines.filter(where).select(*keep, *_typed_record(fields))
+    return split_lines.filter(where).select(*keep, *_typed_record(F.col("_fields")))
