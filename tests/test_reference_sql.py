@@ -40,6 +40,8 @@ REPORTS = {
     "validate_usage_lines": q.validate_usage_lines,
     "lenient_line_profiles": q.lenient_line_profiles,
     "combined_job_profiles": q.combined_job_profiles,
+    "line_class_centroids": q.profile_usage_files,
+    "job_clusters": q.profile_usage_table,
 }
 
 
