@@ -32,7 +32,7 @@ def spark() -> SparkSession:
     session.sparkContext.setLogLevel("ERROR")
     if not session.conf.get("spark.checkpoint.dir", None):
         # Tests run on one machine, so a local scratch folder is shared enough.
-        session.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="loadprism-ckpt-"))
+        session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="loadprism-ckpt-"))
     yield session
 
 
