@@ -11,9 +11,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loadprism.operators import clustering, kmeans, prepare, quality, render, saved
+from loadprism.plans import batch, incremental, quarantine
 from loadprism.plans.profiling import cluster, combined_records, line_records, profile, profile_trace
 from loadprism.schema import METRICS
 from loadprism.sources.centroid_text import parse_saved_centroids
+from loadprism.session import run_folder
 from loadprism.sources.tables import read_table, read_task_usage
 
 PROFILE_COLUMNS = ("job_id", "duration", *METRICS, "job_class")
@@ -261,19 +263,14 @@ def line_class_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def validate_usage_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every exported line that fails validation, with the reason, as written
     to a fresh quarantine folder."""
-    from loadprism.plans.quarantine import quarantine_lines
-    from loadprism.session import run_folder
-
-    return quarantine_lines(spark, _lines(spark, data_dir), run_folder(spark, "quarantine"))
+    return quarantine.quarantine_lines(spark, _lines(spark, data_dir), run_folder(spark, "quarantine"))
 
 
 def lenient_line_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Job profiles of every exported file, skipping (and quarantining) lines
     that fail validation."""
-    from loadprism.plans.quarantine import lenient_line_profiles as run
-    from loadprism.session import run_folder
-
-    return _profile_columns(run(spark, _lines(spark, data_dir), run_folder(spark, "quarantine")))
+    jobs = quarantine.lenient_line_profiles(spark, _lines(spark, data_dir), run_folder(spark, "quarantine"))
+    return _profile_columns(jobs)
 
 
 def combined_job_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -288,33 +285,25 @@ def combined_job_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
 def profile_usage_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole text job over the exported ``.csv`` lines: writes five text
     outputs to a fresh run folder and returns the class centroids."""
-    from loadprism.plans.batch import profile_usage_lines
-    from loadprism.session import run_folder
-
-    centroids = profile_usage_lines(spark, _lines(spark, data_dir), run_folder(spark, "profile_usage_files"))
+    centroids = batch.profile_usage_lines(spark, _lines(spark, data_dir), run_folder(spark, "profile_usage_files"))
     return _centroid_columns(centroids)
 
 
 def profile_usage_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole job over the typed trace: writes Parquet tables to a fresh
     run folder and returns job profiles with their cluster id."""
-    from loadprism.plans.batch import profile_usage_table as run
-    from loadprism.session import run_folder
-
-    return run(spark, _trace(spark, data_dir), run_folder(spark, "profile_usage_table"))
+    return batch.profile_usage_table(spark, _trace(spark, data_dir), run_folder(spark, "profile_usage_table"))
 
 
 def incremental_job_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Job profiles maintained day by day of load time, in a fresh state folder."""
-    from loadprism.plans.incremental import incremental_job_profiles as run
-    from loadprism.session import run_folder
-
-    return _profile_columns(run(spark, _trace(spark, data_dir), run_folder(spark, "incremental_job_profiles")))
+    return _profile_columns(
+        incremental.incremental_job_profiles(spark, _trace(spark, data_dir), run_folder(spark, "incremental_job_profiles"))
+    )
 
 
 def resume_line_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Job profiles of the ``.csv`` files merged one file at a time."""
-    from loadprism.plans.incremental import resume_line_profiles as run
-    from loadprism.session import run_folder
-
-    return _profile_columns(run(spark, _lines(spark, data_dir), run_folder(spark, "resume_line_profiles")))
+    return _profile_columns(
+        incremental.resume_line_profiles(spark, _lines(spark, data_dir), run_folder(spark, "resume_line_profiles"))
+    )

@@ -7,7 +7,6 @@ from collections import Counter
 
 import numpy as np
 import pytest
-from pyspark.sql import functions as F
 
 from loadprism.operators import clustering, kmeans, quality, saved
 from loadprism.plans import entrypoints as q
