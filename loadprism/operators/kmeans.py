@@ -1,7 +1,7 @@
 """Iterated k-means from the sampled seeds until assignments stop changing.
 
 The centroids are k rows of 12 doubles: each pass ships them to the tasks as
-one constant array and brings back one partial sum per
+one array (a scalar subquery over k rows) and brings back one partial sum per
 (task, cluster), so the only data crossing the driver is k centroid rows per
 pass.  The jobs are read from a checkpointed copy, so the lineage does not grow
 with the passes, and the per-pass expressions are built once and reused.
@@ -11,12 +11,12 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from loadprism.functions.columns import is_finite
-from loadprism.operators.clustering import _check_k, _finite_scores, _scored, seed_jobs
+from loadprism.operators.clustering import _check_k, _finite_scores, _scored, centroid_array, seed_jobs
 from loadprism.schema import DEFAULT_K, DEFAULT_SEED, FEATURES
 from loadprism.session import materialize
 
@@ -25,21 +25,17 @@ MAX_PASSES = 20
 Centroids = list[tuple[int, list[float]]]
 
 
-def _centroid_array(centroids: Centroids, features: Sequence[str]) -> Column:
-    """The k centroids as one constant array of structs.
+def _centroid_array(spark: SparkSession, centroids: Centroids, features: Sequence[str]) -> Column:
+    """The k centroids as one array column: a scalar subquery over k rows.
 
-    The optimizer folds it into a single array constant, which generated code
-    reads by reference, so the compiled code stays the same from pass to pass.
+    Passing them as data rather than as constants keeps the generated code
+    the same from pass to pass, so it is compiled once.
     """
-    return F.array(
-        *[
-            F.struct(
-                F.lit(cid).cast("int").alias("cluster_id"),
-                *[F.lit(float(v)).cast("double").alias(f) for f, v in zip(features, vec)],
-            )
-            for cid, vec in centroids
-        ]
+    schema = T.StructType(
+        [T.StructField("cluster_id", T.IntegerType())] + [T.StructField(f, T.DoubleType()) for f in features]
     )
+    rows = [(cid, *[float(v) for v in vec]) for cid, vec in centroids]
+    return centroid_array(spark.createDataFrame(rows, schema), features)
 
 
 def _nearest(centroids: Column, features: Sequence[str]) -> Column:
@@ -105,7 +101,7 @@ def kmeans(
     while True:
         passes += 1
         stats = (
-            jobs.withColumn("_cur", _centroid_array(centroids, features))
+            jobs.withColumn("_cur", _centroid_array(spark, centroids, features))
             .select(*pass_columns)
             .groupBy("cluster_id")
             .agg(*pass_aggregates)
@@ -137,7 +133,7 @@ def kmeans(
     )
     rows = [(cid, sizes.get(cid, 0), passes, *vec) for cid, vec in centroids]
     final_centroids = spark.createDataFrame(rows, schema)
-    assignments = jobs.withColumn("_cur", _centroid_array(used, features)).select(
+    assignments = jobs.withColumn("_cur", _centroid_array(spark, used, features)).select(
         "job_id",
         F.coalesce(best["cluster_id"], F.lit(0)).cast("int").alias("cluster_id"),
         best["distance"].alias("distance"),
