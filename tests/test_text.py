@@ -107,3 +107,63 @@ def test_text_writer_refuses_existing_folder(spark, scratch):
     assert sorted(r.value for r in spark.read.text(out).collect()) == ["a", "b"]
     with pytest.raises(Exception):
         write_text_lines(lines, out)
+
+
+def _vec(values):
+    return "[" + ",".join(java_text(float(v)) for v in values) + "]"
+
+
+def test_text_reports_match_python_rendering(spark, data_root):
+    from loadprism.plans import entrypoints as q
+    from loadprism.plans.sql import reference_sql
+    from loadprism.schema import FEATURES, METRICS
+    from tests.compare import duckdb_rows
+
+    sf = f"{data_root}/sf0.01"
+    cols, windows = duckdb_rows(sf, reference_sql("job_windows"))
+    idx = {c: i for i, c in enumerate(cols)}
+    slots = ["job_id", "start_time", "end_time", "duration", *METRICS, "window_class"]
+    expected = sorted(
+        f"({w[idx['job_id']]},{w[idx['start_time']]},{w[idx['end_time']]},{_vec([w[idx[c]] for c in slots])})" for w in windows
+    )
+    got = sorted(r.value for r in q.job_windows_text(spark, sf).collect())
+    assert len(got) == len(expected)
+    # Sums may differ in the last bit between engines; compare parsed values.
+    for g, e in zip(got, expected):
+        if g != e:
+            gv = [float(x) for x in g.split("[")[1].rstrip("])").split(",")]
+            ev = [float(x) for x in e.split("[")[1].rstrip("])").split(",")]
+            assert g.split("[")[0] == e.split("[")[0]
+            assert all(math.isclose(a, b, rel_tol=1e-12) or (math.isnan(a) and math.isnan(b)) for a, b in zip(gv, ev))
+    cols, jobs = duckdb_rows(sf, reference_sql("job_profiles"))
+    idx = {c: i for i, c in enumerate(cols)}
+    by_job = {j[idx["job_id"]]: j for j in jobs}
+    for r in q.job_profiles_text(spark, sf).collect():
+        job = int(r.value[1 : r.value.index(",")])
+        values = [float(x) for x in r.value.split("[")[1].rstrip("])").split(",")]
+        want = [float(by_job[job][idx[f]]) for f in FEATURES]
+        assert all(math.isclose(a, b, rel_tol=1e-12) or (math.isnan(a) and math.isnan(b)) for a, b in zip(values, want))
+        assert r.value == f"({job},{_vec(values)})"
+
+
+def test_saved_centroids_match_python_parse(spark, data_root):
+    import re
+
+    from loadprism.plans import entrypoints as q
+    from tests.compare import duckdb_rows
+
+    sf = f"{data_root}/sf0.01"
+    _, lines = duckdb_rows(sf, "SELECT file_name, line_no, value FROM saved_centroid_lines")
+    expected = []
+    for file_name, line_no, value in lines:
+        m = re.fullmatch(r"\((-?\d+),\[\[(.*)\]\]\)", value)
+        assert m
+        run = re.search(r"(run-[^/]*)", file_name).group(1)
+        for i, vec in enumerate(m.group(2).split("], [")):
+            nums = [float(x) for x in vec.split(",")]
+            cls = None if math.isnan(nums[11]) else int(nums[11])
+            expected.append((file_name, line_no, i, run, int(m.group(1)), *nums[:11], cls))
+    got = [tuple(r) for r in q.saved_centroids(spark, sf).collect()]
+    from tests.compare import assert_rows_match
+
+    assert_rows_match(got, expected, rel=0)
