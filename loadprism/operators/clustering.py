@@ -176,18 +176,22 @@ def cluster_members(
 
 
 def cluster_sizes(seeds: DataFrame, assignments: DataFrame) -> DataFrame:
-    """Jobs per seed, empty clusters included, with share of all jobs."""
+    """Jobs per seed, empty clusters included, with share of all jobs.
+
+    Both sides have at most k rows (one per seed or cluster id), so the join
+    and the total over them stay tiny.
+    """
     counts = assignments.groupBy("cluster_id").agg(F.count(F.lit(1)).alias("n_jobs"))
-    total = counts.select(F.sum("n_jobs")).scalar()
-    return (
-        seeds.select("cluster_id", F.col("job_id").alias("seed_job_id"))
-        .join(F.broadcast(counts), "cluster_id", "left")
-        .select(
-            "cluster_id",
-            "seed_job_id",
-            F.coalesce(F.col("n_jobs"), F.lit(0)).cast("bigint").alias("n_jobs"),
-            (F.coalesce(F.col("n_jobs"), F.lit(0)) / total).cast("double").alias("share"),
-        )
+    joined = seeds.select("cluster_id", F.col("job_id").alias("seed_job_id")).join(
+        F.broadcast(counts), "cluster_id", "left"
+    )
+    n = F.coalesce(F.col("n_jobs"), F.lit(0)).cast("bigint")
+    total = F.sum(n).over(Window.partitionBy())
+    return joined.select(
+        "cluster_id",
+        "seed_job_id",
+        n.alias("n_jobs"),
+        (n / total).cast("double").alias("share"),
     )
 
 
