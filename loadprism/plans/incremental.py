@@ -5,8 +5,9 @@ current by merging each batch's partial sums into a state table at the finest
 key the result needs -- (job, start, end) for job profiles, (window, job) for
 cluster load -- and re-deriving the result rows of the keys the batch touched.
 
-Every state version is written to a fresh folder under the shared checkpoint
-folder and becomes current only when its batch is recorded in the ledger.  A
+Every state version (and each batch's partial sums) is written to a fresh
+folder under the state root and becomes current only when its batch is
+recorded in the ledger.  A
 stop at any point therefore leaves the last recorded version intact; a rerun
 skips batches already recorded, and a batch interrupted midway is redone from
 the last recorded version.  Nothing is ever deleted or overwritten.
@@ -133,8 +134,12 @@ class KeyedState:
         tag = f"v{version:06d}-{uuid.uuid4().hex[:12]}"
         state_path = f"{self.root}/state/{tag}"
         result_path = f"{self.root}/result/{tag}"
+        partials_path = f"{self.root}/partials/{tag}"
 
-        partials = spec.partials(records).select(*spec.fine_keys, *spec.sums)
+        # The batch's partial sums are written once and read back, so the
+        # batch input is read a single time and the merge has a record of it.
+        spec.partials(records).select(*spec.fine_keys, *spec.sums).write.parquet(partials_path)
+        partials = self.spark.read.parquet(partials_path)
         old_state = self.state()
         merged = partials if old_state is None else old_state.select(*spec.fine_keys, *spec.sums).unionByName(partials)
         new_state = merged.groupBy(*spec.fine_keys).agg(*[F.sum(c).alias(c) for c in spec.sums])
