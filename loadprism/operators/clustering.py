@@ -48,14 +48,29 @@ def seed_jobs(profiles: DataFrame, k: int = DEFAULT_K, seed: int = DEFAULT_SEED)
     )
 
 
-def centroid_array(centroids: DataFrame, features: Sequence[str] = FEATURES, extra: Sequence[str] = ()) -> Column:
+def bounded_array(rows: Column, max_rows: int, what: str) -> Column:
+    """``rows`` (an array built by ``collect_list``), failing the query when it
+    holds more than ``max_rows`` entries: the array ships with every task."""
+    return F.when(F.size(rows) <= F.lit(max_rows), rows).otherwise(
+        F.raise_error(F.lit(f"more than {max_rows} {what}: too many to ship with every task"))
+    )
+
+
+def centroid_array(
+    centroids: DataFrame,
+    features: Sequence[str] = FEATURES,
+    extra: Sequence[str] = (),
+    max_rows: int = MAX_SEEDS,
+) -> Column:
     """All centroid rows as one sorted array of structs, as a scalar subquery.
 
-    The centroid table is small by construction (k rows, or a few per cluster),
-    so the array is computed once and shipped with the tasks.
+    The centroid table is small by construction (k rows, or a few per cluster)
+    and its size is checked when the array is built, so the array is computed
+    once and shipped with the tasks.
     """
     fields = [F.col("cluster_id"), *[F.col(c) for c in extra], *[F.col(f).cast("double").alias(f) for f in features]]
-    return centroids.select(F.sort_array(F.collect_list(F.struct(*fields))).alias("centroids")).scalar()
+    rows = F.sort_array(F.collect_list(F.struct(*fields)))
+    return centroids.select(bounded_array(rows, max_rows, "centroids").alias("centroids")).scalar()
 
 
 def _scored(centroids: Column, features: Sequence[str], extra: Sequence[str] = ()) -> Column:

@@ -6,9 +6,12 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from loadprism.functions.columns import distance_to_struct, euclidean_distance, is_finite
+from loadprism.operators.clustering import MAX_SEEDS, bounded_array
 from loadprism.schema import FEATURES
 
 MEASURES = FEATURES[:-1]
+# A saved run holds one to three vectors per cluster.
+MAX_SAVED_VECTORS = 3 * MAX_SEEDS
 
 
 def latest_run_vectors(vectors: DataFrame) -> DataFrame:
@@ -26,18 +29,17 @@ def assign_to_saved_centroids(profiles: DataFrame, vectors: DataFrame) -> DataFr
     run is a handful of vectors per cluster, shipped to tasks as one array.
     """
     latest = latest_run_vectors(vectors)
-    centroids = latest.select(
-        F.sort_array(
-            F.collect_list(
-                F.struct(
-                    F.col("cluster_id"),
-                    F.col("job_class").alias("centroid_class"),
-                    *[F.col(f).cast("double").alias(f) for f in MEASURES],
-                    F.col("job_class").cast("double").alias("job_class"),
-                )
+    rows = F.sort_array(
+        F.collect_list(
+            F.struct(
+                F.col("cluster_id"),
+                F.col("job_class").alias("centroid_class"),
+                *[F.col(f).cast("double").alias(f) for f in MEASURES],
+                F.col("job_class").cast("double").alias("job_class"),
             )
         )
-    ).scalar()
+    )
+    centroids = latest.select(bounded_array(rows, MAX_SAVED_VECTORS, "saved centroid vectors")).scalar()
     dist = distance_to_struct(FEATURES)
     scores = F.transform(
         F.col("_centroids"),

@@ -186,3 +186,12 @@ def test_typed_records_fill_nulls_keep_nan(spark):
     assert [r.cpu_mean for r in recs.collect()] == [0.0, 1.0]
     (job,) = rollups.job_profiles(rollups.job_windows(recs)).collect()
     assert job.cpu_mean == 1.0 and math.isnan(job.mem_mean) and job.job_class == 2
+
+
+def test_centroid_array_size_is_checked(spark):
+    jobs = profile(records(spark, GOLDEN)).jobs
+    seeds = clustering.seed_jobs(jobs, k=5)
+    array = clustering.centroid_array(seeds, max_rows=3)
+    with pytest.raises(Exception, match="too many to ship"):
+        jobs.withColumn("_c", array).select(F.size("_c")).collect()
+    assert clustering.assign_clusters(jobs, seeds).count() == 5
