@@ -92,3 +92,22 @@ def test_lenient_profiles_quarantine_rejected_lines(spark, scratch):
     # The in-flight copy's one valid line still counts, for job 30.
     assert set(jobs) == {"10", "20", "30", "50"}
     assert jobs["30"].job_class == 3
+
+
+def test_output_writers_parquet_and_text(spark, data_root, scratch):
+    from loadprism.plans.profiling import cluster, profile_trace
+    from loadprism.sinks import outputs
+
+    p = profile_trace(read_task_usage(spark, f"{data_root}/sf0.001"))
+    c = cluster(p.jobs)
+    outputs.write_job_windows(p.windows, f"{scratch}/w")
+    outputs.write_jobs(p.jobs, f"{scratch}/j", "text")
+    outputs.write_class_counts(p.class_counts, f"{scratch}/cc")
+    outputs.write_cluster_members(c.assignments, f"{scratch}/m")
+    outputs.write_class_centroids(c.class_centroids, f"{scratch}/c", "text")
+    assert spark.read.parquet(f"{scratch}/w").count() == p.windows.count()
+    assert spark.read.text(f"{scratch}/j").count() == p.jobs.count()
+    assert spark.read.parquet(f"{scratch}/m").select("cluster_id").distinct().count() == c.assignments.select("cluster_id").distinct().count()
+    assert spark.read.text(f"{scratch}/c").count() == c.class_centroids.select("cluster_id").distinct().count()
+    with pytest.raises(ValueError):
+        outputs.write_jobs(p.jobs, f"{scratch}/x", "csv")
