@@ -16,14 +16,14 @@ from pyspark.sql import functions as F
 from loadprism.functions.columns import distance_to_struct, is_finite
 from loadprism.schema import DEFAULT_K, DEFAULT_SEED, FEATURES, METRICS
 
-# Seeds beyond this count would make the per-row distance array too large to
-# ship inside every task; callers with more centroids need a different method.
+# Centroids travel to the tasks in arrays of at most this many entries; more
+# seeds are split over several arrays, each checked for size when it is built.
 MAX_SEEDS = 4096
 
 
-def _check_k(k: int) -> None:
-    if not 1 <= k <= MAX_SEEDS:
-        raise ValueError(f"k must lie in 1..{MAX_SEEDS}, got {k}")
+def _check_k(k: int, limit: int | None = None) -> None:
+    if k < 1 or (limit is not None and k > limit):
+        raise ValueError(f"k must lie in 1..{limit or 'any'}, got {k}")
 
 
 def seed_order(seed: int) -> list[Column]:
@@ -95,42 +95,83 @@ def with_centroids(profiles: DataFrame, centroids: Column) -> DataFrame:
     return profiles.withColumn("_centroids", centroids)
 
 
-def centroid_distances(profiles: DataFrame, seeds: DataFrame, features: Sequence[str] = FEATURES) -> DataFrame:
+def _with_seed_arrays(
+    profiles: DataFrame, seeds: DataFrame, features: Sequence[str], max_seeds: int
+) -> tuple[DataFrame, list[Column]]:
+    """Attach the seeds as arrays of at most :data:`MAX_SEEDS` entries each,
+    by cluster id range; the last range is open, so seeds beyond ``max_seeds``
+    fail the size check instead of being left out."""
+    n = max(1, -(-max_seeds // MAX_SEEDS))
+    cid = F.col("cluster_id")
+    out, cols = profiles, []
+    for i in range(n):
+        part = seeds
+        if i > 0:
+            part = part.filter(cid >= i * MAX_SEEDS)
+        if i < n - 1:
+            part = part.filter(cid < (i + 1) * MAX_SEEDS)
+        name = f"_centroids_{i}"
+        out = out.withColumn(name, centroid_array(part, features, max_rows=MAX_SEEDS))
+        cols.append(F.col(name))
+    return out, cols
+
+
+def _nearest_of(arrays: Sequence[Column], features: Sequence[str]) -> Column:
+    """Nearest finite centroid over several arrays (null when none is finite)."""
+    bests = [F.array_min(_finite_scores(_scored(a, features))) for a in arrays]
+    return bests[0] if len(bests) == 1 else F.array_min(F.array(*bests))
+
+
+def centroid_distances(
+    profiles: DataFrame, seeds: DataFrame, features: Sequence[str] = FEATURES, max_seeds: int = MAX_SEEDS
+) -> DataFrame:
     """Every (job, seed) pair with the Euclidean distance over the features.
 
     Rows are jobs times seeds; NaN on either side gives NaN.
     """
-    scores = _scored(F.col("_centroids"), features)
-    return with_centroids(profiles, centroid_array(seeds, features)).select("job_id", F.inline(scores)).select(
+    with_arrays, arrays = _with_seed_arrays(profiles, seeds, features, max_seeds)
+    scores = F.concat(*[_scored(a, features) for a in arrays]) if len(arrays) > 1 else _scored(arrays[0], features)
+    return with_arrays.select("job_id", F.inline(scores)).select(
         "job_id", F.col("cluster_id").cast("int").alias("cluster_id"), "distance"
     )
 
 
-def assign_clusters(profiles: DataFrame, seeds: DataFrame, features: Sequence[str] = FEATURES) -> DataFrame:
+def assign_clusters(
+    profiles: DataFrame, seeds: DataFrame, features: Sequence[str] = FEATURES, max_seeds: int = MAX_SEEDS
+) -> DataFrame:
     """Each job's nearest seed: the profile columns plus ``cluster_id`` and
     ``distance``.
 
     Ties go to the lowest cluster id; NaN and infinite distances never win, and
     a job without a finite distance goes to cluster 0 with a null distance.
+    ``max_seeds`` above :data:`MAX_SEEDS` splits the seeds over several arrays.
     """
-    return assign_to_centroids(profiles, centroid_array(seeds, features), features)
+    with_arrays, arrays = _with_seed_arrays(profiles, seeds, features, max_seeds)
+    return _assigned(with_arrays, profiles.columns, _nearest_of(arrays, features))
 
 
-def assign_to_centroids(profiles: DataFrame, centroids: Column, features: Sequence[str] = FEATURES) -> DataFrame:
-    """Nearest centroid from an array of ``struct(cluster_id, features...)``."""
-    best = F.array_min(_finite_scores(_scored(F.col("_centroids"), features)))
-    return with_centroids(profiles, centroids).withColumn("_best", best).select(
-        *[c for c in profiles.columns],
+def _assigned(df: DataFrame, columns: Sequence[str], best: Column) -> DataFrame:
+    return df.withColumn("_best", best).select(
+        *columns,
         F.coalesce(F.col("_best.cluster_id"), F.lit(0)).cast("int").alias("cluster_id"),
         F.col("_best.distance").alias("distance"),
     )
 
 
-def nearest_seed_margin(profiles: DataFrame, seeds: DataFrame, features: Sequence[str] = FEATURES) -> DataFrame:
+def assign_to_centroids(profiles: DataFrame, centroids: Column, features: Sequence[str] = FEATURES) -> DataFrame:
+    """Nearest centroid from an array of ``struct(cluster_id, features...)``."""
+    return _assigned(with_centroids(profiles, centroids), profiles.columns, _nearest_of([F.col("_centroids")], features))
+
+
+def nearest_seed_margin(
+    profiles: DataFrame, seeds: DataFrame, features: Sequence[str] = FEATURES, max_seeds: int = MAX_SEEDS
+) -> DataFrame:
     """Nearest and second-nearest seed per job and the gap between them."""
-    ranked = F.array_sort(_finite_scores(_scored(F.col("_centroids"), features)))
+    with_arrays, arrays = _with_seed_arrays(profiles, seeds, features, max_seeds)
+    scored = [_finite_scores(_scored(a, features)) for a in arrays]
+    ranked = F.array_sort(F.concat(*scored) if len(scored) > 1 else scored[0])
     first, second = F.get(ranked, 0), F.get(ranked, 1)
-    return with_centroids(profiles, centroid_array(seeds, features)).select(
+    return with_arrays.select(
         "job_id",
         F.coalesce(first["cluster_id"], F.lit(0)).cast("int").alias("cluster_id"),
         first["distance"].alias("distance"),

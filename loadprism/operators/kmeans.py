@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from loadprism.functions.columns import is_finite
-from loadprism.operators.clustering import _check_k, _finite_scores, _scored, centroid_array, seed_jobs
+from loadprism.operators.clustering import _check_k, _nearest_of, _with_seed_arrays, seed_jobs
 from loadprism.schema import DEFAULT_K, DEFAULT_SEED, FEATURES
 from loadprism.session import materialize
 
@@ -25,21 +25,19 @@ MAX_PASSES = 20
 Centroids = list[tuple[int, list[float]]]
 
 
-def _centroid_array(spark: SparkSession, centroids: Centroids, features: Sequence[str]) -> Column:
-    """The k centroids as one array column: a scalar subquery over k rows.
+def _with_centroids(jobs: DataFrame, centroids: Centroids, features: Sequence[str]) -> tuple[DataFrame, list[Column]]:
+    """Attach the k centroids as array columns (scalar subqueries over k rows).
 
     Passing them as data rather than as constants keeps the generated code
-    the same from pass to pass, so it is compiled once.
+    the same from pass to pass, so it is compiled once; the column names stay
+    the same too, so the per-pass expressions are built once.
     """
     schema = T.StructType(
         [T.StructField("cluster_id", T.IntegerType())] + [T.StructField(f, T.DoubleType()) for f in features]
     )
     rows = [(cid, *[float(v) for v in vec]) for cid, vec in centroids]
-    return centroid_array(spark.createDataFrame(rows, schema), features)
-
-
-def _nearest(centroids: Column, features: Sequence[str]) -> Column:
-    return F.array_min(_finite_scores(_scored(centroids, features)))
+    table = jobs.sparkSession.createDataFrame(rows, schema)
+    return _with_seed_arrays(jobs, table, features, max(len(centroids), 1))
 
 
 def _reliable(df: DataFrame) -> DataFrame:
@@ -75,8 +73,9 @@ def kmeans(
     finite_row = F.lit(True)
     for f in features:
         finite_row = finite_row & is_finite(F.col(f))
-    best = _nearest(F.col("_cur"), features)
-    # Built once: only the centroid array changes from pass to pass.
+    _, arrays = _with_centroids(jobs, centroids, features)
+    best = _nearest_of(arrays, features)
+    # Built once: only the centroid arrays change from pass to pass.
     pass_columns = [
         F.coalesce(best["cluster_id"], F.lit(0)).alias("cluster_id"),
         F.xxhash64("job_id").alias("_h1"),
@@ -101,7 +100,7 @@ def kmeans(
     while True:
         passes += 1
         stats = (
-            jobs.withColumn("_cur", _centroid_array(spark, centroids, features))
+            _with_centroids(jobs, centroids, features)[0]
             .select(*pass_columns)
             .groupBy("cluster_id")
             .agg(*pass_aggregates)
@@ -133,7 +132,7 @@ def kmeans(
     )
     rows = [(cid, sizes.get(cid, 0), passes, *vec) for cid, vec in centroids]
     final_centroids = spark.createDataFrame(rows, schema)
-    assignments = jobs.withColumn("_cur", _centroid_array(spark, used, features)).select(
+    assignments = _with_centroids(jobs, used, features)[0].select(
         "job_id",
         F.coalesce(best["cluster_id"], F.lit(0)).cast("int").alias("cluster_id"),
         best["distance"].alias("distance"),

@@ -195,3 +195,20 @@ def test_centroid_array_size_is_checked(spark):
     with pytest.raises(Exception, match="too many to ship"):
         jobs.withColumn("_c", array).select(F.size("_c")).collect()
     assert clustering.assign_clusters(jobs, seeds).count() == 5
+
+
+def test_many_seeds_split_over_several_arrays(spark, monkeypatch):
+    lines = [f"0,{300 + 7 * i},{i},0,0,{i % 5},{(i * 3) % 7}" for i in range(30)]
+    jobs = profile(records(spark, lines)).jobs
+    seeds = clustering.seed_jobs(jobs, k=9)
+    whole = {r.job_id: (r.cluster_id, r.distance) for r in clustering.assign_clusters(jobs, seeds).collect()}
+    margins = sorted(tuple(r) for r in clustering.nearest_seed_margin(jobs, seeds).collect())
+    pairs = sorted(tuple(r) for r in clustering.centroid_distances(jobs, seeds).collect())
+    monkeypatch.setattr(clustering, "MAX_SEEDS", 4)
+    split = {r.job_id: (r.cluster_id, r.distance) for r in clustering.assign_clusters(jobs, seeds, max_seeds=9).collect()}
+    assert split == whole
+    assert sorted(tuple(r) for r in clustering.nearest_seed_margin(jobs, seeds, max_seeds=9).collect()) == margins
+    assert sorted(tuple(r) for r in clustering.centroid_distances(jobs, seeds, max_seeds=9).collect()) == pairs
+    # Seeds beyond max_seeds are not dropped: the last array's size check fails.
+    with pytest.raises(Exception, match="too many to ship"):
+        clustering.assign_clusters(jobs, seeds, max_seeds=8).collect()
