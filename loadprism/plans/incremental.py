@@ -162,14 +162,17 @@ class KeyedState:
         return True
 
 
-def run_batches(state: KeyedState, batches: Iterable[tuple[str, Callable[[], DataFrame]]]) -> DataFrame:
-    """Apply batches in order, skipping recorded ones; returns the result."""
+def run_batches(
+    state: KeyedState, batches: Iterable[tuple[str, Callable[[], DataFrame]]], empty: Callable[[], DataFrame]
+) -> DataFrame:
+    """Apply batches in order, skipping recorded ones; returns the result
+    (``empty()`` rolled up when there was no batch at all)."""
     for name, make in batches:
         if name not in state.finished():
             state.apply(make(), name)
     result = state.result()
     if result is None:
-        raise ValueError("no batch to apply")
+        return state.spec.rollup(state.spec.partials(empty()))
     return result
 
 
@@ -196,7 +199,8 @@ def incremental_job_profiles(spark: SparkSession, trace: DataFrame, state_root:
         # A range on the raw column reaches the Parquet scan as a pushed filter.
         return lambda: usage_records(trace.filter((F.col("ingest_ts") >= F.lit(lo)) & (F.col("ingest_ts") < F.lit(hi))))
 
-    return run_batches(state, [(f"ingest-day={d.isoformat()}", day_batch(d)) for d in ingest_days(trace)])
+    batches = [(f"ingest-day={d.isoformat()}", day_batch(d)) for d in ingest_days(trace)]
+    return run_batches(state, batches, lambda: usage_records(trace.filter(F.lit(False))))
 
 
 def line_files(lines: DataFrame, suffix: str = ".csv") -> list[str]:
@@ -218,4 +222,5 @@ def resume_line_profiles(spark: SparkSession, lines: DataFrame, state_root: str,
     def file_batch(name: str) -> Callable[[], DataFrame]:
         return lambda: line_records(lines.filter(F.col("file_name") == name)).drop("file_name", "line_no")
 
-    return run_batches(state, [(f"file={n}", file_batch(n)) for n in names])
+    batches = [(f"file={n}", file_batch(n)) for n in names]
+    return run_batches(state, batches, lambda: line_records(lines.filter(F.lit(False))).drop("file_name", "line_no"))

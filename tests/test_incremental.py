@@ -132,3 +132,10 @@ def test_stream_line_profiles_reads_only_csv_files(spark, scratch):
     csv_only = _lines(spark, {k: v for k, v in files.items() if k.endswith(".csv")})
     expected = profile(line_records(csv_only).drop("file_name", "line_no")).jobs
     assert_rows_match(result.select(*PROFILE_COLS).collect(), expected.select(*PROFILE_COLS).collect())
+
+
+def test_empty_inputs_give_empty_profiles(spark, trace, scratch):
+    none = trace.filter(F.lit(False))
+    assert incremental_job_profiles(spark, none, f"{scratch}/a").count() == 0
+    lines = _lines(spark, {"/x/a.csv": ["0,300,1"]}).filter(F.lit(False))
+    assert resume_line_profiles(spark, lines, f"{scratch}/b").count() == 0
