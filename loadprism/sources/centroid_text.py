@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from loadprism.schema import FEATURES
 
-_NUMBER = r"(-?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?|NaN|-?Infinity)"
+_NUMBER = r"(-?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?|NaN)"
 _VECTOR = rf"\[{_NUMBER}(,{_NUMBER}){{11}}\]"
 LINE_PATTERN = rf"^\((-?[0-9]+),\[({_VECTOR}(, {_VECTOR})*)\]\)$"
 

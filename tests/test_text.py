@@ -69,6 +69,7 @@ def test_saved_line_reads_back_and_renders_the_same(spark):
         "(x,[[1,2,3,4,5,6,7,8,9,10,11,12]])",
         "(1,[[1,2,3,4,5,6,7,8,9,10,11,12],[1,2,3,4,5,6,7,8,9,10,11,12]])",
         "(1,[[1,2,3,4,5,6,7,8,9,10,11,abc]])",
+        "(1,[[1,2,3,4,5,6,7,8,9,10,11,Infinity]])",
         "",
     ],
 )
