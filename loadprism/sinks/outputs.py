@@ -1,6 +1,6 @@
 """The five outputs of a profiling run, each as Parquet (default) or text.
 
-Text uses the original job's layouts (see :mod:`loadprism.operators.render`);
+Text uses the line layouts of :mod:`loadprism.operators.render`;
 every writer refuses an existing path.
 """
 
