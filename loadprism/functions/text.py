@@ -85,7 +85,9 @@ def java_double_text(x: Column) -> Column:
         F.lit(False),
     )
     rare = F.transform(F.array(x), _shortest_layout)[0]
-    return F.when(finite & (n >= 16) & shorter_ok, rare).otherwise(text)
+    # Fewer than 17 characters cannot hold 16 significant digits and a point:
+    # most values stop at this check, before any digit counting.
+    return F.when(F.length(text) < 17, text).when(finite & (n >= 16) & shorter_ok, rare).otherwise(text)
 
 
 def java_vector_text(values: Sequence[Column]) -> Column:
