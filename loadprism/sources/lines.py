@@ -21,6 +21,21 @@ METRIC_PATTERN = r"^([+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?|NaN)$"
 REASONS = ("blank", "too_few_fields", "bad_start_time", "bad_end_time", "bad_metric")
 
 
+def _valid_line_pattern() -> str:
+    """One pattern accepting exactly the lines every check passes: two integer
+    times, a job id, two unread fields, metrics 5 to 14 each empty or a
+    number, and anything after them."""
+    number = METRIC_PATTERN[1:-1]
+    tail = "(,.*)?"
+    for _ in range(len(METRICS)):
+        tail = f"(,({number})?{tail})?"
+    tail = f"(,[^,]*(,[^,]*{tail})?)?"
+    return f"^-?[0-9]+,-?[0-9]+,[^,]*{tail}$"
+
+
+VALID_LINE_PATTERN = _valid_line_pattern()
+
+
 def read_usage_text(spark: SparkSession, glob: str) -> DataFrame:
     """Lines of the files matching ``glob`` as ``file_name, value``."""
     return spark.read.text(glob).select(
@@ -57,8 +72,10 @@ def rejection_reason(value: Column, fields: Column | None = None) -> Column:
     any_metric_bad = metric_bad[0]
     for b in metric_bad[1:]:
         any_metric_bad = any_metric_bad | b
+    # One pattern settles the common case; the checks in order name the reason.
     return (
-        F.when(value.rlike(r"^\s*$"), F.lit("blank"))
+        F.when(value.rlike(VALID_LINE_PATTERN), F.lit(None).cast("string"))
+        .when(value.rlike(r"^\s*$"), F.lit("blank"))
         .when(F.size(fields) < 3, F.lit("too_few_fields"))
         .when(~_field(fields, "start_time").rlike(TIME_PATTERN), F.lit("bad_start_time"))
         .when(~_field(fields, "end_time").rlike(TIME_PATTERN), F.lit("bad_end_time"))
