@@ -139,3 +139,27 @@ def test_empty_inputs_give_empty_profiles(spark, trace, scratch):
     assert incremental_job_profiles(spark, none, f"{scratch}/a").count() == 0
     lines = _lines(spark, {"/x/a.csv": ["0,300,1"]}).filter(F.lit(False))
     assert resume_line_profiles(spark, lines, f"{scratch}/b").count() == 0
+
+
+def test_stream_line_profiles_resume_without_rereading(spark, scratch):
+    landing = f"{scratch}/export"
+    # Made-up export files arriving in two steps.
+    first = {"p0/a.csv": ["0,300,1,0,0,1", "0,300,1,0,0,2"]}
+    second = {"p1/b.csv": ["300,600,1,0,0,4", "0,300,2,0,0,1"]}
+
+    def land(files):
+        for name, vals in files.items():
+            path = os.path.join(landing, name)
+            os.makedirs(os.path.dirname(path), exist_ok=True)
+            with open(path, "w") as fh:
+                fh.write("\n".join(vals) + "\n")
+
+    state, ckpt = f"{scratch}/s", f"{scratch}/c"
+    land(first)
+    sp.stream_line_profiles(spark, sp.read_line_stream(spark, landing), state, ckpt)
+    assert len(KeyedState(spark, state, JOB_PROFILES).ledger()) == 1
+    land(second)
+    result = sp.stream_line_profiles(spark, sp.read_line_stream(spark, landing), state, ckpt)
+    assert len(KeyedState(spark, state, JOB_PROFILES).ledger()) == 2
+    expected = profile(line_records(_lines(spark, {**first, **second})).drop("file_name", "line_no")).jobs
+    assert_rows_match(result.select(*PROFILE_COLS).collect(), expected.select(*PROFILE_COLS).collect())
