@@ -7,10 +7,14 @@ cluster load -- and re-deriving the result rows of the keys the batch touched.
 
 Every state version (and each batch's partial sums) is written to a fresh
 folder under the state root and becomes current only when its batch is
-recorded in the ledger.  A
-stop at any point therefore leaves the last recorded version intact; a rerun
-skips batches already recorded, and a batch interrupted midway is redone from
-the last recorded version.  Nothing is ever deleted or overwritten.
+recorded in the ledger.  A stop at any point therefore leaves the last recorded
+version intact; a rerun skips batches already recorded, and a batch
+interrupted midway is redone from the last recorded version.  Nothing is ever
+deleted or overwritten.
+
+Each batch rewrites the keyed state (its size is the number of distinct keys,
+not of records); a table format with an in-place MERGE would make a batch cost
+proportional to the batch alone.
 """
 
 from __future__ import annotations
@@ -28,6 +32,7 @@ from loadprism.operators import quality, rollups
 from loadprism.operators.prepare import usage_records
 from loadprism.plans.profiling import line_records
 from loadprism.schema import METRICS, WINDOW_KEY
+from loadprism.sinks import path_exists
 
 LEDGER_SCHEMA = T.StructType(
     [
@@ -97,8 +102,6 @@ class KeyedState:
 
         Read once per state object; this object appends its own commits.
         """
-        from loadprism.sinks import path_exists
-
         if self._entries is None:
             if not path_exists(self.spark, self._ledger_path()):
                 self._entries = []
