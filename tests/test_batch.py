@@ -111,3 +111,22 @@ def test_output_writers_parquet_and_text(spark, data_root, scratch):
     assert spark.read.text(f"{scratch}/c").count() == c.class_centroids.select("cluster_id").distinct().count()
     with pytest.raises(ValueError):
         outputs.write_jobs(p.jobs, f"{scratch}/x", "csv")
+
+
+def test_command_line_runs_both_jobs(spark, data_root, scratch):
+    from loadprism.__main__ import main
+
+    write_files(f"{scratch}/in", FILES)
+    main(["files", f"{scratch}/in/*/*.csv", f"{scratch}/text", "--k", "2", "--seed", "7"])
+    assert sorted(r.value for r in spark.read.text(f"{scratch}/text/class_counts").collect()) == ["(1.0,2)", "(2.0,1)", "(3.0,1)"]
+    main(["table", f"{data_root}/sf0.001/task_usage.parquet", f"{scratch}/tables"])
+    assert spark.read.parquet(f"{scratch}/tables/job_profiles").count() == q.job_profiles(spark, f"{data_root}/sf0.001").count()
+
+
+def test_seconds_projection_with_a_divisor(spark, data_root):
+    from loadprism.operators.prepare import usage_in_seconds
+
+    trace = read_task_usage(spark, f"{data_root}/sf0.001")
+    rows = usage_in_seconds(trace, 1_000_000).select("duration").collect()
+    raw = trace.select((trace.end_time - trace.start_time).alias("d")).collect()
+    assert sorted(r.duration for r in rows) == sorted(int(r.d / 1_000_000) for r in raw)
