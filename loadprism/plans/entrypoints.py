@@ -52,27 +52,32 @@ def _centroid_columns(df: DataFrame) -> DataFrame:
 
 
 def usage_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Typed usage records: job, times, duration, filled metrics, class 1."""
+    """Typed usage records (job, times, duration, filled metrics, class 1): the common
+    input of every rollup."""
     return prepare.usage_records(_trace(spark, data_dir))
 
 
 def usage_in_seconds(spark: SparkSession, data_dir: str, divisor: int = 1000) -> DataFrame:
-    """Records with duration divided by ``divisor``, truncated toward zero."""
+    """Records with duration divided by ``divisor`` and truncated toward zero, for reports
+    in coarser time units."""
     return prepare.usage_in_seconds(_trace(spark, data_dir), divisor)
 
 
 def job_windows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per job and exact window: summed metrics, record count, window class."""
+    """Per job and exact window: summed metrics, record count and window class; the first
+    rollup and the window-level view of load."""
     return profile_trace(_trace(spark, data_dir)).windows
 
 
 def job_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per job: duration over distinct windows, summed metrics, job class."""
+    """Per job: duration over distinct windows, summed metrics and job class; the profile
+    every clustering step uses."""
     return _profile_columns(_jobs(spark, data_dir))
 
 
 def class_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Number of jobs per class present."""
+    """Number of jobs per class present, to see how the workload splits into single-record,
+    single-window and multi-window jobs."""
     return profile_trace(_trace(spark, data_dir)).class_counts
 
 
@@ -80,12 +85,13 @@ def class_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def seed_jobs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The 18 seed jobs (seed 42) with their 12 features."""
+    """The 18 seed jobs (seed 42) with their 12 features: the reproducible starting centres
+    of the clustering."""
     return clustering.seed_jobs(_jobs(spark, data_dir))
 
 
 def centroid_distances(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Distance from every job to every seed."""
+    """Distance from every job to every seed, to inspect how the clustering sees each job."""
     jobs = _jobs(spark, data_dir)
     return clustering.centroid_distances(jobs, clustering.seed_jobs(jobs))
 
@@ -95,39 +101,42 @@ def _assignments(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def cluster_assignments(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each job's nearest seed after one pass, with that distance."""
+    """Each job's nearest seed after one pass, with that distance: the job-level clustering
+    result."""
     return _assignments(spark, data_dir).select("job_id", "job_class", "cluster_id", "distance")
 
 
 def cluster_members(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each cluster's member feature vectors."""
+    """Each cluster's member feature vectors, for tools that take a cluster as a whole."""
     return clustering.cluster_members(_assignments(spark, data_dir))
 
 
 def class_centroids(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Mean profile per (cluster, class) after one assignment pass."""
+    """Mean profile per (cluster, class) after one assignment pass: the summary the
+    clustering produces."""
     return _centroid_columns(cluster(_jobs(spark, data_dir)).class_centroids)
 
 
 def cluster_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Jobs per seed, empty clusters included."""
+    """Jobs per seed, empty clusters included, to judge whether the seeds cover the workload."""
     c = cluster(_jobs(spark, data_dir))
     return clustering.cluster_sizes(c.seeds, c.assignments)
 
 
 def cluster_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Size and spread around the seed per non-empty cluster."""
+    """Size and spread around the seed per non-empty cluster, to judge cluster quality."""
     return clustering.cluster_statistics(_assignments(spark, data_dir))
 
 
 def nearest_seed_margin(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Nearest and second-nearest seed per job and their gap."""
+    """Nearest and second-nearest seed per job and their gap, to spot ambiguous assignments."""
     jobs = _jobs(spark, data_dir)
     return clustering.nearest_seed_margin(jobs, clustering.seed_jobs(jobs))
 
 
 def kmeans_converged(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Final centroids and sizes of k-means run to convergence (20 passes max)."""
+    """Final centroids and sizes of k-means run to convergence (20 passes at most), beyond
+    the single pass."""
     centroids, _ = kmeans.kmeans(_jobs(spark, data_dir))
     return centroids
 
@@ -142,57 +151,63 @@ def kmeans_assignments(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def missing_metric_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Nulls and NaNs per metric column."""
+    """Nulls and NaNs per metric column: how much of the trace the exporter lost."""
     return quality.missing_metric_counts(_trace(spark, data_dir))
 
 
 def duplicate_usage_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Records delivered more than once."""
+    """Records delivered more than once (writer retries, re-delivered files), which inflate
+    sums."""
     return quality.duplicate_usage_records(_trace(spark, data_dir))
 
 
 def deduplicated_job_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Job profiles with repeated deliveries collapsed."""
+    """Job profiles with repeated deliveries collapsed, to compare with the raw profiles."""
     return _profile_columns(quality.deduplicated_job_profiles(_trace(spark, data_dir)))
 
 
 def invalid_durations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Records whose end is not after their start."""
+    """Records whose end is not after their start: measurement windows to check at the
+    source."""
     return quality.invalid_durations(_trace(spark, data_dir))
 
 
 def job_span_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Summed window time against covered time per job."""
+    """Summed window time against covered time per job, exposing overlaps and gaps that the
+    summed duration hides."""
     return quality.job_span_report(_trace(spark, data_dir))
 
 
 def late_usage_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Records loaded more than an hour after their window ended."""
+    """Records loaded more than an hour after their window ended: the late data incremental
+    runs must absorb."""
     return quality.late_usage_records(_trace(spark, data_dir))
 
 
 def rollup_totals_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Metric totals over records, windows and jobs."""
+    """Metric totals over records, windows and jobs, to confirm that both rollups keep
+    every record."""
     return quality.rollup_totals_check(_trace(spark, data_dir))
 
 
 def top_jobs_by_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The 20 jobs with the most records."""
+    """The 20 jobs with the most records, to expose key skew before it hits a shuffle."""
     return quality.top_jobs_by_records(_trace(spark, data_dir))
 
 
 def cluster_load_by_window(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Cluster-wide usage per five-minute window."""
+    """Cluster-wide records, distinct jobs, CPU and memory per five-minute window: load
+    over time."""
     return quality.cluster_load_by_window(_trace(spark, data_dir))
 
 
 def approx_duration_quantiles_by_class(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Approximate duration quantiles per job class."""
+    """Approximate duration quantiles per job class, from mergeable sketches."""
     return quality.approx_duration_quantiles_by_class(_jobs(spark, data_dir))
 
 
 def approx_distinct_jobs_per_day(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Approximate distinct jobs per trace day."""
+    """Approximate distinct jobs per trace day, from HyperLogLog sketches."""
     return quality.approx_distinct_jobs_per_day(_trace(spark, data_dir))
 
 
@@ -200,22 +215,22 @@ def approx_distinct_jobs_per_day(spark: SparkSession, data_dir: str) -> DataFram
 
 
 def job_windows_text(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Window rollup as text lines."""
+    """Window rollup as text lines in the classic layout, for tools that read that format."""
     return render.job_windows_text(profile_trace(_trace(spark, data_dir)).windows)
 
 
 def job_profiles_text(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Job profiles as text lines."""
+    """Job profiles as text lines in the classic layout."""
     return render.job_profiles_text(_jobs(spark, data_dir))
 
 
 def class_counts_text(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Class counts as text lines."""
+    """Class counts as text lines in the classic layout."""
     return render.class_counts_text(profile_trace(_trace(spark, data_dir)).class_counts)
 
 
 def class_centroids_text(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Class centroids as text lines, one per non-empty cluster."""
+    """Class centroids as text lines, one per non-empty cluster, in the classic layout."""
     return render.class_centroids_text(cluster(_jobs(spark, data_dir)).class_centroids)
 
 
@@ -223,17 +238,20 @@ def class_centroids_text(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def saved_centroids(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Saved centroid lines as typed vectors."""
+    """Saved centroid lines of earlier runs as typed vectors; a malformed line fails the
+    query."""
     return _vectors(spark, data_dir)
 
 
 def assign_to_saved_centroids(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Nearest centroid of the latest saved run per current job."""
+    """Nearest centroid of the latest saved run per current job, to score today's jobs
+    against a past model."""
     return saved.assign_to_saved_centroids(_jobs(spark, data_dir), _vectors(spark, data_dir))
 
 
 def centroid_drift_between_runs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Movement of each saved (cluster, class) centroid between runs."""
+    """Movement of each saved (cluster, class) centroid between consecutive runs, to see
+    the workload change."""
     return saved.centroid_drift_between_runs(_vectors(spark, data_dir))
 
 
@@ -241,7 +259,7 @@ def centroid_drift_between_runs(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def parse_usage_lines_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Typed records of the ``.csv`` lines; a malformed line fails the query."""
+    """Typed records of the ``.csv`` export lines; a malformed line fails the query."""
     return line_records(_lines(spark, data_dir))
 
 
@@ -274,7 +292,7 @@ def lenient_line_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def combined_job_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Job profiles over typed records and CSV lines together."""
+    """Job profiles over typed records and CSV lines together, keyed by job id text."""
     records = combined_records(_trace(spark, data_dir), _lines(spark, data_dir))
     return _profile_columns(profile(records).jobs)
 
