@@ -5,13 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from loadprism.functions.columns import distance_to_struct, euclidean_distance, is_finite
-from loadprism.operators.clustering import MAX_SEEDS, bounded_array
+from loadprism.functions.columns import euclidean_distance
+from loadprism.operators.clustering import MAX_SEEDS, _finite_scores, _scored, centroid_array
 from loadprism.schema import FEATURES
 
 MEASURES = FEATURES[:-1]
-# A saved run holds one to three vectors per cluster.
-MAX_SAVED_VECTORS = 3 * MAX_SEEDS
+# A saved run holds one to three vectors per cluster (one per class), so an
+# array of MAX_SEEDS vectors covers this many cluster ids.
+CLUSTERS_PER_ARRAY = MAX_SEEDS // 3
 
 
 def latest_run_vectors(vectors: DataFrame) -> DataFrame:
@@ -25,30 +26,32 @@ def assign_to_saved_centroids(profiles: DataFrame, vectors: DataFrame) -> DataFr
 
     Distance over the 12 unscaled features, class included; ties by lowest
     cluster id, then lowest class.  Non-finite distances never win; without a
-    finite one the job gets cluster 0 and null class and distance.  The saved
-    run is a handful of vectors per cluster, shipped to tasks as one array.
+    finite one the job gets cluster 0 and null class and distance.  A saved
+    run is a handful of vectors per cluster, shipped to tasks as arrays of at
+    most :data:`MAX_SEEDS` vectors, split by cluster-id range when a run has
+    more clusters than one array holds.
     """
-    latest = latest_run_vectors(vectors)
-    rows = F.sort_array(
-        F.collect_list(
-            F.struct(
-                F.col("cluster_id"),
-                F.col("job_class").alias("centroid_class"),
-                *[F.col(f).cast("double").alias(f) for f in MEASURES],
-                F.col("job_class").cast("double").alias("job_class"),
-            )
-        )
-    )
-    centroids = latest.select(bounded_array(rows, MAX_SAVED_VECTORS, "saved centroid vectors")).scalar()
-    dist = distance_to_struct(FEATURES)
-    scores = F.transform(
-        F.col("_centroids"),
-        lambda c: F.struct(
-            dist(c).alias("distance"), c["cluster_id"].alias("cluster_id"), c["centroid_class"].alias("centroid_class")
-        ),
+    latest = latest_run_vectors(vectors).select(
+        "cluster_id",
+        F.col("job_class").alias("centroid_class"),
+        *MEASURES,
+        F.col("job_class").cast("double").alias("job_class"),
     )
-    best = F.array_min(F.filter(scores, lambda s: is_finite(s["distance"])))
-    return profiles.withColumn("_centroids", centroids).select(
+    lo, hi = latest.select(F.min("cluster_id"), F.max("cluster_id")).first()  # one row
+    n = 1 if lo is None else max(1, -(-(hi - lo + 1) // CLUSTERS_PER_ARRAY))
+    extra = ("centroid_class",)
+    out, bests = profiles, []
+    for i in range(n):
+        part = latest
+        if i > 0:
+            part = part.filter(F.col("cluster_id") >= lo + i * CLUSTERS_PER_ARRAY)
+        if i < n - 1:
+            part = part.filter(F.col("cluster_id") < lo + (i + 1) * CLUSTERS_PER_ARRAY)
+        name = f"_saved_{i}"
+        out = out.withColumn(name, centroid_array(part, FEATURES, extra=extra, max_rows=MAX_SEEDS))
+        bests.append(F.array_min(_finite_scores(_scored(F.col(name), FEATURES, extra=extra))))
+    best = bests[0] if n == 1 else F.array_min(F.array(*bests))
+    return out.select(
         "job_id",
         F.coalesce(best["cluster_id"], F.lit(0)).cast("int").alias("cluster_id"),
         best["centroid_class"].cast("int").alias("centroid_class"),

@@ -192,3 +192,12 @@ def test_kmeans_matches_brute_force(spark, data_root):
     for c in range(len(seed_ids)):
         assert [crow[c][f] for f in FEATURES] == pytest.approx(list(cent[c]), rel=1e-9)
         assert crow[c].n_jobs == int((assign == c).sum())
+
+
+def test_assign_to_saved_centroids_split_over_arrays(spark, sf, monkeypatch):
+    vectors = _vectors(spark, sf)
+    jobs = profile_trace(read_task_usage(spark, sf)).jobs
+    whole = sorted(tuple(r) for r in saved.assign_to_saved_centroids(jobs, vectors).collect())
+    monkeypatch.setattr(saved, "CLUSTERS_PER_ARRAY", 4)
+    split = sorted(tuple(r) for r in saved.assign_to_saved_centroids(jobs, vectors).collect())
+    assert split == whole
