@@ -31,6 +31,8 @@ def test_scan_reads_only_needed_columns(spark, data_root):
     read_schema = [line for line in text.splitlines() if "ReadSchema" in line]
     assert read_schema
     assert all("source_file" not in line and "cpi" not in line for line in read_schema)
+    # The class needs only counts, so not even the metrics are read.
+    assert all("cpu_mean" not in line for line in read_schema)
 
 
 def test_assignment_adds_no_shuffle_of_jobs(spark, data_root):
