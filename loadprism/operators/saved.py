@@ -79,3 +79,24 @@ def centroid_drift_between_runs(vectors: DataFrame) -> DataFrame:
     joined = cur.join(old, ["previous_run", "cluster_id", "job_class"])
     drift = euclidean_distance([(F.col(f), F.col(f"_prev_{f}")) for f in MEASURES])
     return joined.select("run", "previous_run", "cluster_id", "job_class", drift.alias("drift"))
+
+
+def centroid_drift_from_saved(centroids: DataFrame, vectors: DataFrame) -> DataFrame:
+    """Distance between each current (cluster, class) centroid and the same
+    pair in the latest saved run, over duration and the ten metrics.
+
+    Both sides hold a few rows per cluster; pairs missing from either side
+    give no row, and a NaN on either side gives NaN.
+    """
+    latest = latest_run_vectors(vectors).select(
+        "run", "cluster_id", "job_class", *[F.col(f).alias(f"_saved_{f}") for f in MEASURES]
+    )
+    joined = centroids.join(latest, ["cluster_id", "job_class"])
+    drift = euclidean_distance([(F.col(f), F.col(f"_saved_{f}")) for f in MEASURES])
+    return joined.select(
+        F.col("cluster_id").cast("int").alias("cluster_id"),
+        F.col("job_class").cast("int").alias("job_class"),
+        "n_jobs",
+        F.col("run").alias("saved_run"),
+        drift.alias("drift"),
+    )

@@ -255,6 +255,14 @@ def centroid_drift_between_runs(spark: SparkSession, data_dir: str) -> DataFrame
     return saved.centroid_drift_between_runs(_vectors(spark, data_dir))
 
 
+def centroid_drift_from_saved(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each current (cluster, class) centroid lies from the same pair in
+    the latest saved run, to see whether today's workload still fits the saved
+    model."""
+    centroids = cluster(_jobs(spark, data_dir)).class_centroids
+    return saved.centroid_drift_from_saved(centroids, _vectors(spark, data_dir))
+
+
 # --- raw CSV lines ------------------------------------------------------------
 
 

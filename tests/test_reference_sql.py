@@ -41,6 +41,7 @@ REPORTS = {
     "lenient_line_profiles": q.lenient_line_profiles,
     "combined_job_profiles": q.combined_job_profiles,
     "line_class_centroids": q.profile_usage_files,
+    "centroid_drift_from_saved": q.centroid_drift_from_saved,
     "job_clusters": q.profile_usage_table,
 }
 
