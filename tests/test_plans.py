@@ -51,3 +51,9 @@ def test_seed_sampling_is_top_k_not_a_global_sort(spark, data_root):
     text = plan_text(q.seed_jobs(spark, f"{data_root}/sf0.001"))
     assert "TakeOrderedAndProject" in text
     assert "rangepartitioning" not in text.lower()
+
+
+def test_interval_union_is_spread_over_job_and_hour(spark, data_root):
+    text = plan_text(q.job_span_report(spark, f"{data_root}/sf0.001"))
+    windows = [line for line in text.splitlines() if "Window [" in line]
+    assert windows and all("bucket" in line for line in windows)
