@@ -130,3 +130,13 @@ def test_seconds_projection_with_a_divisor(spark, data_root):
     rows = usage_in_seconds(trace, 1_000_000).select("duration").collect()
     raw = trace.select((trace.end_time - trace.start_time).alias("d")).collect()
     assert sorted(r.duration for r in rows) == sorted(int(r.d / 1_000_000) for r in raw)
+
+
+def test_empty_file_gives_five_empty_outputs(spark, scratch):
+    write_files(f"{scratch}/in", {"empty.csv": []})
+    with open(f"{scratch}/in/empty.csv", "w"):
+        pass
+    out = f"{scratch}/out"
+    assert profile_usage_files(spark, f"{scratch}/in/*.csv", out).count() == 0
+    for name in ("job_windows", "job_profiles", "class_counts", "cluster_members", "class_centroids"):
+        assert spark.read.text(f"{out}/{name}").count() == 0, name
