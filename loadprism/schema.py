@@ -49,5 +49,6 @@ MICROS_PER_SECOND = 1_000_000
 FIVE_MINUTES_MICROS = 300 * MICROS_PER_SECOND
 DAY_MICROS = 86_400 * MICROS_PER_SECOND
 
+# Default number of clusters and sample seed of the profiling job.
 DEFAULT_K = 18
 DEFAULT_SEED = 42
