@@ -138,3 +138,16 @@ def find_personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str =
 
     spans = "array<struct<kind: string, start: long, end: long>>"
     return source.mapInArrow(run, f"doc_id {key.simpleString()}, spans {spans}, redacted string")
+
+
+def redact_documents(docs: DataFrame, text_col: str = "text") -> DataFrame:
+    """The same rows and columns with personal data in ``text_col`` replaced; null stays null."""
+    at = docs.columns.index(text_col)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        automaton = _automaton()
+        for batch in batches:
+            texts = [t and redact(t, find_spans(t, automaton)) for t in batch.column(at).to_pylist()]
+            yield batch.set_column(at, batch.schema.field(at), pa.array(texts, batch.schema.field(at).type))
+
+    return docs.mapInArrow(run, docs.schema)

@@ -78,12 +78,17 @@ def line_passes(line: Column) -> Column:
     return ~line.rlike(r"\S") | (sentence & (marks * CHARS_PER_MARK <= chars) & ~menu & ~boilerplate)
 
 
-def clean_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def clean_documents(
+    docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", row: Column | None = None
+) -> DataFrame:
     """One row per input row: ``doc_id``, the cleaned ``text``, the base counts
     ``n_words, word_chars, n_symbols, n_dup_lines, n_repeat_words``, then
-    ``base_failed``, ``kept`` and ``n_lines_removed``.  Other columns are left out.
+    ``base_failed``, ``kept`` and ``n_lines_removed``.  Other columns are left out;
+    ``row``, if given, is a further column to carry along, named ``row``.
     """
-    source = docs.select(F.col(id_col).alias("doc_id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
+    carried = [row.alias("row")] if row is not None else []
+    source = docs.select(F.col(id_col).alias("doc_id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"), *carried)
+    others = source.columns[2:]
     lines = F.split("text", "\n")
     judged = source.select(
         "doc_id",
@@ -91,6 +96,7 @@ def clean_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
         F.expr(_base_counts("text")).alias("base"),
         F.filter(lines, line_passes).alias("good"),
         F.size(lines).alias("n_lines"),
+        *others,
     )
     counted = judged.select(
         "doc_id",
@@ -102,6 +108,7 @@ def clean_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
         "base.n_dup_lines",
         "base.words.n_repeat_words",
         (F.col("n_lines") - F.size("good")).alias("n_lines_removed"),
+        *others,
     )
     base_failed = (F.col("n_words") < MIN_WORDS) | (
         100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * F.col("n_words")
@@ -117,4 +124,5 @@ def clean_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
         base_failed.alias("base_failed"),
         (~base_failed & (F.length("cleaned") >= MIN_KEPT_SHARE * F.col("n_chars"))).alias("kept"),
         "n_lines_removed",
+        *others,
     )

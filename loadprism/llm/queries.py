@@ -16,10 +16,12 @@ from loadprism.llm.language_id import fit_languages, predict_languages
 from loadprism.llm.license_scan import scan_licenses
 from loadprism.llm.packing import pack_documents
 from loadprism.llm.personal_data import BASE_KINDS, find_personal_data
+from loadprism.llm.posting_index import nearest_neighbours
 from loadprism.llm.quality_classifier import fit_quality, score_quality
 from loadprism.llm.quality_rules import clean_documents
 from loadprism.llm.text_encoder import tokenizer_file
 from loadprism.llm.token_records import token_positions, write_token_records
+from loadprism.llm.weighted_minhash import near_duplicate_groups
 from loadprism.session import run_folder
 from loadprism.sources.tables import read_table
 
@@ -106,8 +108,18 @@ def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
 
     base = F.filter("spans", lambda s: s["kind"].isin(*BASE_KINDS))
     counts = [
-        F.size(F.filter("spans", lambda s, k=kind: s["kind"] == k)).cast("long").alias(f"n_{kind}") for kind in BASE_KINDS
+        F.expr(f"cast(size(filter(spans, s -> s.kind = '{kind}')) as long)").alias(f"n_{kind}") for kind in BASE_KINDS
     ]
     return found.select(
         "doc_id", *counts, F.sha2(listed(base), 256).alias("base_sha256"), listed(F.col("spans")).alias("spans")
     )
+
+
+def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group of near-equal texts that each document belongs to, to keep one of each."""
+    return near_duplicate_groups(read_table(spark, data_dir, "documents"))
+
+
+def neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 nearest vectors to every twentieth vector, to inspect an embedding and the index."""
+    return nearest_neighbours(read_table(spark, data_dir, "embeddings"), "vec_id % 20 = 0")
