@@ -17,12 +17,17 @@ from collections.abc import Iterable, Iterator, Sequence
 import numpy as np
 import pyarrow as pa
 
-#: White space (in front) and what follows it; white space that ends a text stands alone.
-PIECES = re.compile(r"[ \t\n\r\f\v]*[^ \t\n\r\f\v]+|[ \t\n\r\f\v]+")
+#: White space (in front) and what follows it, but a full stop or comma after a plain
+#: word starts a new piece; white space that ends a text stands alone.
+PIECES = re.compile(
+    r"[ \t\n\r\f\v]*(?:[^ \t\n\r\f\v.,]+(?:(?<![^\W_])[.,][^ \t\n\r\f\v]*)?|[.,][^ \t\n\r\f\v]*)|[ \t\n\r\f\v]+"
+)
+#: Pieces that are one word to the tokenizer, which its merges alone can encode.
+SINGLE_WORD = re.compile(r" ?[A-Za-z]+")
 #: Other white space may form one run with ASCII white space across a cut.
 OTHER_SPACE = re.compile("[\\x1c-\\x1f\\x85\\xa0\\u1680\\u2000-\\u200b\\u2028\\u2029\\u202f\\u205f\\u2060\\u3000\\ufeff]")
 #: Pieces kept per worker; a full cache starts anew.
-MAX_CACHED = 500_000
+MAX_CACHED = 1_000_000
 #: A tokenizer that encodes this text whole and in pieces alike cuts at white space.
 PROBE = "It's  12 o'clock,\n\n\t (ÉTÉ) été end.Next <|endoftext|> a  \n b\r\nc 中文 !!  "
 
@@ -40,6 +45,14 @@ class TextEncoder:
         self._cache: dict[str, bytes] = {}
         pieces = PIECES.findall(PROBE)
         self.cuts = b"".join(self.encode_plain(pieces)) == self.encode_plain([PROBE])[0]
+        probes = [" Hello", "hello", " THE", "a", "I", " Tokenization"]
+        plain = self.encode_plain(probes)
+        forms = (lambda p: p.replace(" ", "\u0120"), lambda p: p.strip().lower())  # byte-level; lower-case words
+        self._form = next((f for f in forms if [self._merge(f(p)) for p in probes] == plain), None)
+
+    def _merge(self, word: str) -> bytes:
+        """Ids of one word in the form that the tokenizer's model takes."""
+        return np.array([t.id for t in self.tokenizer.model.tokenize(word)], "<u4").tobytes()
 
     def encode_plain(self, texts: Sequence[str]) -> list[bytes]:
         """Each text encoded by the tokenizer itself."""
@@ -60,6 +73,10 @@ class TextEncoder:
         if len(self._cache) > MAX_CACHED:
             self._cache.clear()
         new = [p for p in wanted if p not in self._cache]
+        if self._form:
+            words = [p for p in new if SINGLE_WORD.fullmatch(p)]
+            self._cache.update((w, self._merge(self._form(w))) for w in words)
+            new = [p for p in new if p not in self._cache]
         for start in range(0, len(new), 10_000):
             part = new[start : start + 10_000]
             self._cache.update(zip(part, self.encode_plain(part), strict=True))
