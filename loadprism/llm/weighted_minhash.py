@@ -13,6 +13,7 @@ words are in no group but their own.  Texts under five words are one shingle.
 from __future__ import annotations
 
 import hashlib
+import itertools
 from collections.abc import Iterator
 
 import numpy as np
@@ -22,7 +23,7 @@ from pyspark.sql import functions as F
 
 from loadprism.llm.components import connected_components
 from loadprism.llm.text_encoder import slices
-from loadprism.session import materialize
+from loadprism.session import materialize, run_folder
 
 WORDS = 5
 THRESHOLD = 0.8
@@ -179,24 +180,26 @@ def similar_pairs(pairs: DataFrame, sets: DataFrame, idf: np.ndarray) -> DataFra
 def link_buckets(members: DataFrame, sets: DataFrame, idf: np.ndarray) -> DataFrame:
     """Links (``a``, ``b``) that connect the similar documents of each bucket.
 
-    ``members`` holds (``band``, ``doc_id``).  In each round a bucket's first open
-    document is compared with all others of the bucket; it and those similar to
-    it are then closed.  So a bucket of copies takes one comparison a document,
-    and no document closes before it has met a similar one or all others.
+    ``members`` holds (``band``, ``doc_id``).  A bucket's leaders are compared with
+    all others of the bucket; they and those similar to one of them are then
+    closed.  A round has four times as many leaders a bucket as the one before, so a
+    bucket of copies takes one comparison a document, a mixed one few rounds, and
+    no document closes before it has met a similar one or all others.
     """
-    opened, links, checked = members, None, None
-    while True:
-        leaders = opened.groupBy("band").agg(F.min("doc_id").alias("leader"))
+    spark, folder = members.sparkSession, run_folder(members.sparkSession, "similar_pairs")
+    opened, checked = members, spark.createDataFrame([], "a long, b long, linked boolean")
+    for number in itertools.count():
+        slot = F.pmod(F.xxhash64("doc_id"), F.lit(4**number))
+        leaders = opened.groupBy("band", slot.alias("slot")).agg(F.min("doc_id").alias("leader")).select("band", "leader")
         facing = members.join(leaders, "band").filter("doc_id != leader")
         pairs = facing.select(F.least("doc_id", "leader").alias("a"), F.greatest("doc_id", "leader").alias("b")).distinct()
-        if checked is not None:
-            pairs = pairs.join(checked, ["a", "b"], "left_anti")
-        found = materialize(similar_pairs(pairs, sets, idf), "similar_pairs")
-        checked = found if checked is None else checked.union(found)
+        pairs = pairs.join(checked, ["a", "b"], "left_anti")
+        similar_pairs(pairs, sets, idf).write.parquet(f"{folder}/round={number}")
+        checked = spark.read.parquet(folder).select("a", "b", "linked")
         links = checked.filter("linked").select("a", "b")
-        closed = links.union(links.select("b", "a")).toDF("leader", "doc_id")
-        still = opened.join(leaders, "band").filter("doc_id != leader").join(closed, ["leader", "doc_id"], "left_anti")
-        opened = materialize(still.select("band", "doc_id"), "open_members")
+        similar = links.union(links.select("b", "a")).toDF("leader", "doc_id")
+        closed = leaders.join(similar, "leader").select("band", "doc_id").union(leaders)
+        opened = materialize(opened.join(closed, ["band", "doc_id"], "left_anti"), "open_members")
         if opened.isEmpty():
             return links
 
