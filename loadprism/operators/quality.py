@@ -46,7 +46,7 @@ def missing_metric_counts(trace: DataFrame, columns=QUALITY_COLUMNS) -> DataFram
         "n_rows",
         "n_null",
         "n_nan",
-        (F.col("n_null") / F.col("n_rows")).cast("double").alias("null_share"),
+        F.try_divide("n_null", "n_rows").cast("double").alias("null_share"),
     )
 
 

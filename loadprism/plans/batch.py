@@ -12,11 +12,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from loadprism.operators import clustering, rollups
 from loadprism.operators.prepare import usage_records
-from loadprism.plans.profiling import line_records
 from loadprism.schema import DEFAULT_K, DEFAULT_SEED
 from loadprism.session import materialize
 from loadprism.sinks import outputs, refuse_existing, write_table
-from loadprism.sources.lines import read_usage_text
+from loadprism.sources.lines import parse_usage_lines, read_usage_text
 
 TEXT_OUTPUTS = ("job_windows", "job_profiles", "class_counts", "cluster_members", "class_centroids")
 TABLE_OUTPUTS = ("job_windows", "job_profiles", "class_counts", "assignments", "class_centroids")
@@ -31,7 +30,7 @@ def profile_usage_lines(
 ) -> DataFrame:
     """Profile, classify and cluster CSV usage lines; write five text outputs.
 
-    ``lines`` has ``file_name`` and ``value`` (only ``.csv`` files are used).
+    ``lines`` has ``file_name`` and ``value``; every line is used.
     Outputs under ``output_dir``: job_windows, job_profiles, class_counts,
     cluster_members (one line per member, one sub-folder per cluster) and
     class_centroids.  A malformed line fails the run before anything is
@@ -40,13 +39,13 @@ def profile_usage_lines(
     """
     out = output_dir.rstrip("/")
     refuse_existing(spark, out)
-    records = line_records(lines).drop("file_name", "line_no")
+    records = parse_usage_lines(lines).drop("file_name", "line_no")
     # Writing the rollup reads every line, so a malformed one fails here,
     # before any output is written.
     windows = materialize(rollups.job_windows(records), "job-windows")
     jobs = materialize(rollups.job_profiles(windows), "job-profiles")
     seeds = clustering.seed_jobs(jobs, k, seed)
-    assignments = clustering.assign_clusters(jobs, seeds)
+    assignments = clustering.assign_clusters(jobs, seeds, max_seeds=k)
     centroids = clustering.class_centroids(assignments)
 
     outputs.write_job_windows(windows, f"{out}/job_windows", "text")
@@ -64,7 +63,8 @@ def profile_usage_files(
     k: int = DEFAULT_K,
     seed: int = DEFAULT_SEED,
 ) -> DataFrame:
-    """:func:`profile_usage_lines` over the CSV files matching ``input_glob``."""
+    """:func:`profile_usage_lines` over every file that matches ``input_glob``,
+    whatever its name."""
     return profile_usage_lines(spark, read_usage_text(spark, input_glob), output_dir, k, seed)
 
 
@@ -90,7 +90,7 @@ def profile_usage_table(
     jobs = spark.read.parquet(f"{out}/job_profiles")
     write_table(rollups.class_counts(jobs), f"{out}/class_counts")
     seeds = clustering.seed_jobs(jobs, k, seed)
-    assigned = clustering.assign_clusters(jobs, seeds)
+    assigned = clustering.assign_clusters(jobs, seeds, max_seeds=k)
     write_table(
         assigned.select("job_id", "job_class", "cluster_id", "distance"),
         f"{out}/assignments",

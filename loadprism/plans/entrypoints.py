@@ -1,21 +1,26 @@
 """Ready-to-run reports over a trace folder: each takes ``(spark, data_dir)``.
 
 ``data_dir`` holds the Parquet tables ``task_usage``, ``usage_lines`` and
-``saved_centroid_lines``.  Every function returns a lazy DataFrame with the
-columns its docstring names; nothing is collected.
+``saved_centroid_lines``.  Every function returns a DataFrame with the
+columns its docstring names.  Those that write, iterate or keep state run jobs
+when called; the others are lazy.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loadprism.operators import clustering, kmeans, prepare, quality, render, saved
+from loadprism.operators import clustering, kmeans, prepare, quality, saved
 from loadprism.plans import batch, incremental, quarantine
 from loadprism.plans.profiling import cluster, combined_records, line_records, profile, profile_trace
-from loadprism.schema import METRICS
+from loadprism.schema import FEATURES, METRICS
+from loadprism.sinks import outputs
 from loadprism.sources.centroid_text import parse_saved_centroids
 from loadprism.session import run_folder
+from loadprism.sources.lines import csv_lines
 from loadprism.sources.tables import read_table, read_task_usage
 
 PROFILE_COLUMNS = ("job_id", "duration", *METRICS, "job_class")
@@ -106,9 +111,10 @@ def cluster_assignments(spark: SparkSession, data_dir: str) -> DataFrame:
     return _assignments(spark, data_dir).select("job_id", "job_class", "cluster_id", "distance")
 
 
-def cluster_members(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each cluster's member feature vectors, for tools that take a cluster as a whole."""
-    return clustering.cluster_members(_assignments(spark, data_dir))
+def cluster_member_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each job's cluster and 12 feature values, one row per job at any cluster size, for
+    tools that take clusters as a whole."""
+    return _assignments(spark, data_dir).select("cluster_id", "job_id", *FEATURES)
 
 
 def class_centroids(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -214,24 +220,33 @@ def approx_distinct_jobs_per_day(spark: SparkSession, data_dir: str) -> DataFram
 # --- text layouts -----------------------------------------------------------
 
 
+def _written_text(spark: SparkSession, write: Callable[[DataFrame, str, str], None], df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` as text to a fresh run folder and return the lines read back."""
+    path = run_folder(spark, name)
+    write(df, path, "text")
+    return spark.read.text(path)
+
+
 def job_windows_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """Window rollup as text lines in the classic layout, for tools that read that format."""
-    return render.job_windows_text(profile_trace(_trace(spark, data_dir)).windows)
+    return _written_text(spark, outputs.write_job_windows, profile_trace(_trace(spark, data_dir)).windows, "job_windows_text")
 
 
 def job_profiles_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """Job profiles as text lines in the classic layout."""
-    return render.job_profiles_text(_jobs(spark, data_dir))
+    return _written_text(spark, outputs.write_jobs, _jobs(spark, data_dir), "job_profiles_text")
 
 
 def class_counts_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """Class counts as text lines in the classic layout."""
-    return render.class_counts_text(profile_trace(_trace(spark, data_dir)).class_counts)
+    counts = profile_trace(_trace(spark, data_dir)).class_counts
+    return _written_text(spark, outputs.write_class_counts, counts, "class_counts_text")
 
 
 def class_centroids_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """Class centroids as text lines, one per non-empty cluster, in the classic layout."""
-    return render.class_centroids_text(cluster(_jobs(spark, data_dir)).class_centroids)
+    centroids = cluster(_jobs(spark, data_dir)).class_centroids
+    return _written_text(spark, outputs.write_class_centroids, centroids, "class_centroids_text")
 
 
 # --- saved centroids --------------------------------------------------------
@@ -311,7 +326,7 @@ def combined_job_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
 def profile_usage_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole text job over the exported ``.csv`` lines: writes five text
     outputs to a fresh run folder and returns the class centroids."""
-    centroids = batch.profile_usage_lines(spark, _lines(spark, data_dir), run_folder(spark, "profile_usage_files"))
+    centroids = batch.profile_usage_lines(spark, csv_lines(_lines(spark, data_dir)), run_folder(spark, "profile_usage_files"))
     return _centroid_columns(centroids)
 
 

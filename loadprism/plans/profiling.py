@@ -58,5 +58,5 @@ class Clusters:
 def cluster(jobs: DataFrame, k: int = DEFAULT_K, seed: int = DEFAULT_SEED) -> Clusters:
     """One assignment pass from k sampled seed jobs, then class centroids."""
     seeds = clustering.seed_jobs(jobs, k, seed)
-    assignments = clustering.assign_clusters(jobs, seeds)
+    assignments = clustering.assign_clusters(jobs, seeds, max_seeds=k)
     return Clusters(seeds, assignments, clustering.class_centroids(assignments))

@@ -13,7 +13,7 @@ from loadprism.schema import FEATURES
 
 _NUMBER = r"(-?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?|NaN)"
 _VECTOR = rf"\[{_NUMBER}(,{_NUMBER}){{11}}\]"
-LINE_PATTERN = rf"^\((-?[0-9]+),\[({_VECTOR}(, {_VECTOR})*)\]\)$"
+LINE_PATTERN = rf"^\((-?[0-9]+),\[({_VECTOR}(, {_VECTOR})*)\]\)\z"
 
 
 def read_saved_centroid_lines(spark: SparkSession, glob: str) -> DataFrame:

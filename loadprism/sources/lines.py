@@ -13,24 +13,24 @@ from pyspark.sql import functions as F
 
 from loadprism.schema import CSV_POSITIONS, METRICS
 
-# An integer time: optional minus sign and digits, nothing else.
-TIME_PATTERN = r"^-?[0-9]+$"
+# An integer time: optional minus sign and digits, nothing else, not even a line end.
+TIME_PATTERN = r"^-?[0-9]+\z"
 # A metric: decimal or exponent number, or NaN.
-METRIC_PATTERN = r"^([+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?|NaN)$"
+METRIC_PATTERN = r"^([+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?|NaN)\z"
 
 REASONS = ("blank", "too_few_fields", "bad_start_time", "bad_end_time", "bad_metric")
 
 
 def _valid_line_pattern() -> str:
-    """One pattern accepting exactly the lines every check passes: two integer
-    times, a job id, two unread fields, metrics 5 to 14 each empty or a
+    """One pattern that accepts only lines every check passes: two integer
+    times of at most 18 digits, a job id, two unread fields, metrics 5 to 14 each empty or a
     number, and anything after them."""
-    number = METRIC_PATTERN[1:-1]
+    number = METRIC_PATTERN[1:-2]
     tail = "(,.*)?"
     for _ in range(len(METRICS)):
         tail = f"(,({number})?{tail})?"
     tail = f"(,[^,]*(,[^,]*{tail})?)?"
-    return f"^-?[0-9]+,-?[0-9]+,[^,]*{tail}$"
+    return rf"^-?[0-9]{{1,18}},-?[0-9]{{1,18}},[^,]*{tail}\z"
 
 
 VALID_LINE_PATTERN = _valid_line_pattern()
@@ -56,6 +56,11 @@ def _field(fields: Column, name: str) -> Column:
     return F.get(fields, CSV_POSITIONS[name])
 
 
+def _bad_time(field: Column) -> Column:
+    """Whether a time is no integer or does not fit a BIGINT."""
+    return ~field.rlike(TIME_PATTERN) | field.try_cast("bigint").isNull()
+
+
 def rejection_reason(value: Column, fields: Column | None = None) -> Column:
     """The first failing check of a line, or null when the line parses.
 
@@ -77,17 +82,21 @@ def rejection_reason(value: Column, fields: Column | None = None) -> Column:
         F.when(value.rlike(VALID_LINE_PATTERN), F.lit(None).cast("string"))
         .when(value.rlike(r"^\s*$"), F.lit("blank"))
         .when(F.size(fields) < 3, F.lit("too_few_fields"))
-        .when(~_field(fields, "start_time").rlike(TIME_PATTERN), F.lit("bad_start_time"))
-        .when(~_field(fields, "end_time").rlike(TIME_PATTERN), F.lit("bad_end_time"))
+        .when(_bad_time(_field(fields, "start_time")), F.lit("bad_start_time"))
+        .when(_bad_time(_field(fields, "end_time")), F.lit("bad_end_time"))
         .when(any_metric_bad, F.lit("bad_metric"))
     )
 
 
 def line_rejections(lines: DataFrame) -> DataFrame:
-    """Lines that fail validation, with ``reason``; lines that pass give no row."""
+    """Lines that fail validation, with ``reason``; lines that pass give no row.
+
+    ``line_no`` is kept where the lines have it; files read as text do not.
+    """
+    keep = [c for c in ("file_name", "line_no", "value") if c in lines.columns]
     return (
-        lines.select("file_name", "line_no", "value", _fields(F.col("value")).alias("_fields"))
-        .select("file_name", "line_no", "value", rejection_reason(F.col("value"), F.col("_fields")).alias("reason"))
+        lines.select(*keep, _fields(F.col("value")).alias("_fields"))
+        .select(*keep, rejection_reason(F.col("value"), F.col("_fields")).alias("reason"))
         .filter(F.col("reason").isNotNull())
     )
 

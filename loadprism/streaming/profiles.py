@@ -21,6 +21,10 @@ from loadprism.plans.incremental import CLUSTER_LOAD, JOB_PROFILES, KeyedState,
 from loadprism.sources.lines import parse_usage_lines
 
 
+#: Batch that gives a stream without any rows its empty result.
+NO_INPUT = "no-input"
+
+
 def _run(
     spark: SparkSession,
     stream: DataFrame,
@@ -33,13 +37,20 @@ def _run(
     state = KeyedState(spark, state_root, spec)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        state.apply(to_records(batch), f"micro-batch={batch_id}")
+        # The id stays with the checkpoint over restarts; a new checkpoint counts batches from 0 again.
+        checkpoint_id = spark.sparkContext.getLocalProperty("sql.streaming.queryId")
+        merged = {b.partition("/")[0] for b in state.finished()} - {NO_INPUT}
+        if merged - {f"checkpoint={checkpoint_id}"}:
+            raise ValueError(f"{state_root} holds the state of another checkpoint than {checkpoint}")
+        state.apply(to_records(batch), f"checkpoint={checkpoint_id}/micro-batch={batch_id}")
 
     writer = stream.writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     query = writer.start()
     if available_now:
         query.awaitTermination()
+        if state.result() is None:
+            state.apply(to_records(spark.createDataFrame([], stream.schema)), NO_INPUT)
     return state
 
 
