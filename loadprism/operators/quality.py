@@ -6,7 +6,7 @@ whole job in one task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from loadprism.operators.prepare import usage_records
@@ -18,6 +18,7 @@ from loadprism.schema import (
     MICROS_PER_SECOND,
     QUALITY_COLUMNS,
     TRACE_EPOCH_MICROS,
+    WINDOW_KEY,
 )
 
 DELIVERY_COLUMNS = ("source_file", "ingest_ts")
@@ -50,6 +51,17 @@ def missing_metric_counts(trace: DataFrame, columns=QUALITY_COLUMNS) -> DataFram
     )
 
 
+def time_bucket(column: str, width: int) -> Column:
+    """Number of the ``width`` long bucket that a time lies in, rounded down and exact for any BIGINT."""
+    return F.expr(f"{column} div {int(width)} - if({column} % {int(width)} < 0, 1, 0)")
+
+
+def _by_window(trace: DataFrame) -> DataFrame:
+    """Rows placed by window, so that grouping by whole records and then by window needs
+    no further shuffle."""
+    return trace.repartition(*WINDOW_KEY)
+
+
 def _record_columns(trace: DataFrame) -> list[str]:
     return [c for c in trace.columns if c not in DELIVERY_COLUMNS]
 
@@ -58,7 +70,7 @@ def duplicate_usage_records(trace: DataFrame) -> DataFrame:
     """Groups of two or more rows equal on every trace field (null = null,
     NaN = NaN), with the number of copies and of distinct delivering files."""
     keys = _record_columns(trace)
-    per_file = trace.groupBy(*keys, "source_file").agg(F.count(F.lit(1)).alias("_c"))
+    per_file = _by_window(trace).groupBy(*keys, "source_file").agg(F.count(F.lit(1)).alias("_c"))
     return (
         per_file.groupBy(*keys)
         .agg(F.sum("_c").alias("n_copies"), F.count(F.lit(1)).alias("n_files"))
@@ -69,7 +81,7 @@ def duplicate_usage_records(trace: DataFrame) -> DataFrame:
 
 def deduplicated_records(trace: DataFrame) -> DataFrame:
     """One row per distinct trace record, ignoring the delivery columns."""
-    return trace.dropDuplicates(_record_columns(trace))
+    return _by_window(trace).dropDuplicates(_record_columns(trace))
 
 
 def deduplicated_job_profiles(trace: DataFrame) -> DataFrame:
@@ -114,12 +126,12 @@ def late_usage_records(trace: DataFrame, threshold_seconds: int = 3600) -> DataF
 def job_span_report(trace: DataFrame, bucket_micros: int = HOUR_MICROS) -> DataFrame:
     """Per job: summed window durations against the time actually covered.
 
-    Windows are a job's distinct (start, end) pairs with end > start.  The union
-    length is computed per (job, time bucket): each window is cut at bucket
-    edges, so a job with very many windows is spread over many tasks instead of
-    one sorted partition.
+    Windows are a job's distinct (start, end) pairs with end > start.  Each adds
+    one event at its start and takes one away at its end, whatever its length.
+    Events are summed per (job, time bucket); the number of open windows is carried
+    from bucket to bucket, and covered time is measured within each, so a job with
+    very many windows is spread over many tasks instead of one sorted partition.
     """
-    b = int(bucket_micros)
     windows = (
         trace.select("job_id", "start_time", "end_time")
         .filter(F.col("end_time") > F.col("start_time"))
@@ -130,40 +142,32 @@ def job_span_report(trace: DataFrame, bucket_micros: int = HOUR_MICROS) -> DataF
         F.sum(F.col("end_time") - F.col("start_time")).alias("summed_duration"),
         (F.max("end_time") - F.min("start_time")).alias("span"),
     )
-    pieces = windows.select(
-        "job_id",
-        "start_time",
-        "end_time",
-        F.explode(
-            F.sequence(
-                F.floor(F.col("start_time") / F.lit(b)).cast("bigint"),
-                F.floor((F.col("end_time") - 1) / F.lit(b)).cast("bigint"),
-            )
-        ).alias("bucket"),
-    ).select(
-        "job_id",
-        "bucket",
-        F.greatest(F.col("start_time"), F.col("bucket") * F.lit(b)).alias("ps"),
-        F.least(F.col("end_time"), (F.col("bucket") + 1) * F.lit(b)).alias("pe"),
+    ends = F.array(
+        F.struct(F.col("start_time").alias("at"), F.lit(1).alias("change")),
+        F.struct(F.col("end_time").alias("at"), F.lit(-1).alias("change")),
     )
-    w = (
-        Window.partitionBy("job_id", "bucket")
-        .orderBy("ps", "pe")
-        .rowsBetween(Window.unboundedPreceding, -1)
+    events = (
+        windows.select("job_id", F.inline(ends))
+        .groupBy("job_id", time_bucket("at", bucket_micros).alias("bucket"), "at")
+        .agg(F.sum("change").alias("change"))
     )
-    reach = F.max("pe").over(w)
-    covered = (
-        pieces.select(
-            "job_id",
-            F.greatest(
-                F.lit(0).cast("bigint"),
-                F.col("pe") - F.greatest(F.col("ps"), F.coalesce(reach, F.col("ps"))),
-            ).alias("_piece"),
-        )
-        .groupBy("job_id")
-        .agg(F.sum("_piece").alias("covered_duration"))
+    by_time = Window.partitionBy("job_id").orderBy("bucket")
+    buckets = events.groupBy("job_id", "bucket").agg(F.sum("change").alias("change"), F.min("at").alias("first"))
+    buckets = buckets.select(
+        F.col("job_id").alias("_job"),
+        F.col("bucket").alias("_bucket"),
+        (F.sum("change").over(by_time) - F.col("change")).alias("open_before"),
+        F.lead("first").over(by_time).alias("next_first"),
+    )
+    within = Window.partitionBy("job_id", "bucket").orderBy("at")
+    steps = events.select(
+        "job_id", "bucket", "at", F.sum("change").over(within).alias("opened"), F.lead("at").over(within).alias("next_at")
+    ).join(buckets, F.col("job_id").eqNullSafe(F.col("_job")) & (F.col("bucket") == F.col("_bucket")))
+    lasts = F.coalesce("next_at", "next_first") - F.col("at")
+    covered = steps.groupBy(F.col("job_id").alias("_job")).agg(
+        F.sum(F.when(F.col("open_before") + F.col("opened") > 0, lasts).otherwise(0)).alias("covered_duration")
     )
-    return totals.join(covered, "job_id").select(
+    return totals.join(covered, F.col("job_id").eqNullSafe(F.col("_job"))).select(
         "job_id",
         "n_windows",
         "summed_duration",
@@ -211,7 +215,7 @@ def top_jobs_by_records(trace: DataFrame, n: int = 20) -> DataFrame:
 
 def load_partials(trace: DataFrame) -> DataFrame:
     """Per five-minute trace window and job: records and summed CPU / memory."""
-    w = F.floor(F.col("start_time") / F.lit(FIVE_MINUTES_MICROS)).cast("bigint")
+    w = time_bucket("start_time", FIVE_MINUTES_MICROS)
     return (
         trace.select(
             (w * F.lit(FIVE_MINUTES_MICROS)).alias("window_start"),
@@ -260,10 +264,9 @@ def approx_duration_quantiles_by_class(profiles: DataFrame, accuracy: int = 10_0
     )
 
 
-def approx_distinct_jobs_per_day(trace: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Per trace day: exact record count and a HyperLogLog++ distinct-job estimate."""
-    day = F.floor(F.col("start_time") / F.lit(DAY_MICROS)).cast("bigint")
-    return trace.groupBy(day.alias("day")).agg(
+def approx_distinct_jobs_per_day(trace: DataFrame, log_buckets: int = 14) -> DataFrame:
+    """Per trace day: exact record count and a HyperLogLog distinct-job estimate."""
+    return trace.groupBy(time_bucket("start_time", DAY_MICROS).alias("day")).agg(
         F.count(F.lit(1)).alias("n_records"),
-        F.approx_count_distinct("job_id", rsd).alias("approx_jobs"),
+        F.hll_sketch_estimate(F.hll_sketch_agg("job_id", log_buckets)).alias("approx_jobs"),
     )

@@ -1,7 +1,7 @@
 """Ready-to-run reports over a trace folder: each takes ``(spark, data_dir)``.
 
-``data_dir`` holds the Parquet tables ``task_usage``, ``usage_lines`` and
-``saved_centroid_lines``.  Every function returns a DataFrame with the
+``data_dir`` holds the Parquet tables ``task_usage``, ``usage_lines``,
+``job_events`` and ``saved_centroid_lines``.  Every function returns a DataFrame with the
 columns its docstring names.  Those that write, iterate or keep state run jobs
 when called; the others are lazy.
 """
@@ -13,7 +13,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loadprism.operators import clustering, kmeans, prepare, quality, saved
+from loadprism.operators import clustering, kmeans, prepare, quality, saved, shares
 from loadprism.plans import batch, incremental, quarantine
 from loadprism.plans.profiling import cluster, combined_records, line_records, profile, profile_trace
 from loadprism.schema import FEATURES, METRICS
@@ -217,6 +217,18 @@ def approx_distinct_jobs_per_day(spark: SparkSession, data_dir: str) -> DataFram
     return quality.approx_distinct_jobs_per_day(_trace(spark, data_dir))
 
 
+def job_profiles_by_machine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Usage per machine within each job cluster, to spot hosts whose tasks dominate a
+    cluster."""
+    return shares.profiles_by_machine(_trace(spark, data_dir), _assignments(spark, data_dir))
+
+
+def job_profiles_by_owner(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Job profiles summed per owner, to see who uses the compute cluster and to charge
+    for it."""
+    return shares.profiles_by_owner(_jobs(spark, data_dir), read_table(spark, data_dir, "job_events"))
+
+
 # --- text layouts -----------------------------------------------------------
 
 

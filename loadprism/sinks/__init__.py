@@ -9,21 +9,26 @@ def write_text_lines(lines: DataFrame, path: str, partition_by: str | None = Non
     """Write a ``value`` column as a folder of text part files.
 
     Fails if ``path`` already exists.  With ``partition_by`` the lines go to one
-    sub-folder per value of that column.
+    sub-folder per value of that column, in few files each.
     """
     if partition_by:
-        writer = lines.select(partition_by, "value").write.partitionBy(partition_by)
+        writer = lines.select(partition_by, "value").hint("rebalance", partition_by).write.partitionBy(partition_by)
     else:
         writer = lines.select("value").write
     writer.mode("errorifexists").text(path)
 
 
 def write_table(df: DataFrame, path: str, partition_by: str | None = None) -> None:
-    """Write a Parquet table; fails if ``path`` already exists."""
-    writer = df.write.mode("errorifexists")
+    """Write a Parquet table; fails if ``path`` already exists.
+
+    With ``partition_by`` rows are gathered by that column first, large values split
+    over several tasks, so that a value gets few files.
+    """
     if partition_by:
-        writer = writer.partitionBy(partition_by)
-    writer.parquet(path)
+        writer = df.hint("rebalance", partition_by).write.partitionBy(partition_by)
+    else:
+        writer = df.write
+    writer.mode("errorifexists").parquet(path)
 
 
 def path_exists(spark, path: str) -> bool:

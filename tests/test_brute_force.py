@@ -61,6 +61,13 @@ def test_job_span_report_hand_made(spark):
     assert got[2] == (1, 1, 1, 1, 0, 0)
 
 
+def test_job_span_report_takes_windows_of_any_length(spark):
+    last = 2**63 - 1
+    trace = spark.createDataFrame([(1, 0, last), (1, 5, 9), (None, -7, 3)], "job_id bigint, start_time bigint, end_time bigint")
+    got = {r.job_id: tuple(r)[1:] for r in quality.job_span_report(trace.filter("job_id is null or start_time = 0")).collect()}
+    assert got == {1: (1, last, last, last, 0, 0), None: (1, 10, 10, 10, 0, 0)}
+
+
 def test_approx_quantiles_are_real_durations_near_the_exact_rank(spark, sf):
     jobs = profile_trace(read_task_usage(spark, sf)).jobs
     got = {r.job_class: r for r in quality.approx_duration_quantiles_by_class(jobs).collect()}
