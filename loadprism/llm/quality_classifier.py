@@ -62,14 +62,20 @@ class QualityModel:
         return np.where([bool(t) for t in texts], scores, 0.0)
 
 
-def fit_quality(labelled: DataFrame) -> QualityModel | None:
-    """Fit on (``doc_id``, ``text``, ``quality``) rows; None unless both labels occur."""
-    usable = labelled.filter(F.col("quality").isin(0, 1) & (F.length("text") > 0))
+def fit_quality(docs: DataFrame, labels: DataFrame) -> QualityModel | None:
+    """Fit on the texts of (``doc_id``, ``text``) rows that (``doc_id``, ``quality``) rows
+    label; None unless both labels occur.
+
+    The labels to learn from are drawn before they meet the texts, so that only the few
+    drawn ones travel to the documents.
+    """
+    usable = labels.filter(F.col("quality").isin(0, 1)).select("doc_id", "quality").distinct()
     counts = {r.quality: r["count"] for r in usable.groupBy("quality").count().collect()}
     if len(counts) < 2:
         return None
     share = F.coalesce(*[F.when(F.col("quality") == k, F.lit(MAX_TRAINING / 2 / n)) for k, n in counts.items()])
-    drawn = usable.filter(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) < share * (1 << 30)).select("quality", "text")
+    drawn = usable.filter(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) < share * (1 << 30))
+    drawn = docs.select("doc_id", "text").filter(F.length("text") > 0).join(F.broadcast(drawn), "doc_id").select("quality", "text")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for labels, texts in slices(batches):

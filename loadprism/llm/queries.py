@@ -72,7 +72,7 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learned quality score per document; a quarter of the labels is held out to measure it."""
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
     labels = read_table(spark, data_dir, "labels").select("doc_id", "quality")
-    model = fit_quality(docs.filter(_fold(4) != 2).join(labels, "doc_id"))
+    model = fit_quality(docs, labels.filter(_fold(4) != 2))
     scored = score_quality(docs, model)
     return scored.select(
         "doc_id", (_fold(4) == 2).alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted")

@@ -95,9 +95,9 @@ def test_quality_scores(spark):
     poor = [" | ".join(t.split()) for t in good]
     data = [(i, t, int(i < 60)) for i, t in enumerate(good + poor)] + [(900, None, 1), (901, "", 0)]
     docs = spark.createDataFrame(data, "doc_id long, text string, quality int")
-    model = fit_quality(docs.filter("doc_id % 4 != 2"))
+    model = fit_quality(docs, docs.filter("doc_id % 4 != 2"))
     found = {r.doc_id: r.score for r in score_quality(docs, model).collect()}
     assert all(found[i] >= 0.7 for i in range(2, 60, 4)) and all(found[i] < 0.3 for i in range(62, 120, 4))
     assert found[900] == found[901] == 0
-    assert fit_quality(docs.filter(F.col("quality") == 1)) is None
+    assert fit_quality(docs, docs.filter(F.col("quality") == 1)) is None
     assert {r.score for r in score_quality(docs.filter("doc_id < 5"), None).collect()} == {0.5}
