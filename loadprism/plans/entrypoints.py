@@ -13,7 +13,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loadprism.operators import clustering, kmeans, prepare, quality, saved, shares
+from loadprism.operators import capacity, clustering, kmeans, prepare, programs, quality, saved, shares
 from loadprism.plans import batch, incremental, quarantine
 from loadprism.plans.profiling import cluster, combined_records, line_records, profile, profile_trace
 from loadprism.schema import FEATURES, METRICS
@@ -229,6 +229,24 @@ def job_profiles_by_owner(spark: SparkSession, data_dir: str) -> DataFrame:
     return shares.profiles_by_owner(_jobs(spark, data_dir), read_table(spark, data_dir, "job_events"))
 
 
+def machine_peak_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Most records, CPU and memory active at any one moment per machine, for capacity
+    planning."""
+    return capacity.machine_peak_load(_trace(spark, data_dir))
+
+
+def lost_work_by_program(spark: SparkSession, data_dir: str) -> DataFrame:
+    """CPU time per recurring program, and the part spent on attempts that failed, were
+    evicted or were killed."""
+    return programs.lost_work_by_program(_trace(spark, data_dir), read_table(spark, data_dir, "job_events"))
+
+
+def program_run_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each run of a recurring program against the runs before it, to find programs whose
+    usage has grown."""
+    return programs.program_run_changes(_trace(spark, data_dir), read_table(spark, data_dir, "job_events"))
+
+
 # --- text layouts -----------------------------------------------------------
 
 
