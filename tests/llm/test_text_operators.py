@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+import textwrap
 from collections import Counter
 
 from pyspark.sql import functions as F
@@ -42,6 +43,29 @@ def test_quality_rules(spark):
     assert clean_documents(documents(spark, [])).count() == 0
 
 
+def test_lines_of_all_scripts_and_wrapped_lines(spark):
+    def lines(sentence):
+        return "\n".join(sentence.format(i) for i in range(30))
+
+    marked = [
+        lines("यह{0} वाक्य{0} संख्या{0} है।"),
+        lines("یہ{0} جملہ{0} نمبر{0} ہے۔"),
+        lines("هل{0} هذه{0} الجملة{0} هنا؟"),
+        lines("Սա{0} նախադասություն{0} է։"),
+        lines("ይህ{0} ዓረፍተ{0} ነገር{0} ነው።"),
+        lines("这是{0} 句{0} 话。他走了"),
+        lines("นี่คือประโยค{0} ของข้อความ{0}"),
+    ]
+    prose = " ".join(f"In year{i} the old{i} mill by{i} the river{i} stood still{i} and nobody{i} knew why." for i in range(12))
+    wrapped = textwrap.fill(prose, 40)
+    cookies = textwrap.fill("The baker told us at length why a shop has to use cookies when it sells bread, " + prose, 60)
+    texts = [*marked, wrapped, f"Home\nAbout us\n{wrapped}\n\nContact\n", cookies]
+    rows = {r.doc_id: r for r in clean_documents(documents(spark, texts)).collect()}
+    assert [rows[i].kept for i in range(len(texts))] == [True] * len(texts)
+    assert [rows[i].n_lines_removed for i in range(len(texts))] == [0] * 8 + [3, 0]
+    assert rows[7].text == wrapped and rows[8].text.strip() == wrapped
+
+
 def test_personal_data(spark):
     docs = documents(spark, [PERSONAL, "", None, "plain words", 'token = "abcdef0123456789"'])
     found = {r.doc_id: r for r in find_personal_data(docs).collect()}
