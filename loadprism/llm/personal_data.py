@@ -29,7 +29,42 @@ CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
 PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 #: What follows a cue word: a credential, or the number of an account.
 SECRET = re.compile(r"[\"']?\s{0,3}[:=]\s{0,3}[\"']?([A-Za-z0-9_./+=-]{8,})")
-ACCOUNT = re.compile(r"\s{0,3}(?:number|no\.?|#)?\s{0,3}[:=]?\s{0,3}((?:[A-Z]{2})?[0-9][0-9A-Z-]{6,32})", re.I)
+#: Words and signs that lead from a cue to its number.
+LINK = r"(?:\s{0,3}(?:number|no\.?|#|is\b|was\b|[:=])){0,4}"
+#: An account number is one run, or groups of digits that blanks or hyphens part.
+ACCOUNT = re.compile(
+    LINK + r"\s{0,3}((?:[A-Z]{2}[ \xa0-]?)?(?=(?:[ \xa0-]?[0-9]){7})[0-9]{1,6}(?:[ \xa0-][0-9]{2,12}){1,8}(?![0-9A-Z])"
+    r"|(?:[A-Z]{2})?[0-9][0-9A-Z-]{6,32})",
+    re.I,
+)
+#: Length of an IBAN by country.
+IBAN_LENGTHS = {
+    country: length
+    for length, countries in {
+        15: "NO",
+        16: "BE",
+        18: "DK FI FK FO GL NL SD",
+        19: "MK SI",
+        20: "AT BA EE KZ LT LU MN XK",
+        21: "CH HR LI LV",
+        22: "BG BH CR DE GB GE IE ME RS VA",
+        23: "AE GI IL IQ OM SO TL",
+        24: "AD CZ ES MD PK RO SA SE SK TN VG",
+        25: "LY PT ST",
+        26: "IS TR",
+        27: "BI DJ FR GR IT MC MR SM",
+        28: "AL AZ BY CY DO GT HU LB NI PL SV",
+        29: "BR EG PS QA UA",
+        30: "JO KW MU YE",
+        31: "MT SC",
+        33: "RU",
+    }.items()
+    for country in countries.split()
+}
+#: An IBAN in one run or in its printed groups of four.
+IBAN = re.compile(
+    LINK + r"?\s{0,3}([A-Z]{2}[0-9]{2}(?:[ \xa0-]?[0-9A-Z]{4}){2,7}(?:[ \xa0-]?[0-9A-Z]{1,3})?)", re.I | re.A
+)
 #: What follows a scheme when the address holds a user's name and password.
 LOGIN = re.compile(r"://[^\s/@:]+:[^\s/@]+@[^\s/]+")
 SECRET_CUES = ("token", "password", "passwd", "secret", "api_key", "apikey", "api key", "access_key")
@@ -58,6 +93,22 @@ def passes_luhn(digits: str) -> bool:
     return (sum(map(int, digits[-1::-2])) + sum(doubled)) % 10 == 0
 
 
+def iban_end(text: str, start: int, limit: int) -> int | None:
+    """Where the IBAN at ``start`` ends by its country's length, if a number ends there."""
+    left = IBAN_LENGTHS.get(text[start : start + 2].upper(), 0)
+    for end in range(start + 1, limit + 1):
+        left -= text[end - 1].isalnum()
+        if not left:
+            return None if text[end : end + 1].isalnum() else end
+    return None
+
+
+def passes_iban(number: str) -> bool:
+    """The check digits of an IBAN."""
+    letters = "".join(filter(str.isalnum, number))
+    return int("".join(str(int(c, 36)) for c in letters[4:] + letters[:4])) % 97 == 1
+
+
 def find_spans(text: str, automaton) -> list[tuple[str, int, int]]:
     """(kind, start, end) of all personal data, by start, then by kind as in KINDS."""
     spans: list[tuple[str, int, int]] = []
@@ -93,6 +144,17 @@ def find_spans(text: str, automaton) -> list[tuple[str, int, int]]:
             if 10 <= sum(map(str.isdigit, found[0])) <= 15:
                 spans.append(("phone", at, found.end()))
 
+    def account(at: int, cue: str) -> None:
+        iban = IBAN.match(text, at)
+        if iban and (end := iban_end(text, *iban.span(1))):
+            done["account"] = end
+            if passes_iban(text[iban.start(1) : end]):
+                spans.append(("account", iban.start(1), end))
+        elif found := ACCOUNT.match(text, at):
+            done["account"] = found.end()
+            if cue.lower() != "iban" or found[1][0].isdigit():  # else an IBAN of a wrong length
+                spans.append(("account", *found.span(1)))
+
     for last, (kind, length) in automaton.iter(text):
         at = last + 1 - length
         if kind == "digit":
@@ -101,8 +163,12 @@ def find_spans(text: str, automaton) -> list[tuple[str, int, int]]:
             email(at)
         elif kind == "phone":
             phone(at)
-        elif at >= done[kind]:
-            pattern, start = {"secret": (SECRET, last + 1), "account": (ACCOUNT, last + 1), "login": (LOGIN, at)}[kind]
+        elif at < done[kind]:
+            continue
+        elif kind == "account":
+            account(last + 1, text[at : last + 1])
+        else:
+            pattern, start = (SECRET, last + 1) if kind == "secret" else (LOGIN, at)
             if found := pattern.match(text, start):
                 done[kind] = found.end()
                 spans.append((kind, *found.span(found.re.groups)))

@@ -81,6 +81,25 @@ def test_personal_data(spark):
     assert redacted[2] is None and redacted[4] == 'token = "[secret]"'
 
 
+def test_account_numbers(spark):
+    # Made up for the test, or the usual printed examples: none of these belongs to anyone.
+    accounts = {
+        "IBAN: DE89 3704 0044 0532 0130 00 at the bank": ["DE89 3704 0044 0532 0130 00"],
+        "iban GB29-NWBK-6016-1331-9268-19.": ["GB29-NWBK-6016-1331-9268-19"],
+        "IBAN NO93 8601 1117 947 was used": ["NO93 8601 1117 947"],
+        "IBAN: DE89370400440532013000": ["DE89370400440532013000"],
+        "IBAN: DE88 3704 0044 0532 0130 00": [],
+        "IBAN: DE89 3704 0044 0532 0130": [],
+        "my account number is 12345678 since 2020": ["12345678"],
+        "Account no. 1234 5678 90 was closed": ["1234 5678 90"],
+        "ssn: 123-45-6789, passport AB1234567": ["123-45-6789", "AB1234567"],
+        "the account is old, 12 of 30 remain": [],
+    }
+    found = {r.doc_id: r.spans for r in find_personal_data(documents(spark, list(accounts))).collect()}
+    for i, (text, expected) in enumerate(accounts.items()):
+        assert [text[s.start : s.end] for s in found[i] if s.kind == "account"] == expected
+
+
 def test_licenses(spark):
     texts = ["Some words.\nReleased under the MIT License.", "released  under the mit LICENSE", "No licence here.", None, ""]
     found = {r.doc_id: [m.name for m in r.licenses] for r in scan_licenses(documents(spark, texts)).collect()}
