@@ -1,6 +1,7 @@
 """Licences recognised sentence by sentence.
 
-Each sentence is normalised and looked up among the sentences of known licences;
+Each sentence is normalised and looked up among the sentences of known licences,
+line by line and joined across single line breaks, as licence texts are wrapped;
 the identifiers found, in order, are matched against rules.  Rules are tried in
 the order given, and a match uses up its sentences.  Sentences of no licence may
 stand between those of a rule, up to ``MAX_GAP`` of them.
@@ -60,19 +61,65 @@ SENTENCES = {
         "Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote "
         "products derived from this software without specific prior written permission"
     ],
-    "gpl-3-name": [
-        "This work is licensed under the GNU General Public License, version 3",
-        "Licensed under the GNU General Public License, version 3",
-        "Released under the GNU General Public License, version 3",
-        "GNU General Public License, version 3",
+    "mpl-2-name": [
+        "Mozilla Public License Version 2.0",
+        "Licensed under the Mozilla Public License, version 2.0",
+        "Released under the Mozilla Public License, version 2.0",
+        # The notice says "v. 2.0", where a sentence seems to end.
+        "This Source Code Form is subject to the terms of the Mozilla Public License, v",
+    ],
+    "isc-name": ["ISC License", "The ISC License", "Licensed under the ISC License", "Released under the ISC License"],
+    "isc-grant": [
+        f"Permission to use, copy, modify, {link} distribute this software for any purpose with or without fee is hereby "
+        "granted, provided that the above copyright notice and this permission notice appear in all copies"
+        for link in ("and/or", "and")
     ],
-    "gpl-2-name": ["Licensed under the GNU General Public License, version 2", "GNU General Public License, version 2"],
     "cc-by-nc-4-name": ["Licensed under CC BY-NC 4.0", "This work is licensed under CC BY-NC 4.0"],
     "cc-by-sa-4-name": ["Licensed under CC BY-SA 4.0", "This work is licensed under CC BY-SA 4.0"],
     "cc-by-4-name": ["Licensed under CC BY 4.0", "This work is licensed under CC BY 4.0"],
     "cc0-name": ["Released under CC0 1.0", "This work is dedicated to the public domain under CC0 1.0"],
 }
 
+#: GNU licences: identifier, title, version, and the date below the title of the full text.
+GNU = [
+    ("GPL-3.0", "General", "3", "29 June 2007"),
+    ("GPL-2.0", "General", "2", "June 1991"),
+    ("LGPL-3.0", "Lesser General", "3", "29 June 2007"),
+    ("LGPL-2.1", "Lesser General", "2.1", "February 1999"),
+    ("LGPL-2.0", "Library General", "2", "June 1991"),
+    ("AGPL-3.0", "Affero General", "3", "19 November 2007"),
+]
+
+
+def _gnu_sentences(title: str, version: str, date: str) -> list[str]:
+    """Names and notices that tell the version within the sentence."""
+    name = f"GNU {title} Public License"
+    leads = ("", "Licensed under the ", "Released under the ", "This work is licensed under the ")
+    terms = "you can redistribute it and/or modify it under the terms of"
+    by = "as published by the Free Software Foundation"
+    return [
+        *(f"{lead}{name}{v}" for lead in leads for v in (f", version {version}", f" v{version}")),
+        f"{name} Version {version}, {date}",
+        f"{terms} the {name} {by}, either version {version} of the License, or (at your option) any later version",
+        f"{terms} the {name} {by}, version {version}",
+        f"{terms} the {name} version {version} {by}",
+        f"{terms} version {version} of the {name} {by}",
+    ]
+
+
+for _licence, _title, _version, _date in GNU:
+    SENTENCES[_licence] = _gnu_sentences(_title, _version, _date)
+    # Older notices put a semicolon before the version.
+    SENTENCES[f"{_title}-notice"] = [
+        f"you can redistribute it and/or modify it under the terms of the GNU {_title} Public License as published by the "
+        "Free Software Foundation"
+    ]
+    SENTENCES[f"version-{_version}"] = [
+        f"either version {_version} of the License, or (at your option) any later version",
+        f"version {_version} of the License",
+        f"either version {_version}, or (at your option) any later version",
+    ]
+
 #: Licence and the sentence identifiers that make it, the most specific first.
 RULES = [
     ("MIT", ("mit-name", "mit-grant", "mit-notice")),
@@ -82,8 +129,12 @@ RULES = [
     ("Apache-2.0", ("apache-2-name", "apache-2-comply")),
     ("Apache-2.0", ("apache-2-name",)),
     ("MIT", ("mit-name",)),
-    ("GPL-3.0", ("gpl-3-name",)),
-    ("GPL-2.0", ("gpl-2-name",)),
+    *((licence, (f"{title}-notice", f"version-{version}")) for licence, title, version, _ in GNU),
+    *((licence, (licence,)) for licence, *_ in GNU),
+    ("MPL-2.0", ("mpl-2-name",)),
+    ("ISC", ("isc-name", "isc-grant")),
+    ("ISC", ("isc-grant",)),
+    ("ISC", ("isc-name",)),
     ("CC-BY-NC-4.0", ("cc-by-nc-4-name",)),
     ("CC-BY-SA-4.0", ("cc-by-sa-4-name",)),
     ("CC-BY-4.0", ("cc-by-4-name",)),
@@ -98,14 +149,36 @@ def normalise(sentence: str) -> str:
 
 IDENTIFIERS = {normalise(s): name for name, sentences in SENTENCES.items() for s in sentences}
 LONGEST = 2 * max(map(len, IDENTIFIERS))
+#: Whole known sentences and all that they begin with, word by word.
+BEGINNINGS = {" ".join(words[: n + 1]) for words in map(str.split, IDENTIFIERS) for n in range(len(words))}
 
 
 def known_sentences(text: str) -> list[tuple[str, int, int, int]]:
-    """(identifier, number of the sentence, start, end) of each known sentence."""
-    found = []
-    for n, match in enumerate(SENTENCE.finditer(text)):
-        if match.end() - match.start() <= LONGEST and (name := IDENTIFIERS.get(normalise(match[0]))):
-            found.append((name, n, match.start(), match.end()))
+    """(identifier, number of the sentence, start, end) of each known sentence.
+
+    Lines that follow each other without a sentence end count as one sentence.
+    """
+    found: list[tuple[str, int, int, int]] = []
+    number, last = 0, 0
+    begun: list[tuple[str, int]] = []  # (words, start) of what may go on as a known sentence
+    for match in SENTENCE.finditer(text):
+        start, end = match.span()
+        words = normalise(match[0]) if end - start <= LONGEST else None
+        if text[last:start] != "\n" or words == "":
+            begun = []
+            number += 1
+        last = end
+        if words == "":
+            continue
+        joined = [(f"{before} {words}", at) for before, at in begun] + [(words, start)] if words else []
+        begun = [(w, at) for w, at in joined if w in BEGINNINGS]
+        for sentence, at in begun:  # the longest first
+            if name := IDENTIFIERS.get(sentence):
+                while found and found[-1][2] >= at:  # part of this one
+                    found.pop()
+                if not found or found[-1][3] <= at:
+                    found.append((name, number, at, end))
+                break
     return found
 
 

@@ -106,6 +106,41 @@ def test_licenses(spark):
     assert found == {0: ["MIT"], 1: ["MIT"], 2: [], 3: [], 4: []}
 
 
+def test_wrapped_and_further_licenses(spark):
+    bsd = """Redistribution and use in source and binary forms, with or without
+modification, are permitted provided that the following conditions are met:
+
+1. Redistributions of source code must retain the above copyright notice, this
+   list of conditions and the following disclaimer.
+
+2. Redistributions in binary form must reproduce the above copyright notice,
+   this list of conditions and the following disclaimer in the documentation
+   and/or other materials provided with the distribution."""
+    gnu = """# This program is free software{} you can redistribute it and/or modify
+# it under the terms of the GNU {} Public License as published by
+# the Free Software Foundation{} either version {} of the License, or
+# (at your option) any later version."""
+    mpl = """This Source Code Form is subject to the terms of the Mozilla Public
+License, v. 2.0. If a copy of the MPL was not distributed with this file, ask."""
+    isc = """Permission to use, copy, modify, and/or distribute this software for any
+purpose with or without fee is hereby granted, provided that the above
+copyright notice and this permission notice appear in all copies."""
+    expected = {
+        bsd: ["BSD-2-Clause"],
+        gnu.format(":", "General", ",", "3"): ["GPL-3.0"],
+        gnu.format(";", "General", ";", "2"): ["GPL-2.0"],
+        gnu.format(";", "Lesser General", ";", "2.1"): ["LGPL-2.1"],
+        gnu.format(":", "Affero General", ",", "3"): ["AGPL-3.0"],
+        mpl: ["MPL-2.0"],
+        isc: ["ISC"],
+        "Some words\nMIT License\nmore words": ["MIT"],
+        "Licensed under the\n\nwords": [],
+    }
+    found = {r.doc_id: r.licenses for r in scan_licenses(documents(spark, list(expected))).collect()}
+    assert [[m.name for m in found[i]] for i in range(len(expected))] == list(expected.values())
+    assert (found[0][0].start, found[0][0].end) == (0, len(bsd))
+
+
 LANGUAGES = {
     "en": "the weather was with the other thing and that which they would have said",
     "de": "der hund und die katze sind nicht mit dem kind durch den wald gegangen",
