@@ -5,7 +5,7 @@ document, in ascending order of document id across and within the files:
 
     length of the payload    8 bytes, little-endian, unsigned
     masked CRC-32 of these   4 bytes
-    payload                  1 byte id width, 8 bytes document id, then the ids
+    payload                  1 byte id width (plus 128: no document id), 8 bytes document id, then the ids
     masked CRC-32 of it      4 bytes
     newline                  1 byte
 
@@ -14,8 +14,8 @@ commits the files, so a task that runs twice leaves one copy, and any store
 that Spark can write to will do.  The index gives each document's file, offset
 and length, for reads in shuffled order.
 
-Null texts count as empty and hold only the end id.  Null document ids are not
-storable and raise an error.  An empty table gives an empty folder and index.
+Null texts count as empty and hold only the end id.  Records without a document
+id come first.  An empty table gives an empty folder and index.
 """
 
 from __future__ import annotations
@@ -33,6 +33,8 @@ from loadprism.llm.text_encoder import slices, text_encoder
 
 #: Characters of text in one record file, about; a file is read as a whole.
 CHARS_PER_FILE = 16_000_000
+#: Added to the id width of a record whose document id is null.
+NO_DOC_ID = 128
 INDEX = "doc_id long, file string, offset long, length long, file_tokens_before long, n_tokens long, ids_crc32 long"
 
 
@@ -42,15 +44,16 @@ def masked_crc(data: bytes) -> int:
     return ((crc >> 15 | crc << 17) + 0xA282EAD8) & 0xFFFFFFFF
 
 
-def frame(doc_id: int, ids: np.ndarray) -> bytes:
+def frame(doc_id: int | None, ids: np.ndarray) -> bytes:
     """The record of one document."""
     width = 2 if not len(ids) or ids.max() < 1 << 16 else 4
-    payload = struct.pack("<Bq", width, doc_id) + ids.astype(f"<u{width}").tobytes()
+    head = (width + NO_DOC_ID, 0) if doc_id is None else (width, doc_id)
+    payload = struct.pack("<Bq", *head) + ids.astype(f"<u{width}").tobytes()
     length = struct.pack("<Q", len(payload))
     return length + struct.pack("<I", masked_crc(length)) + payload + struct.pack("<I", masked_crc(payload))
 
 
-def frames(data: bytes) -> Iterator[tuple[int, int, int, np.ndarray]]:
+def frames(data: bytes) -> Iterator[tuple[int, int, int | None, np.ndarray]]:
     """(offset, length, document id, ids) of each record; damaged data raises ValueError."""
     at = 0
     while at < len(data):
@@ -62,6 +65,8 @@ def frames(data: bytes) -> Iterator[tuple[int, int, int, np.ndarray]]:
         if len(data) < end + 5 or masked_crc(payload) != struct.unpack("<I", data[end : end + 4])[0]:
             raise ValueError(f"damaged record at byte {at}")
         width, doc_id = struct.unpack("<Bq", payload[:9])
+        if width >= NO_DOC_ID:
+            width, doc_id = width - NO_DOC_ID, None
         yield at, end + 4 - at, doc_id, np.frombuffer(payload, f"<u{width}", offset=9)
         at = end + 5
 
@@ -106,13 +111,16 @@ def read_frames(spark: SparkSession, path: str) -> DataFrame:
                     rows.append((doc_id, file.as_py(), offset, length, before, len(ids), crc))
                     before += len(ids)
                 if rows:
-                    yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*rows, strict=True)], INDEX_NAMES)
+                    yield pa.RecordBatch.from_arrays(
+                        [pa.array(c, t) for c, t in zip(zip(*rows, strict=True), INDEX_TYPES, strict=True)], INDEX_NAMES
+                    )
 
     files = spark.read.format("binaryFile").load(f"{path}/records")
     return files.filter("length > 0").select("path", "content").mapInArrow(run, INDEX)
 
 
 INDEX_NAMES = [c.split()[0] for c in INDEX.split(", ")]
+INDEX_TYPES = [pa.string() if c.endswith("string") else pa.int64() for c in INDEX.split(", ")]
 
 
 def read_token_records(spark: SparkSession, path: str) -> DataFrame:
@@ -123,7 +131,7 @@ def read_token_records(spark: SparkSession, path: str) -> DataFrame:
             for data in batch.column(0):
                 for _, _, doc_id, ids in frames(data.as_py()):
                     yield pa.RecordBatch.from_arrays(
-                        [pa.array([doc_id]), pa.array([ids.astype("<i4")], pa.list_(pa.int32()))], ["doc_id", "ids"]
+                        [pa.array([doc_id], pa.int64()), pa.array([ids.astype("<i4")], pa.list_(pa.int32()))], ["doc_id", "ids"]
                     )
 
     files = spark.read.format("binaryFile").load(f"{path}/records")

@@ -91,3 +91,16 @@ def test_token_records(spark, docs, scratch):
     assert next(frames(data))[2] == 3
     with pytest.raises(ValueError, match="damaged"):
         next(frames(data[:-8] + b"\0" + data[-7:]))
+
+
+def test_token_records_without_document_id(spark, scratch):
+    rows = [(None, "the word"), (3, "a word"), (None, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    index = write_token_records(docs, f"{scratch}/tokens", tokenizer_file("word_bpe_49k.json"), end_id=2)
+    plain = tokenizer("word_bpe_49k.json")
+    expected = [(i, [*plain.encode(t or "", add_special_tokens=False).ids, 2]) for i, t in rows]
+    stored = [(r.doc_id, r.ids) for r in read_token_records(spark, f"{scratch}/tokens").collect()]
+    assert sorted(stored, key=str) == sorted(expected, key=str)
+    placed = sorted(token_positions(index).collect(), key=lambda r: r.start)
+    assert [r.doc_id for r in placed] == [None, None, 3]
+    assert placed[2].start == placed[0].n_tokens + placed[1].n_tokens
