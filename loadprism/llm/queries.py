@@ -8,19 +8,24 @@ texts, spans, tokens and files themselves.
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loadprism.llm.chunked_bpe import encode_and_decode
 from loadprism.llm.language_id import fit_languages, predict_languages
 from loadprism.llm.license_scan import scan_licenses
+from loadprism.llm.line_runs import drop_repeated_lines
 from loadprism.llm.packing import pack_documents
 from loadprism.llm.personal_data import BASE_KINDS, find_personal_data
 from loadprism.llm.posting_index import nearest_neighbours
 from loadprism.llm.quality_classifier import fit_quality, score_quality
 from loadprism.llm.quality_rules import clean_documents
 from loadprism.llm.text_encoder import tokenizer_file
+from loadprism.llm.token_alignment import align_tokens
 from loadprism.llm.token_records import token_positions, write_token_records
+from loadprism.llm.vector_codes import encode_vectors
 from loadprism.llm.weighted_minhash import near_duplicate_groups
 from loadprism.session import run_folder
 from loadprism.sources.tables import read_table
@@ -123,3 +128,33 @@ def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 def neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 20 nearest vectors to every twentieth vector, to inspect an embedding and the index."""
     return nearest_neighbours(read_table(spark, data_dir, "embeddings"), "vec_id % 20 = 0")
+
+
+def token_alignment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How two tokenizers' tokens line up in each document, and how common the linked id pairs
+    are in the corpus, to carry a model over from one vocabulary to the other."""
+    docs = read_table(spark, data_dir, "documents")
+    aligned = align_tokens(docs, tokenizer_file("byte_bpe_50k.json"), tokenizer_file("piece_bpe_32k.model"))
+    digest = F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256))
+    return aligned.withColumn("groups_sha256", digest).drop("groups")
+
+
+def line_deduplication(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lines per document, how many of them other documents repeat, and a digest of what stays."""
+    found = drop_repeated_lines(read_table(spark, data_dir, "documents"), run_folder(spark, "line_runs"))
+    return found.select("doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def vector_compression(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Four-byte code and error of each embedding, with the error per label, to see which kinds
+    of vectors the codebooks serve badly."""
+    codes, codebooks = encode_vectors(read_table(spark, data_dir, "embeddings"))
+    totals = codes.groupBy(F.col("label").alias("of")).agg(F.sum("error").alias("label_error"))
+    written = ",".join(map(str, codebooks.ravel().tolist()))
+    return codes.join(totals, F.col("label").eqNullSafe(F.col("of"))).select(
+        "vec_id",
+        F.lower(F.hex("code")).alias("code"),
+        "error",
+        "label_error",
+        F.lit(hashlib.sha256(written.encode()).hexdigest()).alias("codebooks_sha256"),
+    )
