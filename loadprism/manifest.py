@@ -26,14 +26,14 @@ class Manifest:
         self._log = f"{self.root}/_manifest"
         rows = spark.read.schema(SCHEMA).json(self._log).collect() if path_exists(spark, self._log) else []
         self._number = 0
-        self.batches: set[str] = set()
+        self.batches: dict[str, None] = {}  # in the order they finished
         self.parts: dict[str, str] = {}
         for row in sorted(rows, key=lambda r: r.number):  # one short row a batch
             self._apply(row.batch, {p.name: p.folder for p in row.parts})
 
     def _apply(self, batch: str, changes: dict[str, str | None]) -> None:
         self._number += 1
-        self.batches.add(batch)
+        self.batches[batch] = None
         self.parts = {name: folder for name, folder in (self.parts | changes).items() if folder}
 
     def new_folder(self) -> str:
@@ -50,8 +50,9 @@ class Manifest:
         self.spark.createDataFrame([row], SCHEMA).coalesce(1).write.mode("append").json(self._log)
         self._apply(batch, changes)
 
-    def read(self, schema, names: Iterable[str] | None = None) -> DataFrame:
-        """The rows of the named parts (default: of all)."""
-        wanted = self.parts if names is None else [n for n in names if n in self.parts]
-        folders = sorted({self.path(self.parts[n]) for n in wanted})
-        return self.spark.read.schema(schema).parquet(*folders) if folders else self.spark.createDataFrame([], schema)
+    def read(self, schema: str | None = None, names: Iterable[str] | None = None) -> DataFrame:
+        """The rows of the named parts (default: of all); without a part, ``schema`` is needed."""
+        folders = sorted({self.path(self.parts[name]) for name in (self.parts if names is None else names)})
+        if not folders:
+            return self.spark.createDataFrame([], schema)
+        return (self.spark.read.schema(schema) if schema else self.spark.read).parquet(*folders)

@@ -1,59 +1,50 @@
-"""Keyed partial-sum state kept between batches, with a ledger of batches.
-
-Results that are sums over records (job profiles, window load) can be kept
-current by merging each batch's partial sums into a state table at the finest
-key the result needs -- (job, start, end) for job profiles, (window, job) for
-cluster load -- and re-deriving the result rows of the keys the batch touched.
-
-Every state version (and each batch's partial sums) is written to a fresh
-folder under the state root and becomes current only when its batch is
-recorded in the ledger.  A stop at any point therefore leaves the last recorded
-version intact; a rerun skips batches already recorded, and a batch
-interrupted midway is redone from the last recorded version.  Nothing is ever
-deleted or overwritten.
-
-Each batch rewrites the keyed state (its size is the number of distinct keys,
-not of records); a table format with an in-place MERGE would make a batch cost
-proportional to the batch alone.
+"""State kept between batches, split by trace day.
+
+Results that are sums over records (job profiles, window load) can be kept current by
+adding each batch to stored partial results at the finest key the result needs, such as
+(job, start, end) for job profiles.  That state and its totals per result key lie in one
+folder per trace day, named by a :class:`~loadprism.manifest.Manifest`.  A batch reads
+and rewrites only the days that its records belong to; the other days keep their files,
+so a batch costs what it touches.  The result adds up the days' totals when it is read.
+
+A batch counts once the manifest names its folders.  A stop at any point leaves the last
+finished batch as it was, and a batch applied again changes nothing.
 """
 
 from __future__ import annotations
 
 import datetime
-import uuid
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
+from loadprism.manifest import Manifest
 from loadprism.operators import quality, rollups
 from loadprism.operators.prepare import usage_records
 from loadprism.plans.profiling import line_records
-from loadprism.schema import METRICS, WINDOW_KEY
-from loadprism.sinks import path_exists
-
-LEDGER_SCHEMA = T.StructType(
-    [
-        T.StructField("batch", T.StringType()),
-        T.StructField("version", T.LongType()),
-        T.StructField("state_path", T.StringType()),
-        T.StructField("result_path", T.StringType()),
-        T.StructField("committed_at", T.StringType()),
-    ]
-)
+from loadprism.schema import DAY_MICROS, METRICS, WINDOW_KEY
+from loadprism.sinks import write_table
 
 
 @dataclass(frozen=True)
 class StateSpec:
-    """How partial sums are keyed and turned into result rows."""
+    """How state rows are keyed, joined and turned into results.
 
-    fine_keys: tuple[str, ...]
-    sums: tuple[str, ...]
-    result_keys: tuple[str, ...]
+    ``partials`` gives state rows from records.  State rows of one key are joined by
+    ``merged``, a function for each other column, which must not depend on order.  The key
+    column ``at`` is a time, whose trace day places a row.  ``totals`` sums up the state
+    rows of each ``trace_day`` and is stored beside them; ``result`` makes the result of
+    all days' totals, or of the state rows where there are no totals.
+    """
+
+    keys: tuple[str, ...]
+    merged: Mapping[str, Callable[[str], Column]]
+    at: str
     partials: Callable[[DataFrame], DataFrame]
-    rollup: Callable[[DataFrame], DataFrame]
+    result: Callable[[DataFrame], DataFrame]
+    totals: Callable[[DataFrame], DataFrame] | None = None
 
 
 def _window_partials(records: DataFrame) -> DataFrame:
@@ -62,121 +53,119 @@ def _window_partials(records: DataFrame) -> DataFrame:
     )
 
 
-def _profiles_from_state(state: DataFrame) -> DataFrame:
-    windows = state.withColumn("duration", F.col("end_time") - F.col("start_time"))
-    return rollups.job_profiles(windows)
+def _job_totals(windows: DataFrame) -> DataFrame:
+    lasts = F.col("end_time") - F.col("start_time")
+    return rollups.job_totals(windows.withColumn("duration", lasts), ("trace_day", "job_id"))
+
+
+def _load_totals(partials: DataFrame) -> DataFrame:
+    load = quality.load_from_partials(partials)
+    return load.withColumn("trace_day", quality.time_bucket("window_start", DAY_MICROS))
+
+
+def _profiles_of_days(totals: DataFrame) -> DataFrame:
+    """No window lies in two days, so a job's totals are the sums of its days' totals."""
+    sums = ("duration", *METRICS, "n_records", "n_windows")
+    return rollups.classify(totals.groupBy("job_id").agg(*[F.sum(c).alias(c) for c in sums]))
 
 
 JOB_PROFILES = StateSpec(
-    fine_keys=WINDOW_KEY,
-    sums=(*METRICS, "n_records"),
-    result_keys=("job_id",),
+    keys=WINDOW_KEY,
+    merged=dict.fromkeys((*METRICS, "n_records"), F.sum),
+    at="start_time",
     partials=_window_partials,
-    rollup=_profiles_from_state,
+    totals=_job_totals,
+    result=_profiles_of_days,
 )
 
 CLUSTER_LOAD = StateSpec(
-    fine_keys=("window_start", "job_id"),
-    sums=("n_records", "cpu_total", "mem_total"),
-    result_keys=("window_start",),
+    keys=("window_start", "job_id"),
+    merged=dict.fromkeys(("n_records", "cpu_total", "mem_total"), F.sum),
+    at="window_start",
     partials=quality.load_partials,
-    rollup=quality.load_from_partials,
+    totals=_load_totals,
+    result=lambda totals: totals.select("window_start", "n_records", "n_jobs", "cpu_total", "mem_total"),
 )
 
 
 class KeyedState:
-    """Versioned partial-sum state and result table under ``root``."""
+    """State rows and their totals under ``root``, in a folder per trace day."""
 
     def __init__(self, spark: SparkSession, root: str, spec: StateSpec):
         self.spark = spark
-        self.root = root.rstrip("/")
         self.spec = spec
-        self._entries: list | None = None
+        self.manifest = Manifest(spark, root)
 
-    # -- ledger ----------------------------------------------------------
-    def _ledger_path(self) -> str:
-        return f"{self.root}/_ledger"
+    def finished(self) -> list[str]:
+        """Names of the batches applied, oldest first."""
+        return list(self.manifest.batches)
 
-    def ledger(self) -> list:
-        """Recorded batches (one small row each), oldest first.
+    def _read(self, kind: str) -> DataFrame:
+        return self.manifest.read(names=[name for name in self.manifest.parts if name.startswith(f"{kind}/")])
 
-        Read once per state object; this object appends its own commits.
-        """
-        if self._entries is None:
-            if not path_exists(self.spark, self._ledger_path()):
-                self._entries = []
-            else:
-                rows = self.spark.read.schema(LEDGER_SCHEMA).json(self._ledger_path()).collect()
-                self._entries = sorted((tuple(r) for r in rows), key=lambda r: r[1])
-        return [dict(zip(LEDGER_SCHEMA.fieldNames(), r)) for r in self._entries]
+    def rows(self) -> DataFrame:
+        """The state rows over all batches; needs one batch at least."""
+        return self._read("state")
 
-    def finished(self) -> set[str]:
-        return {r["batch"] for r in self.ledger()}
-
-    def _latest(self):
-        rows = self.ledger()
-        return rows[-1] if rows else None
-
-    # -- state -----------------------------------------------------------
     def result(self) -> DataFrame | None:
-        """The result table of the last recorded batch (None before any)."""
-        last = self._latest()
-        return None if last is None else self.spark.read.parquet(last["result_path"])
-
-    def state(self) -> DataFrame | None:
-        last = self._latest()
-        return None if last is None else self.spark.read.parquet(last["state_path"])
+        """The result over all batches (None before any)."""
+        if not self.manifest.batches:
+            return None
+        return self.spec.result(self._read("totals") if self.spec.totals else self.rows())
+
+    def _write(self, rows: DataFrame, days: Sequence[int], kind: str) -> dict[str, str]:
+        """Write rows with a ``trace_day``, and name the folder of each day.  Without any
+        day, an empty part tells the columns."""
+        folder = self.manifest.new_folder()
+        if not days:
+            write_table(rows.drop("trace_day"), self.manifest.path(folder))
+            return {f"{kind}/none": folder}
+        write_table(rows, self.manifest.path(folder), partition_by="trace_day")
+        return {f"{kind}/{day}": f"{folder}/trace_day={day}" for day in days}
+
+    def merge(self, records: DataFrame) -> dict[str, str]:
+        """Write the trace days that the records touch anew; returns the parts to commit."""
+        spec, manifest = self.spec, self.manifest
+        # Written once and read back, so that the records themselves are read a single time.
+        path = manifest.path(manifest.new_folder())
+        spec.partials(records).write.parquet(path)
+        partials = self.spark.read.parquet(path)
+        trace_day = quality.time_bucket(spec.at, DAY_MICROS)
+        days = sorted(r[0] for r in partials.select(trace_day).distinct().collect())  # a row a trace day
+        if not days and manifest.parts:
+            return {}
+        columns = [*spec.keys, *spec.merged]
+        touched = [f"state/{day}" for day in days if f"state/{day}" in manifest.parts]
+        both = partials.select(*columns)
+        if touched:
+            both = both.unionByName(manifest.read(names=touched).select(*columns))
+        rows = both.groupBy(*spec.keys).agg(*[join(c).alias(c) for c, join in spec.merged.items()])
+        changes = self._write(rows.withColumn("trace_day", trace_day), days, "state")
+        if spec.totals:
+            folders = [manifest.path(folder) for folder in changes.values()]
+            written = self.spark.read.parquet(*folders).withColumn("trace_day", trace_day)
+            changes |= self._write(spec.totals(written), days, "totals")
+        return changes
 
     def apply(self, records: DataFrame, batch: str) -> bool:
         """Merge one batch of records; returns False if it was already done."""
-        if batch in self.finished():
+        if batch in self.manifest.batches:
             return False
-        spec = self.spec
-        last = self._latest()
-        version = 1 if last is None else int(last["version"]) + 1
-        tag = f"v{version:06d}-{uuid.uuid4().hex[:12]}"
-        state_path = f"{self.root}/state/{tag}"
-        result_path = f"{self.root}/result/{tag}"
-        partials_path = f"{self.root}/partials/{tag}"
-
-        # The batch's partial sums are written once and read back, so the
-        # batch input is read a single time and the merge has a record of it.
-        spec.partials(records).select(*spec.fine_keys, *spec.sums).write.parquet(partials_path)
-        partials = self.spark.read.parquet(partials_path)
-        old_state = self.state()
-        merged = partials if old_state is None else old_state.select(*spec.fine_keys, *spec.sums).unionByName(partials)
-        new_state = merged.groupBy(*spec.fine_keys).agg(*[F.sum(c).alias(c) for c in spec.sums])
-        new_state.write.parquet(state_path)
-        new_state = self.spark.read.parquet(state_path)
-
-        touched = partials.select(*spec.result_keys).distinct()
-        fresh = spec.rollup(new_state.join(touched, list(spec.result_keys), "left_semi"))
-        old_result = self.result()
-        if old_result is None:
-            result = fresh
-        else:
-            kept = old_result.join(touched, list(spec.result_keys), "left_anti")
-            result = kept.unionByName(fresh.select(*old_result.columns))
-        result.write.parquet(result_path)
-
-        entry = (batch, version, state_path, result_path, datetime.datetime.now(datetime.timezone.utc).isoformat())
-        self.spark.createDataFrame([entry], LEDGER_SCHEMA).coalesce(1).write.mode("append").json(self._ledger_path())
-        self._entries = [*self._entries, entry]
+        self.manifest.commit(batch, self.merge(records))
         return True
 
 
 def run_batches(
     state: KeyedState, batches: Iterable[tuple[str, Callable[[], DataFrame]]], empty: Callable[[], DataFrame]
 ) -> DataFrame:
-    """Apply batches in order, skipping recorded ones; returns the result
-    (``empty()`` rolled up when there was no batch at all)."""
+    """Apply batches in order, skipping finished ones, and return the result; without
+    any batch, ``empty()`` gives it its columns."""
     for name, make in batches:
-        if name not in state.finished():
+        if name not in state.manifest.batches:
             state.apply(make(), name)
-    result = state.result()
-    if result is None:
-        return state.spec.rollup(state.spec.partials(empty()))
-    return result
+    if not state.manifest.batches:
+        state.apply(empty(), "no-input")
+    return state.result()
 
 
 def ingest_days(trace: DataFrame) -> list[datetime.date]:

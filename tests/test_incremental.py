@@ -36,18 +36,31 @@ def test_incremental_resumes_after_stop_and_ignores_reruns(spark, trace, scratch
     root = f"{scratch}/state"
     # A run stopped after the first days: its ledger holds only those days.
     incremental_job_profiles(spark, trace.filter(_day() < cut), root)
-    done = len(KeyedState(spark, root, JOB_PROFILES).ledger())
+    done = len(KeyedState(spark, root, JOB_PROFILES).finished())
     result = incremental_job_profiles(spark, trace, root)
     expected = profile_trace(trace).jobs
     assert_rows_match(result.select(*PROFILE_COLS).collect(), expected.select(*PROFILE_COLS).collect())
     state = KeyedState(spark, root, JOB_PROFILES)
-    assert len(state.ledger()) == len(days) and done < len(days)
+    assert len(state.finished()) == len(days) and done < len(days)
     # Rerunning finished batches changes nothing.
     again = incremental_job_profiles(spark, trace, root)
-    assert len(KeyedState(spark, root, JOB_PROFILES).ledger()) == len(days)
+    assert len(KeyedState(spark, root, JOB_PROFILES).finished()) == len(days)
     assert_rows_match(again.select(*PROFILE_COLS).collect(), expected.select(*PROFILE_COLS).collect())
 
 
+def test_untouched_days_keep_their_files(spark, trace, scratch):
+    state = KeyedState(spark, f"{scratch}/state", JOB_PROFILES)
+    by_day = F.floor(F.col("start_time") / F.lit(86_400_000_000))
+    state.apply(usage_records(trace.filter(by_day != 3)), "all but one day")
+    before = dict(state.manifest.parts)
+    state.apply(usage_records(trace.filter(by_day.isin(3, 5))), "two days")
+    changed = {name for name, folder in state.manifest.parts.items() if before.get(name) != folder}
+    assert changed == {"state/3", "totals/3", "state/5", "totals/5"}
+    repeated = trace.union(trace.filter(by_day == 5))
+    expected = profile_trace(repeated).jobs.select(*PROFILE_COLS).collect()
+    assert_rows_match(state.result().select(*PROFILE_COLS).collect(), expected)
+
+
 def test_interrupted_batch_leaves_state_unchanged(spark, trace, scratch):
     root = f"{scratch}/state"
     state = KeyedState(spark, root, JOB_PROFILES)
@@ -58,7 +71,7 @@ def test_interrupted_batch_leaves_state_unchanged(spark, trace, scratch):
     with pytest.raises(PySparkException):
         state.apply(failing, "b")
     state = KeyedState(spark, root, JOB_PROFILES)
-    assert [e["batch"] for e in state.ledger()] == ["a"]
+    assert state.finished() == ["a"]
     assert sorted(tuple(r) for r in state.result().collect()) == before
     state.apply(usage_records(trace.filter(F.col("job_id") % 2 == 1)), "b")
     assert_rows_match(state.result().select(*PROFILE_COLS).collect(), profile_trace(trace).jobs.select(*PROFILE_COLS).collect())
@@ -78,12 +91,12 @@ def test_resume_line_profiles_skips_finished_files(spark, scratch):
     with pytest.raises(PySparkException):
         resume_line_profiles(spark, _lines(spark, {"/x/a.csv": good_a, "/x/b.csv": bad_b}), root)
     state = KeyedState(spark, root, JOB_PROFILES)
-    assert [e["batch"] for e in state.ledger()] == ["file=/x/a.csv"]
+    assert state.finished() == ["file=/x/a.csv"]
     fixed = _lines(spark, {"/x/a.csv": good_a, "/x/b.csv": good_b, "/x/c.csv.tmp": ["header"]})
     result = resume_line_profiles(spark, fixed, root)
     expected = profile(line_records(fixed).drop("file_name", "line_no")).jobs
     assert_rows_match(result.select(*PROFILE_COLS).collect(), expected.select(*PROFILE_COLS).collect())
-    assert len(KeyedState(spark, root, JOB_PROFILES).ledger()) == 2
+    assert len(KeyedState(spark, root, JOB_PROFILES).finished()) == 2
 
 
 def _land_days(trace, landing, days):
@@ -98,11 +111,11 @@ def test_stream_job_profiles_resume_from_checkpoint(spark, trace, scratch):
     landing, state, ckpt = f"{scratch}/landing", f"{scratch}/state", f"{scratch}/ckpt"
     _land_days(trace, landing, days[: len(days) // 2])
     sp.stream_job_profiles(spark, sp.read_usage_stream(spark, landing, trace.schema, files_per_batch=2), state, ckpt)
-    first = len(KeyedState(spark, state, JOB_PROFILES).ledger())
+    first = len(KeyedState(spark, state, JOB_PROFILES).finished())
     _land_days(trace, landing, days[len(days) // 2:])
     result = sp.stream_job_profiles(spark, sp.read_usage_stream(spark, landing, trace.schema, files_per_batch=2), state, ckpt)
     assert_rows_match(result.select(*PROFILE_COLS).collect(), profile_trace(trace).jobs.select(*PROFILE_COLS).collect())
-    assert len(KeyedState(spark, state, JOB_PROFILES).ledger()) > first
+    assert len(KeyedState(spark, state, JOB_PROFILES).finished()) > first
     counts = rollups.class_counts(result)
     assert sorted(tuple(r) for r in counts.collect()) == sorted(tuple(r) for r in profile_trace(trace).class_counts.collect())
 
@@ -157,9 +170,9 @@ def test_stream_line_profiles_resume_without_rereading(spark, scratch):
     state, ckpt = f"{scratch}/s", f"{scratch}/c"
     land(first)
     sp.stream_line_profiles(spark, sp.read_line_stream(spark, landing), state, ckpt)
-    assert len(KeyedState(spark, state, JOB_PROFILES).ledger()) == 1
+    assert len(KeyedState(spark, state, JOB_PROFILES).finished()) == 1
     land(second)
     result = sp.stream_line_profiles(spark, sp.read_line_stream(spark, landing), state, ckpt)
-    assert len(KeyedState(spark, state, JOB_PROFILES).ledger()) == 2
+    assert len(KeyedState(spark, state, JOB_PROFILES).finished()) == 2
     expected = profile(line_records(_lines(spark, {**first, **second})).drop("file_name", "line_no")).jobs
     assert_rows_match(result.select(*PROFILE_COLS).collect(), expected.select(*PROFILE_COLS).collect())
