@@ -1,4 +1,4 @@
-"""How much load machines carry at their busiest moments."""
+"""Load of machines: at their busiest moments, when jobs failed, and when they report at all."""
 
 from __future__ import annotations
 
@@ -7,6 +7,10 @@ from pyspark.sql import functions as F
 
 from loadprism.functions.columns import is_finite
 from loadprism.operators.quality import HOUR_MICROS, deduplicated_records, time_bucket
+from loadprism.schema import FIVE_MINUTES_MICROS
+
+#: Widest time bucket of a search for overlapping records: the period, doubled so many times.
+MAX_LEVEL = 32
 
 
 def _load(metric: str) -> Column:
@@ -66,3 +70,80 @@ def machine_peak_load(trace: DataFrame, bucket_micros: int = HOUR_MICROS) -> Dat
             "peak_mem",
         )
     )
+
+
+def load_at_failures(trace: DataFrame, events: DataFrame, period_micros: int = FIVE_MINUTES_MICROS) -> DataFrame:
+    """Load of a failed job's machines in the period just before it failed.
+
+    One row per failure (job and time) and machine on which the job was active in the
+    period: the jobs active there, the machine's CPU and memory load, and the job's own.
+    A record counts with the share of the period that it covers.  Repeated deliveries and
+    events count once, null and non-finite metrics as 0.
+
+    Records meet periods by time bucket.  A record lies in the one bucket of its start, in
+    buckets at least as wide as the record is long; a period looks into the few
+    buckets where such a record may start.  So long records are not repeated.
+    """
+    period = int(period_micros)
+    records = deduplicated_records(trace).filter("end_time > start_time")
+    periods_long = F.expr(f"(end_time - start_time - 1) div {period}")
+    level = F.when(periods_long > 0, F.least(F.length(F.bin(periods_long)), F.lit(MAX_LEVEL))).otherwise(0)
+    width = F.expr(f"shiftleft({period}L, level)")
+    bucket = F.floor(F.col("start_time") / width)
+    records = records.select(
+        "job_id", "machine_id", "start_time", "end_time", _load("cpu_mean").alias("cpu"), _load("mem_mean").alias("mem"), level.alias("level")
+    ).withColumn("bucket", bucket)
+    levels = [r.level for r in records.select("level").distinct().collect()]  # MAX_LEVEL + 1 rows at most
+
+    def placed(periods: DataFrame) -> DataFrame:
+        """Periods with the buckets in which an overlapping record may start."""
+        leveled = periods.withColumn("level", F.explode(F.lit(levels).cast("array<int>")))
+        first = F.floor((F.col("failed_at") - period) / width) - 1
+        return leveled.withColumn("bucket", F.explode(F.sequence(first, F.floor(F.col("failed_at") / width))))
+
+    covered = F.least("end_time", "failed_at") - F.greatest("start_time", F.col("failed_at") - period)
+    failures = events.filter("event_type = 'FAIL'").select("job_id", F.col("event_time").alias("failed_at")).distinct()
+    own = records.select("job_id", "machine_id", "start_time", "end_time", "level", "bucket")
+    hosts = placed(failures).join(own, ["job_id", "level", "bucket"]).filter(covered > 0)
+    hosts = hosts.select(F.col("job_id").alias("failed_job"), "failed_at", "machine_id").distinct()
+
+    share = covered / F.lit(float(period))
+    met = placed(hosts).join(records, ["machine_id", "level", "bucket"]).filter(covered > 0)
+    is_own = F.col("job_id") == F.col("failed_job")
+    # Summed per job first, so that counting jobs needs no list of them.
+    by_job = met.groupBy("failed_job", "failed_at", "machine_id", "job_id").agg(
+        F.sum(F.col("cpu") * share).alias("cpu"), F.sum(F.col("mem") * share).alias("mem")
+    )
+    return by_job.groupBy(F.col("failed_job").alias("job_id"), F.col("failed_at").alias("event_time"), "machine_id").agg(
+        F.count(F.lit(1)).alias("n_jobs"),
+        F.sum("cpu").alias("cpu_load"),
+        F.sum("mem").alias("mem_load"),
+        F.sum(F.when(is_own, F.col("cpu")).otherwise(0.0)).alias("own_cpu_load"),
+        F.sum(F.when(is_own, F.col("mem")).otherwise(0.0)).alias("own_mem_load"),
+    )
+
+
+def reported_hours(trace: DataFrame, silence_micros: int = HOUR_MICROS) -> DataFrame:
+    """Records per machine and time bucket of their start: first start, last end and count.
+
+    Buckets are as wide as the silence that ends a period, so records that start in one
+    bucket always belong to one period.
+    """
+    records = trace.filter("end_time > start_time")
+    bucket = time_bucket("start_time", silence_micros) * F.lit(int(silence_micros))
+    return records.groupBy("machine_id", bucket.alias("bucket")).agg(
+        F.min("start_time").alias("started_at"), F.max("end_time").alias("ended_at"), F.count(F.lit(1)).alias("n_records")
+    )
+
+
+def machine_periods(hours: DataFrame, silence_micros: int = HOUR_MICROS) -> DataFrame:
+    """Periods in which each machine reported without a silence longer than ``silence_micros``,
+    from :func:`reported_hours`: one task compares a row per machine and hour, not the records."""
+    by_time = Window.partitionBy("machine_id").orderBy("started_at")
+    before = F.max("ended_at").over(by_time.rowsBetween(Window.unboundedPreceding, -1))
+    starts = F.coalesce(F.col("started_at") - before > int(silence_micros), F.lit(True))
+    numbered = hours.withColumn("starts", starts.cast("int"))
+    numbered = numbered.withColumn("period", F.sum("starts").over(by_time.rowsBetween(Window.unboundedPreceding, 0)))
+    return numbered.groupBy("machine_id", "period").agg(
+        F.min("started_at").alias("started_at"), F.max("ended_at").alias("ended_at"), F.sum("n_records").alias("n_records")
+    ).drop("period")

@@ -1,7 +1,9 @@
-"""Recurring programs: work lost to failed attempts, and how usage changes from run to run."""
+"""Recurring programs: work lost to failed attempts, changes from run to run, and run times."""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -9,11 +11,13 @@ from loadprism.functions.columns import is_finite
 from loadprism.operators.prepare import usage_records
 from loadprism.operators.quality import HOUR_MICROS, time_bucket
 from loadprism.operators.rollups import job_windows
-from loadprism.schema import MICROS_PER_SECOND
+from loadprism.schema import DAY_MICROS, MICROS_PER_SECOND
 
 END_EVENTS = ("FINISH", "FAIL", "EVICT", "KILL")
 #: Runs of a program that one task compares at a time.
 RUNS_PER_BLOCK = 10_000
+#: Values that a quantile sketch keeps at its finest level: exact below, within 0.1 % of ranks beyond.
+SKETCH_SIZE = 4_096
 
 
 def job_programs(events: DataFrame) -> DataFrame:
@@ -116,3 +120,29 @@ def program_run_changes(
         ratio("cpu_mean").alias("cpu_ratio"),
     )
     return compared.filter("own = block and n_before > 0").drop("own", "block")
+
+
+def run_duration_summaries(trace: DataFrame, events: DataFrame) -> DataFrame:
+    """``program, day, n_runs, durations``: a quantile sketch of the run times of each program's
+    runs that started on each trace day.
+
+    Summaries of any days merge, so stored ones answer later questions without the trace.
+    """
+    windows = job_windows(usage_records(trace)).groupBy("job_id")
+    runs = windows.agg(F.min("start_time").alias("started"), F.sum(F.col("duration").cast("double")).alias("duration"))
+    runs = runs.join(job_programs(events), "job_id")
+    return runs.groupBy("program", time_bucket("started", DAY_MICROS).alias("day")).agg(
+        F.count(F.lit(1)).alias("n_runs"), F.kll_sketch_agg_double("duration", SKETCH_SIZE).alias("durations")
+    )
+
+
+def duration_quantiles(summaries: DataFrame, ranges: Sequence[tuple[int, int]]) -> DataFrame:
+    """Median, 90th and 99th percentile of run times per program over ranges of days, first and
+    last day included, from :func:`run_duration_summaries`."""
+    asked = F.array(*[F.struct(F.lit(a).cast("bigint").alias("first_day"), F.lit(b).cast("bigint").alias("last_day")) for a, b in ranges])
+    days = summaries.select("program", "day", "n_runs", "durations", F.inline(asked)).filter("day between first_day and last_day")
+    merged = days.groupBy("first_day", "last_day", "program").agg(
+        F.sum("n_runs").alias("n_runs"), F.kll_merge_agg_double("durations", SKETCH_SIZE).alias("durations")
+    )
+    quantiles = [F.kll_sketch_get_quantile_double("durations", F.lit(q)).alias(name) for name, q in (("p50", 0.5), ("p90", 0.9), ("p99", 0.99))]
+    return merged.select("first_day", "last_day", "program", "n_runs", *quantiles)

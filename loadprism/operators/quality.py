@@ -270,3 +270,24 @@ def approx_distinct_jobs_per_day(trace: DataFrame, log_buckets: int = 14) -> Dat
         F.count(F.lit(1)).alias("n_records"),
         F.hll_sketch_estimate(F.hll_sketch_agg("job_id", log_buckets)).alias("approx_jobs"),
     )
+
+
+def returning_jobs_by_day(trace: DataFrame) -> DataFrame:
+    """For each pair of trace days with records: jobs active on the earlier day, and how many of
+    them are also active on the later one, both counted exactly.
+
+    A job is active on the days on which its records start.  Each job brings its few days
+    to one shuffle, however many records it has; pairs of days are counted from there.
+    """
+    days = F.sort_array(F.collect_set(time_bucket("start_time", DAY_MICROS)))
+    pairs = (
+        "flatten(transform(days, (a, i) -> transform(slice(days, i + 1, size(days)), b -> "
+        "named_struct('earlier_day', a, 'later_day', b))))"
+    )
+    jobs = trace.groupBy("job_id").agg(days.alias("days"))
+    counts = jobs.select(F.inline(F.expr(pairs))).groupBy("earlier_day", "later_day").agg(F.count(F.lit(1)).alias("n_jobs"))
+    # A day paired with itself counts its jobs; all days in one row give the pairs without any.
+    own = counts.filter("earlier_day = later_day").select("earlier_day", F.col("n_jobs").alias("earlier_jobs"))
+    all_pairs = own.agg(F.sort_array(F.collect_set("earlier_day")).alias("days")).select(F.inline(F.expr(pairs)))
+    found = all_pairs.filter("earlier_day < later_day").join(own, "earlier_day").join(counts, ["earlier_day", "later_day"], "left")
+    return found.select("earlier_day", "later_day", "earlier_jobs", F.coalesce("n_jobs", F.lit(0)).alias("returning_jobs"))

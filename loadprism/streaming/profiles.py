@@ -2,7 +2,7 @@
 
 Each micro-batch goes through ``foreachBatch`` into a
 :class:`~loadprism.plans.incremental.KeyedState`, recorded under the batch id.
-Spark's checkpoint tracks which files were read; the ledger makes the merge
+Spark's checkpoint tracks which files were read; the state's own record makes the merge
 idempotent, so a batch replayed after a stop is not counted twice.  No
 watermark is set: a record arriving days late still updates its job or window.
 """
@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from loadprism.operators import rollups
+from loadprism.operators import capacity, rollups
 from loadprism.operators.prepare import usage_records
 from loadprism.plans.incremental import CLUSTER_LOAD, JOB_PROFILES, KeyedState, StateSpec
 from loadprism.sources.lines import parse_usage_lines
@@ -87,6 +87,21 @@ def stream_cluster_load(spark: SparkSession, stream: DataFrame, state_root: str,
     return _run(spark, stream, CLUSTER_LOAD, lambda df: df, state_root, checkpoint).result()
 
 
+MACHINE_PERIODS = StateSpec(
+    keys=("machine_id", "bucket"),
+    merged={"started_at": F.min, "ended_at": F.max, "n_records": F.sum},
+    at="bucket",
+    partials=capacity.reported_hours,
+    result=capacity.machine_periods,
+)
+
+
+def stream_machine_periods(spark: SparkSession, stream: DataFrame, state_root: str, checkpoint: str) -> DataFrame:
+    """Periods in which each machine reports without an hour of silence, kept current from a
+    stream of typed trace records.  A record that comes days late may join two periods."""
+    return _run(spark, stream, MACHINE_PERIODS, lambda df: df, state_root, checkpoint).result()
+
+
 def stream_line_profiles(spark: SparkSession, stream: DataFrame, state_root: str, checkpoint: str) -> DataFrame:
     """Job profiles kept current from CSV files landing in an export folder;
     a malformed line stops the stream."""
