@@ -21,9 +21,9 @@ from loadprism.schema import DEFAULT_K, DEFAULT_SEED, FEATURES, METRICS
 MAX_SEEDS = 4096
 
 
-def _check_k(k: int, limit: int | None = None) -> None:
-    if k < 1 or (limit is not None and k > limit):
-        raise ValueError(f"k must lie in 1..{limit or 'any'}, got {k}")
+def _check_k(k: int) -> None:
+    if k < 1:
+        raise ValueError(f"k must be at least 1, got {k}")
 
 
 def seed_order(seed: int) -> list[Column]:
@@ -184,8 +184,7 @@ def nearest_seed_margin(
 def class_centroids(assignments: DataFrame) -> DataFrame:
     """Mean duration and metrics per (cluster, class) holding at least one job.
 
-    Independent of :func:`cluster_members`: a partial average per task, so at
-    most a few rows per cluster leave each task.
+    A partial average per task, so at most a few rows per cluster leave each task.
     """
     return assignments.groupBy("cluster_id", "job_class").agg(
         F.count(F.lit(1)).alias("n_jobs"),
@@ -199,38 +198,6 @@ def feature_vector(features: Sequence[str] = FEATURES) -> Column:
     return F.array(*[F.col(f).cast("double") for f in features])
 
 
-# A member row holds at most about this many vectors (12 doubles each).
-MEMBERS_PER_ROW = 250_000
-
-
-def cluster_members(
-    assignments: DataFrame,
-    features: Sequence[str] = FEATURES,
-    members_per_row: int = MEMBERS_PER_ROW,
-) -> DataFrame:
-    """Each cluster's feature vectors gathered into rows, duplicates kept.
-
-    A cluster with up to ``members_per_row`` jobs gives one row with all its
-    vectors.  A larger cluster is spread over several rows by a hash of the job
-    id, each with its own ``n_jobs``, so no row (and no task) has to hold an
-    unbounded group.  Vector order inside ``members`` is not fixed.
-    """
-    sizes = assignments.groupBy("cluster_id").agg(F.count(F.lit(1)).alias("_size"))
-    parts = sizes.select(
-        "cluster_id",
-        F.ceil(F.col("_size") / F.lit(float(members_per_row))).cast("int").alias("_parts"),
-    )
-    # One row per non-empty cluster id: bounded by the number of clusters.
-    tagged = assignments.join(F.broadcast(parts), "cluster_id").withColumn(
-        "_part", F.pmod(F.xxhash64("job_id"), F.col("_parts"))
-    )
-    return (
-        tagged.groupBy("cluster_id", "_part")
-        .agg(F.count(F.lit(1)).alias("n_jobs"), F.collect_list(feature_vector(features)).alias("members"))
-        .select(F.col("cluster_id").cast("int"), "n_jobs", "members")
-    )
-
-
 def cluster_sizes(seeds: DataFrame, assignments: DataFrame) -> DataFrame:
     """Jobs per seed, empty clusters included, with share of all jobs.
 

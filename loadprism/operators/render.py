@@ -20,14 +20,15 @@ def _plain(c: str) -> Column:
 
 def _slot(c: str) -> Column:
     if c == "job_id":
-        # Text job ids that are not numbers (an empty id) have no double value.
-        return F.coalesce(F.col(c).try_cast("double"), F.lit(float("nan")))
+        # An empty id is 0.0; other ids that are not numbers have no double value.
+        text = F.col(c).cast("string")
+        return F.when(text == "", F.lit(0.0)).otherwise(F.coalesce(text.try_cast("double"), F.lit(float("nan"))))
     return F.col(c)
 
 
 def job_windows_text(windows: DataFrame) -> DataFrame:
     """``(job,start,end,[15 doubles])`` per window; the job id is repeated as
-    the first double (NaN when the id text is not a number)."""
+    the first double (0.0 when it is empty, NaN when it is another text)."""
     return windows.select(
         F.concat(
             F.lit("("),

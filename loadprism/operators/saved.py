@@ -28,8 +28,8 @@ def assign_to_saved_centroids(profiles: DataFrame, vectors: DataFrame) -> DataFr
     cluster id, then lowest class.  Non-finite distances never win; without a
     finite one the job gets cluster 0 and null class and distance.  A saved
     run is a handful of vectors per cluster, shipped to tasks as arrays of at
-    most :data:`MAX_SEEDS` vectors, split by cluster-id range when a run has
-    more clusters than one array holds.
+    most :data:`MAX_SEEDS` vectors, split by cluster id when a run has more
+    clusters than one array holds.
     """
     latest = latest_run_vectors(vectors).select(
         "cluster_id",
@@ -37,16 +37,18 @@ def assign_to_saved_centroids(profiles: DataFrame, vectors: DataFrame) -> DataFr
         *MEASURES,
         F.col("job_class").cast("double").alias("job_class"),
     )
-    lo, hi = latest.select(F.min("cluster_id"), F.max("cluster_id")).first()  # one row
-    n = 1 if lo is None else max(1, -(-(hi - lo + 1) // CLUSTERS_PER_ARRAY))
+    # Cluster ids may have gaps of any width, so the bounds come from the ids themselves.
+    ids = sorted(r.cluster_id for r in latest.select("cluster_id").distinct().collect())  # a row a cluster
+    bounds = ids[::CLUSTERS_PER_ARRAY] or [0]
+    n = len(bounds)
     extra = ("centroid_class",)
     out, bests = profiles, []
     for i in range(n):
         part = latest
         if i > 0:
-            part = part.filter(F.col("cluster_id") >= lo + i * CLUSTERS_PER_ARRAY)
+            part = part.filter(F.col("cluster_id") >= bounds[i])
         if i < n - 1:
-            part = part.filter(F.col("cluster_id") < lo + (i + 1) * CLUSTERS_PER_ARRAY)
+            part = part.filter(F.col("cluster_id") < bounds[i + 1])
         name = f"_saved_{i}"
         out = out.withColumn(name, centroid_array(part, FEATURES, extra=extra, max_rows=MAX_SEEDS))
         bests.append(F.array_min(_finite_scores(_scored(F.col(name), FEATURES, extra=extra))))

@@ -13,13 +13,14 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loadprism.operators import capacity, clustering, kmeans, prepare, programs, quality, saved, shares
+from loadprism.operators import capacity, clustering, forecast, kmeans, prepare, programs, quality, saved, shares, sweep
 from loadprism.plans import batch, incremental, quarantine
+from loadprism.plans.exports import UsageTable
 from loadprism.plans.profiling import cluster, combined_records, line_records, profile, profile_trace
 from loadprism.schema import FEATURES, METRICS
-from loadprism.sinks import outputs
+from loadprism.sinks import outputs, write_table
 from loadprism.sources.centroid_text import parse_saved_centroids
-from loadprism.session import run_folder
+from loadprism.session import materialize, run_folder
 from loadprism.sources.lines import csv_lines
 from loadprism.sources.tables import read_table, read_task_usage
 
@@ -247,6 +248,36 @@ def program_run_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     return programs.program_run_changes(_trace(spark, data_dir), read_table(spark, data_dir, "job_events"))
 
 
+def load_at_failures(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load of a job's machines in the five minutes before it failed, to tell overload from
+    faults of the job itself."""
+    return capacity.load_at_failures(_trace(spark, data_dir), read_table(spark, data_dir, "job_events"))
+
+
+def duration_quantiles_by_range(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long runs of each program take in the first week, the second and both, answered from
+    daily summaries written to a fresh folder instead of from the trace."""
+    path = run_folder(spark, "run_durations")
+    write_table(programs.run_duration_summaries(_trace(spark, data_dir), read_table(spark, data_dir, "job_events")), path)
+    return programs.duration_quantiles(spark.read.parquet(path), [(0, 6), (7, 13), (0, 13)])
+
+
+def returning_jobs_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Jobs of one day that are active on another day too, to see how much work carries over."""
+    return quality.returning_jobs_by_day(_trace(spark, data_dir))
+
+
+def forecast_job_cpu(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Predicted and actual total CPU usage of a quarter of the jobs, from their first five
+    minutes, to place large jobs early."""
+    return forecast.forecast_job_cpu(materialize(forecast.early_usage(_trace(spark, data_dir)), "early_usage"))
+
+
+def cluster_count_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How well 6 to 30 clusters explain the jobs' scaled usage, to choose their number."""
+    return sweep.cluster_count_sweep(_jobs(spark, data_dir))
+
+
 # --- text layouts -----------------------------------------------------------
 
 
@@ -350,6 +381,12 @@ def combined_job_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return _profile_columns(profile(records).jobs)
 
 
+def load_usage_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Records of the ``.csv`` export files, loaded once each into a fresh table split by trace
+    day; rejected lines are set aside beside it."""
+    return UsageTable(spark, run_folder(spark, "usage_export")).load(csv_lines(_lines(spark, data_dir)))
+
+
 # --- whole runs -------------------------------------------------------------
 
 

@@ -13,8 +13,10 @@ from pyspark.sql import functions as F
 
 from loadprism.functions.text import java_double_text
 from loadprism.operators import render
+from loadprism.plans.profiling import profile
 from loadprism.sinks import write_text_lines
 from loadprism.sources.centroid_text import parse_saved_centroids
+from loadprism.sources.lines import parse_usage_lines
 
 # A saved centroid line made up for the test in the saved layout.
 SAVED_LINE = "(11,[[4.5E8,0.0125,0.25,0.03,0.0625,0.0075,1.5E-4,2.25E-5,3.5E-7,4.0E-6,5.125E-4,2.0]])"
@@ -166,3 +168,11 @@ def test_saved_centroids_match_python_parse(spark, data_root):
     from tests.compare import assert_rows_match
 
     assert_rows_match(got, expected, rel=0)
+
+
+def test_empty_job_id_is_zero_inside_the_brackets(spark):
+    values = ("0,300,,0,0,1", "0,300,07,0,0,1", "0,300,x,0,0,1")  # made-up export lines
+    lines = spark.createDataFrame([("/x/a.csv", v) for v in values], "file_name string, value string")
+    windows = profile(parse_usage_lines(lines).drop("file_name")).windows
+    heads = {r.value.rpartition("[")[0] + "[" + r.value.rpartition("[")[2].split(",")[0] for r in render.job_windows_text(windows).collect()}
+    assert heads == {"(,0,300,[0.0", "(07,0,300,[7.0", "(x,0,300,[NaN"}
