@@ -35,7 +35,7 @@ PROBE = "It's  12 o'clock,\n\n\t (ÉTÉ) été end.Next <|endoftext|> a  \n b\r
 class TextEncoder:
     """``tokenizers`` ids of whole texts, as little-endian unsigned 32-bit bytes."""
 
-    def __init__(self, path: str):
+    def __init__(self, path: str, max_cached: int = MAX_CACHED):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a worker per core
         from tokenizers import Tokenizer
 
@@ -43,6 +43,7 @@ class TextEncoder:
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
         self._cache: dict[str, bytes] = {}
+        self._max_cached = max_cached
         pieces = PIECES.findall(PROBE)
         self.cuts = b"".join(self.encode_plain(pieces)) == self.encode_plain([PROBE])[0]
         probes = [" Hello", "hello", " THE", "a", "I", " Tokenization"]
@@ -70,7 +71,7 @@ class TextEncoder:
     def learn(self, pieces: Iterable[str]) -> None:
         """Encode the pieces that the cache lacks."""
         wanted = set(pieces)
-        if len(self._cache) > MAX_CACHED:
+        if len(self._cache) > self._max_cached:
             self._cache.clear()
         new = [p for p in wanted if p not in self._cache]
         if self._form:

@@ -35,8 +35,8 @@ CHUNK_BYTES = 1 << 16
 FAN_IN = 16
 #: 2 to this power documents look up their pair counts together.
 BLOCK_BITS = 9
-#: Words kept per worker with B's ids; a full cache starts anew.
-MAX_CACHED = 500_000
+#: Words kept per worker with each tokenizer's ids; a full cache starts anew.
+MAX_CACHED = 150_000
 #: Both tokenizers end a token before a blank that follows another visible character.
 WORDS = re.compile(r"(?<=\S)(?= )")
 FIRST_CUT = re.compile(rb"[!-~](?= )")
@@ -100,7 +100,7 @@ class Aligner:
     def __init__(self, a_path: str, b_path: str):
         from sentencepiece import SentencePieceProcessor
 
-        self.encoder = TextEncoder(a_path)
+        self.encoder = TextEncoder(a_path, MAX_CACHED)
         self.encoder.tokenizer.encode_special_tokens = True
         self.model = SentencePieceProcessor(model_file=b_path)
         values, tokens = _byte_values(), self.encoder.tokenizer.get_vocab(with_added_tokens=True)
@@ -230,8 +230,8 @@ def _aligned_texts(docs: DataFrame, a_path: str, b_path: str) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         both = aligner(a_path, b_path)
         for batch in batches:
-            for start in range(0, batch.num_rows, 500):
-                part = batch.slice(start, 500)
+            for start in range(0, batch.num_rows, 200):
+                part = batch.slice(start, 200)
                 texts = part.column(1).to_pylist()
                 aligned = iter(both.align([f" {t}" for t in texts if t]))
                 found = _whole([next(aligned) if t else NOTHING for t in texts])
