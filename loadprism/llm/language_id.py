@@ -36,7 +36,6 @@ FAMILIES = {
     "uralic": "fi et hu",
 }
 FAMILY_OF = {code: family for family, codes in FAMILIES.items() for code in codes.split()}
-LETTER = re.compile(r"[^\W\d_]")
 NOT_LETTERS = re.compile(r"[\W\d_]+")
 
 
@@ -128,7 +127,7 @@ def predict_languages(docs: DataFrame, model: LanguageModel | None, row: Column
             languages, scores = [], []
             for _, texts in slices([batch]):
                 found, score = model.predict(texts) if model else (["und"] * len(texts), np.zeros(len(texts)))
-                letters = [bool(LETTER.search(t)) for t in texts]
+                letters = [any(map(str.isalpha, t)) for t in texts]
                 languages += [x if ok else "und" for x, ok in zip(found, letters, strict=True)]
                 scores.append(np.where(letters, score, 0.0))
             if languages:

@@ -17,10 +17,11 @@ from collections.abc import Iterable, Iterator, Sequence
 import numpy as np
 import pyarrow as pa
 
-#: White space (in front) and what follows it, but a full stop or comma after a plain
-#: word starts a new piece; white space that ends a text stands alone.
+#: White space (in front) and what follows it, but a full stop or comma after a digit or a
+#: Latin letter starts a new piece; white space that ends a text stands alone.  Some other
+#: letters, such as the capital I with a dot, turn into a letter and a mark, which joins the stop.
 PIECES = re.compile(
-    r"[ \t\n\r\f\v]*(?:[^ \t\n\r\f\v.,]+(?:(?<![^\W_])[.,][^ \t\n\r\f\v]*)?|[.,][^ \t\n\r\f\v]*)|[ \t\n\r\f\v]+"
+    r"[ \t\n\r\f\v]*(?:[^ \t\n\r\f\v.,]+(?:(?<![0-9A-Za-zÀ-ÖØ-öø-ÿ])[.,][^ \t\n\r\f\v]*)?|[.,][^ \t\n\r\f\v]*)|[ \t\n\r\f\v]+"
 )
 #: Pieces that are one word to the tokenizer, which its merges alone can encode.
 SINGLE_WORD = re.compile(r" ?[A-Za-z]+")

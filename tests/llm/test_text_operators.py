@@ -168,6 +168,15 @@ def test_languages(spark):
     assert {r.lang_pred for r in predict_languages(docs, None).collect()} == {"und"}
 
 
+def test_texts_without_letters(spark):
+    texts = ["½ ² ① 123", "12 + 30", "", None, "a"]
+    model = fit_languages(documents(spark, ["the dog and the cat"] * 9 + ["der hund und die katze"] * 9).withColumn(
+        "lang", F.when(F.col("doc_id") < 9, "en").otherwise("de")
+    ))
+    found = {r.doc_id: r.lang_pred for r in predict_languages(documents(spark, texts), model).collect()}
+    assert [found[i] == "und" for i in range(5)] == [True, True, True, True, False]
+
+
 def test_quality_scores(spark):
     good = sentences(LANGUAGES["en"], 60)
     poor = [" | ".join(t.split()) for t in good]

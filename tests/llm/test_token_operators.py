@@ -12,7 +12,7 @@ import pytest
 from loadprism.llm.chunked_bpe import encode_and_decode
 from loadprism.llm.cutting_stock import plan_patterns
 from loadprism.llm.packing import pack_documents
-from loadprism.llm.text_encoder import tokenizer_file
+from loadprism.llm.text_encoder import TextEncoder, tokenizer_file
 from loadprism.llm.token_records import frames, read_token_records, token_positions, write_token_records
 
 pytestmark = pytest.mark.skipif("TOKENIZER_DIR" not in os.environ, reason="TOKENIZER_DIR is not set")
@@ -104,3 +104,17 @@ def test_token_records_without_document_id(spark, scratch):
     placed = sorted(token_positions(index).collect(), key=lambda r: r.start)
     assert [r.doc_id for r in placed] == [None, None, 3]
     assert placed[2].start == placed[0].n_tokens + placed[1].n_tokens
+
+
+@pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
+def test_every_letter_before_a_stop(name):
+    encoder = TextEncoder(tokenizer_file(name))
+    letters = [chr(c) for c in range(0x30000) if chr(c).isalnum()]
+    texts = [f"a{letter}{stop} b" for letter in letters for stop in ".,"]
+    assert encoder.encode(texts) == encoder.encode_plain(texts)
+
+
+def test_letters_that_become_a_letter_and_a_mark():
+    encoder = TextEncoder(tokenizer_file("word_bpe_49k.json"))
+    texts = ["TÜRKİYE CUMHURİYETİ, ANKARA", "পড়য়. এবং", "बड़ड़, और"]
+    assert encoder.encode(texts) == encoder.encode_plain(texts)
