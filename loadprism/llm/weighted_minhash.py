@@ -1,10 +1,13 @@
 """Near-duplicate documents by improved consistent weighted sampling.
 
-A document is a weighted set of five-word shingles.  A weight is the count of
-the shingle times a damped inverse document frequency: passages that many
+A document is a weighted set of five-word shingles.  A shingle counts once however
+often a text repeats it, with a damped inverse document frequency: passages that many
 documents share count a little less, yet copies in a large group stay similar.
-Samples of two documents agree as often as their weighted Jaccard similarity;
-samples are banded to find candidates, whose similarity is then computed.
+Samples of two documents agree as often as their weighted Jaccard similarity.  Samples are
+banded: documents that share a band's key share a bucket.  First each bucket gives its
+spanning tree of closest pairs, then all pairs that may still join different groups; the
+exact similarity decides on each.  So a large group of copies takes about one comparison a
+document, and no pair that could join two groups goes without one.
 
 Equal texts are grouped first, and only one of each goes on.  Documents without
 words are in no group but their own.  Texts under five words are one shingle.
@@ -12,9 +15,11 @@ words are in no group but their own.  Texts under five words are one shingle.
 
 from __future__ import annotations
 
+import functools
 import hashlib
 import itertools
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -23,12 +28,19 @@ from pyspark.sql import functions as F
 
 from loadprism.llm.components import connected_components
 from loadprism.llm.text_encoder import slices
-from loadprism.session import materialize, run_folder
+from loadprism.session import materialize
 
 WORDS = 5
 THRESHOLD = 0.8
 #: A pair of similarity 0.8 shares a band with a chance of 0.998.
 BANDS, ROWS = 12, 4
+#: Two documents are compared if so many of their samples agree; at a similarity of 0.8 fewer
+#: do with a chance of 0.0003.
+LEAST_AGREEING = 28
+#: Documents of a bucket that one task takes at once.
+SHARD = 4_096
+#: Documents that each one is compared with before it may have to meet all others.
+CLOSEST = 8
 #: Document frequencies are counted in so many buckets, a fixed size at any scale.
 BUCKET_BITS = 16
 #: Shingles sampled at a time, to bound memory on very long texts.
@@ -49,7 +61,7 @@ def _mixed(x: np.ndarray) -> np.ndarray:
 
 
 def shingles(text: str) -> np.ndarray:
-    """Sorted 32-bit hashes of the text's shingles, repeats included."""
+    """Sorted 32-bit hashes of the text's distinct shingles."""
     codes = np.frombuffer(f" {text} ".encode("utf-32-le", "surrogatepass"), "<u4")
     gap = (codes == 32) | ((codes >= 9) & (codes <= 13))
     edges = np.flatnonzero(gap[1:] != gap[:-1]) + 1
@@ -62,7 +74,7 @@ def shingles(text: str) -> np.ndarray:
     rolled = np.zeros(n, np.uint64)
     for k in range(min(WORDS, len(words))):
         rolled = (rolled + words[k : k + n]) * FACTOR
-    return np.sort((_mixed(rolled) >> np.uint64(32)).astype(np.uint32))
+    return np.unique((_mixed(rolled) >> np.uint64(32)).astype(np.uint32))
 
 
 def document_shares(docs: DataFrame) -> np.ndarray:
@@ -91,19 +103,15 @@ def damped_idf(shares: np.ndarray) -> np.ndarray:
     return (1 + np.log1p(1 / np.maximum(shares, 1e-6)) / 20).astype(np.float32)
 
 
-def weighted_set(found: np.ndarray, idf: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Distinct shingles and their weights."""
-    distinct, counts = np.unique(found, return_counts=True)
-    return distinct, counts * idf[distinct >> np.uint32(32 - BUCKET_BITS)]
+def weights(found: np.ndarray, idf: np.ndarray) -> np.ndarray:
+    """Weight of each shingle."""
+    return idf[found >> np.uint32(32 - BUCKET_BITS)]
 
 
 def similarity(a: np.ndarray, b: np.ndarray, idf: np.ndarray) -> float:
-    """Weighted Jaccard similarity of two shingle lists, or the plain one of their
-    distinct shingles where that is larger: weighting never parts what plain counts join."""
-    (a, x), (b, y) = weighted_set(a, idf), weighted_set(b, idf)
-    _, i, j = np.intersect1d(a, b, assume_unique=True, return_indices=True)
-    shared = np.minimum(x[i], y[j]).sum()
-    return max(float(shared / (x.sum() + y.sum() - shared)), len(i) / (len(a) + len(b) - len(i)))
+    """Weighted Jaccard similarity of two sets of shingles."""
+    shared = weights(np.intersect1d(a, b, assume_unique=True), idf).sum(dtype=float)
+    return shared / (weights(a, idf).sum(dtype=float) + weights(b, idf).sum(dtype=float) - shared)
 
 
 class Sampler:
@@ -117,14 +125,13 @@ class Sampler:
         self.beta = random.random(1 << 16).astype(np.float32)
         self.mixers = (random.integers(1, 1 << 62, BANDS * ROWS, np.uint64) << np.uint64(1)) | np.uint64(1)
 
-    def bands(self, found: np.ndarray) -> list[int]:
-        """One key a band; equal keys make a candidate."""
+    def bands(self, found: np.ndarray) -> tuple[list[int], bytes]:
+        """One key a band, and a byte for each sample."""
         least = np.full(BANDS * ROWS, np.inf, np.float32)
         picked = np.zeros(BANDS * ROWS, np.uint64)
-        distinct, weights = weighted_set(found, self.idf)
-        log_weights = np.log(weights).astype(np.float32)
-        for start in range(0, len(distinct), BLOCK):
-            part = distinct[start : start + BLOCK].astype(np.uint64)
+        log_weights = np.log(weights(found, self.idf)).astype(np.float32)
+        for start in range(0, len(found), BLOCK):
+            part = found[start : start + BLOCK].astype(np.uint64)
             at = (part * self.mixers[:, None]) >> np.uint64(48)  # which random numbers a shingle has in a sample
             r, beta = self.r[at], self.beta[at]
             t = np.floor(log_weights[start : start + BLOCK] / r + beta)
@@ -138,27 +145,31 @@ class Sampler:
         keys = np.arange(BANDS, dtype=np.uint64)
         for k in range(ROWS):
             keys = _mixed((keys + picked[k::ROWS]) * FACTOR)
-        return keys.astype(np.int64).tolist()
+        return keys.astype(np.int64).tolist(), (picked >> np.uint64(56)).astype(np.uint8).tobytes()
 
 
 def sample_documents(docs: DataFrame, idf: np.ndarray) -> DataFrame:
-    """``doc_id, digest`` of the text, ``shingles`` and ``bands`` (both empty without words)."""
+    """``doc_id, digest`` of the text, ``shingles``, ``bands`` and ``samples`` (these empty
+    without words), and the shingles' total ``weight``."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sampler = Sampler(idf)
         for keys, texts in slices(batches):
             found = [shingles(t) for t in texts]
+            drawn = [sampler.bands(f) if len(f) else ([], b"") for f in found]
             yield pa.RecordBatch.from_arrays(
                 [
                     pa.array(keys, pa.int64()),
                     pa.array([hashlib.sha256(t.encode("utf-8", "surrogatepass")).digest() for t in texts], pa.binary()),
                     pa.array([f.tobytes() for f in found], pa.binary()),
-                    pa.array([sampler.bands(f) if len(f) else [] for f in found], pa.list_(pa.int64())),
+                    pa.array([bands for bands, _ in drawn], pa.list_(pa.int64())),
+                    pa.array([samples for _, samples in drawn], pa.binary()),
+                    pa.array([weights(f, idf).sum(dtype=float) for f in found], pa.float64()),
                 ],
-                ["doc_id", "digest", "shingles", "bands"],
+                ["doc_id", "digest", "shingles", "bands", "samples", "weight"],
             )
 
-    schema = "doc_id long, digest binary, shingles binary, bands array<long>"
+    schema = "doc_id long, digest binary, shingles binary, bands array<long>, samples binary, weight double"
     return docs.select("doc_id", "text").mapInArrow(run, schema)
 
 
@@ -177,31 +188,132 @@ def similar_pairs(pairs: DataFrame, sets: DataFrame, idf: np.ndarray) -> DataFra
     return joined.mapInArrow(run, "a long, b long, linked boolean")
 
 
+class Bucket(NamedTuple):
+    """Documents of a bucket: samples, groups, total weights, and the weights of the shingles
+    that others may have too."""
+
+    samples: np.ndarray
+    groups: np.ndarray
+    weights: np.ndarray
+    shared: np.ndarray
+
+    def agreeing(self, x: int) -> np.ndarray:
+        """How many samples each document has in common with one of them; 0 where too few
+        are, or where the weights leave no room for a link."""
+        agree = (self.samples == self.samples[x]).sum(axis=1)
+        most = np.minimum(self.shared, self.shared[x])
+        possible = most >= (THRESHOLD - 1e-6) * (self.weights + self.weights[x] - most)
+        return np.where(possible & (agree >= LEAST_AGREEING), agree, 0)
+
+
+def spanning_pairs(bucket: Bucket) -> list[tuple[int, int]]:
+    """Trees over a bucket's documents in which the most samples agree."""
+    n, pairs = len(bucket.samples), []
+    agreeing, nearest, outside = np.zeros(n, int), np.zeros(n, int), np.ones(n, bool)
+    new = 0
+    for _ in range(n - 1):
+        outside[new] = False
+        agree = bucket.agreeing(new)
+        closer = outside & (agree > agreeing)
+        agreeing[closer], nearest[closer] = agree[closer], new
+        new = int(np.where(outside, agreeing, -1).argmax())
+        if agreeing[new]:
+            pairs.append((int(nearest[new]), new))
+    return pairs
+
+
+def joining_pairs(bucket: Bucket, closest: int | None = None) -> list[tuple[int, int]]:
+    """All pairs of a bucket that may join two groups, or the ``closest`` ones of each document.
+    The largest group's documents are marked with group -1 and are only met by the others."""
+    pairs = []
+    for x in np.flatnonzero(bucket.groups >= 0):
+        agreeing = np.where(bucket.groups != bucket.groups[x], bucket.agreeing(x), 0)
+        near = np.flatnonzero(agreeing)
+        if closest and len(near) > closest:
+            near = near[np.argpartition(-agreeing[near], closest)[:closest]]
+        pairs += [(int(x), int(y)) for y in near]
+    return pairs
+
+
+def bucket_pairs(members: DataFrame, choose: Callable[[Bucket], list[tuple[int, int]]]) -> DataFrame:
+    """Distinct pairs (``a`` < ``b``) that ``choose`` finds in each ``shard`` of each bucket."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rest: list[pa.RecordBatch] = []
+        for batch in itertools.chain(batches, [None]):
+            held = [*rest, batch] if batch is not None else rest
+            if not held:
+                return
+            part = pa.Table.from_batches(held).combine_chunks()
+            band, shard, ids, *figures = (part.column(c).to_numpy() for c in ("band", "shard", "doc_id", "group", "weight", "shared"))
+            samples = np.frombuffer(b"".join(part.column("samples").to_pylist()), np.uint8).reshape(-1, BANDS * ROWS)
+            edges = [0, *(np.flatnonzero((band[1:] != band[:-1]) | (shard[1:] != shard[:-1])) + 1).tolist(), len(ids)]
+            if batch is not None:  # the last bucket may go on in the next batch
+                edges.pop()
+                rest = part.slice(edges[-1]).to_batches()
+            found = [
+                (ids[start + i], ids[start + j])
+                for start, end in itertools.pairwise(edges)
+                if end - start > 1
+                for i, j in choose(Bucket(*(c[start:end] for c in (samples, *figures))))
+            ]
+            if found:
+                pairs = np.sort(np.array(found, np.int64), axis=1)
+                yield pa.RecordBatch.from_arrays([pa.array(pairs[:, 0]), pa.array(pairs[:, 1])], ["a", "b"])
+
+    dealt = members.select("band", "shard", "doc_id", "samples", "group", "weight", "shared").repartition("band", "shard")
+    return dealt.sortWithinPartitions("band", "shard").mapInArrow(run, "a long, b long").filter("a < b").distinct()
+
+
+def lone_weights(members: DataFrame, sets: DataFrame, idf: np.ndarray) -> DataFrame:
+    """``doc_id, lone``: the weight of the shingles that none of the other members has."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for doc_id, held in zip(batch.column(0), batch.column(1), strict=True):
+                found = np.frombuffer(held.as_buffer(), np.uint32)
+                arrays = [pa.array(np.full(len(found), doc_id.as_py())), pa.array(found.astype(np.int64)), pa.array(weights(found, idf).astype(float))]
+                yield pa.RecordBatch.from_arrays(arrays, ["doc_id", "shingle", "weight"])
+
+    held = sets.join(members.select("doc_id").distinct(), "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    rows = held.select("doc_id", "shingles").mapInArrow(run, "doc_id long, shingle long, weight double")
+    holders = rows.groupBy("shingle").agg(F.count("*").alias("n"), F.min("doc_id").alias("doc_id"), F.min("weight").alias("weight"))
+    return holders.filter("n = 1").groupBy("doc_id").agg(F.sum("weight").alias("lone"))
+
+
 def link_buckets(members: DataFrame, sets: DataFrame, idf: np.ndarray) -> DataFrame:
     """Links (``a``, ``b``) that connect the similar documents of each bucket.
 
-    ``members`` holds (``band``, ``doc_id``).  A bucket's leaders are compared with
-    all others of the bucket; they and those similar to one of them are then
-    closed.  A round has four times as many leaders a bucket as the one before, so a
-    bucket of copies takes one comparison a document, a mixed one few rounds, and
-    no document closes before it has met a similar one or all others.
+    ``members`` holds (``band``, ``doc_id``, ``samples``, ``weight``, ``n``), the last being the size
+    of the bucket.  A large bucket is dealt out in shards.  After the spanning trees, all
+    documents but those of a bucket's largest group go to every shard, so that they meet the
+    whole bucket: first each meets those closest to it, then whoever is left meets all others
+    that it can be similar to.  Someone with many shingles of their own can't be similar to
+    anyone, which spares the distant relatives of a large group.
     """
-    spark, folder = members.sparkSession, run_folder(members.sparkSession, "similar_pairs")
-    opened, checked = members, spark.createDataFrame([], "a long, b long, linked boolean")
-    for number in itertools.count():
-        slot = F.pmod(F.xxhash64("doc_id"), F.lit(4**number))
-        leaders = opened.groupBy("band", slot.alias("slot")).agg(F.min("doc_id").alias("leader")).select("band", "leader")
-        facing = members.join(leaders, "band").filter("doc_id != leader")
-        pairs = facing.select(F.least("doc_id", "leader").alias("a"), F.greatest("doc_id", "leader").alias("b")).distinct()
-        pairs = pairs.join(checked, ["a", "b"], "left_anti")
-        similar_pairs(pairs, sets, idf).write.parquet(f"{folder}/round={number}")
-        checked = spark.read.parquet(folder).select("a", "b", "linked")
-        links = checked.filter("linked").select("a", "b")
-        similar = links.union(links.select("b", "a")).toDF("leader", "doc_id")
-        closed = leaders.join(similar, "leader").select("band", "doc_id").union(leaders)
-        opened = materialize(opened.join(closed, ["band", "doc_id"], "left_anti"), "open_members")
-        if opened.isEmpty():
-            return links
+    shards = F.expr(f"cast((n - 1) div {SHARD} + 1 as int)")
+    own_shard = F.pmod(F.xxhash64("doc_id"), shards).cast("int")
+    start = members.select("*", own_shard.alias("shard"), F.lit(0).cast("long").alias("group"), F.col("weight").alias("shared"))
+    checked = materialize(similar_pairs(bucket_pairs(start, spanning_pairs), sets, idf), "similar_pairs")
+    for choose in (functools.partial(joining_pairs, closest=CLOSEST), joining_pairs):
+        groups = connected_components(checked.filter("linked").select("a", "b"))
+        placed = members.join(groups, F.col("doc_id") == F.col("node"), "left").withColumn("group", F.coalesce("component", "doc_id"))
+        placed = materialize(placed.drop("node", "component"), "bucket_groups")
+        sizes = placed.groupBy("band", "group").agg(F.count("*").alias("size"))
+        mixed = sizes.groupBy("band").agg(F.count("*").alias("groups"), F.max_by("group", F.struct("size", "group")).alias("largest"))
+        placed = placed.join(mixed.filter("groups > 1").select("band", "largest"), "band")
+        if choose is joining_pairs:  # smaller buckets have met in full
+            placed = placed.filter(F.col("n") > CLOSEST)
+            placed = placed.join(lone_weights(placed, sets, idf), "doc_id", "left")
+            placed = placed.withColumn("shared", F.col("weight") - F.coalesce("lone", F.lit(0.0)))
+        else:
+            placed = placed.withColumn("shared", F.col("weight"))
+        in_largest = F.col("group") == F.col("largest")
+        everywhere = F.when(in_largest, F.array(own_shard)).otherwise(F.sequence(F.lit(0), shards - 1))
+        placed = placed.withColumn("shard", F.explode(everywhere)).withColumn("group", F.when(in_largest, -1).otherwise(F.col("group")))
+        joining = bucket_pairs(placed, choose).join(checked, ["a", "b"], "left_anti")
+        checked = checked.union(materialize(similar_pairs(joining, sets, idf), "similar_pairs"))
+    return checked.filter("linked").select("a", "b")
 
 
 def near_duplicate_groups(docs: DataFrame) -> DataFrame:
@@ -213,10 +325,10 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     worded = sampled.filter("size(bands) > 0")
     firsts = worded.groupBy("digest").agg(F.min("doc_id").alias("first"))
     copies = materialize(worded.select("doc_id", "digest").join(firsts, "digest").select("doc_id", "first"), "equal_texts")
-    banded = worded.select("doc_id", F.explode("bands").alias("band"))
-    banded = banded.join(copies.filter("doc_id = first").select("doc_id").distinct(), "doc_id", "left_semi")
-    shared = banded.groupBy("band").agg(F.count("*").alias("n")).filter("n > 1").select("band")
-    members = materialize(banded.join(shared, "band").select("band", "doc_id").distinct(), "band_members")
+    one_of_each = copies.filter("doc_id = first").select("doc_id").distinct()
+    banded = worded.dropDuplicates(["doc_id"]).join(one_of_each, "doc_id", "left_semi").select("doc_id", "samples", "weight", F.explode("bands").alias("band"))
+    shared = banded.groupBy("band").agg(F.count("*").alias("n")).filter("n > 1")
+    members = materialize(banded.join(shared, "band").select("band", "doc_id", "samples", "weight", "n"), "band_members")
     links = link_buckets(members, sampled.select("doc_id", "shingles"), idf)
     groups = connected_components(links)
     named = copies.join(groups, F.col("first") == F.col("node"), "left")
