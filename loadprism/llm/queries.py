@@ -134,9 +134,8 @@ def token_alignment(spark: SparkSession, data_dir: str) -> DataFrame:
     """How two tokenizers' tokens line up in each document, and how common the linked id pairs
     are in the corpus, to carry a model over from one vocabulary to the other."""
     docs = read_table(spark, data_dir, "documents")
-    aligned = align_tokens(docs, tokenizer_file("byte_bpe_50k.json"), tokenizer_file("piece_bpe_32k.model"))
-    digest = F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256))
-    return aligned.withColumn("groups_sha256", digest).drop("groups")
+    aligned = align_tokens(docs, tokenizer_file("byte_bpe_50k.json"), tokenizer_file("piece_bpe_32k.model"), digest=True)
+    return aligned.withColumnRenamed("groups", "groups_sha256")
 
 
 def line_deduplication(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -15,6 +15,7 @@ table gives an empty result.
 from __future__ import annotations
 
 import functools
+import hashlib
 import re
 from array import array
 from collections.abc import Iterable, Iterator
@@ -124,14 +125,18 @@ class Aligner:
         self._words.update((w, array("I", i).tobytes()) for w, i in zip(new, ids, strict=True))
         return [b"".join(map(self._words.__getitem__, words)) for words in cut]
 
+    def _same_bytes(self, text: bytes, a: np.ndarray, b: np.ndarray) -> bool:
+        """Whether both tokenizers' tokens are the text; A changes nothing unless it normalises."""
+        if b"".join(self.b.bytes[b]) != text or self.a.lengths[a].sum() != len(text):
+            return False
+        return self.encoder.tokenizer.normalizer is None or b"".join(self.a.bytes[a]) == text
+
     def align(self, stretches: list[str]) -> list[Aligned]:
         """Groups of each stretch, which starts with a blank and ends where a token of both ends.
 
         All stretches go through the arrays at once, as if they were one text."""
         found = [[np.frombuffer(i, "<u4") for i in ids] for ids in (self.encoder.encode(stretches), self._encode_b(stretches))]
-        exact = [
-            b"".join(self.a.bytes[a]) == b"".join(self.b.bytes[b]) == s.encode() for s, a, b in zip(stretches, *found, strict=True)
-        ]
+        exact = [self._same_bytes(s.encode(), a, b) for s, a, b in zip(stretches, *found, strict=True)]
         kept = [[i for i, e in zip(ids, exact, strict=True) if e] for ids in found]
         if not any(exact):
             return [NOTHING._replace(exact=False) for _ in stretches]
@@ -215,12 +220,15 @@ def _columns(found: list[Aligned]) -> dict[str, list]:
     return columns | {k: [getattr(f, k) for f in found] for k in ("pairs", "times")}
 
 
-def _whole(found: list[Aligned]) -> dict[str, list]:
+def _whole(found: list[Aligned], digest: bool) -> dict[str, list]:
     """Columns of RESULT for whole texts: those with other bytes have no tokens."""
-    return _columns([f if f.exact else NOTHING for f in found])
+    columns = _columns([f if f.exact else NOTHING for f in found])
+    if digest:
+        columns["groups"] = [hashlib.sha256(g.encode()).hexdigest() if g else "" for g in columns["groups"]]
+    return columns
 
 
-def _aligned_texts(docs: DataFrame, a_path: str, b_path: str) -> DataFrame:
+def _aligned_texts(docs: DataFrame, a_path: str, b_path: str, digest: bool) -> DataFrame:
     """Texts that are one chunk."""
     schema = pa.schema(
         [("doc_id", pa.int64()), ("groups", pa.string()), ("n_a", pa.int64()), ("n_b", pa.int64()), ("n_groups", pa.int64())]
@@ -234,13 +242,13 @@ def _aligned_texts(docs: DataFrame, a_path: str, b_path: str) -> DataFrame:
                 part = batch.slice(start, 200)
                 texts = part.column(1).to_pylist()
                 aligned = iter(both.align([f" {t}" for t in texts if t]))
-                found = _whole([next(aligned) if t else NOTHING for t in texts])
+                found = _whole([next(aligned) if t else NOTHING for t in texts], digest)
                 yield pa.RecordBatch.from_pydict({"doc_id": part.column(0), **found}, schema)
 
     return docs.mapInArrow(run, f"doc_id long, {RESULT}")
 
 
-def _aligned_long_texts(docs: DataFrame, a_path: str, b_path: str) -> DataFrame:
+def _aligned_long_texts(docs: DataFrame, a_path: str, b_path: str, digest: bool) -> DataFrame:
     """Texts of several chunks, whose fragments are joined in a tree."""
     size = F.lit(CHUNK_BYTES)
     last = F.expr(f"cast((octet_length(text) - 1) div {CHUNK_BYTES} as int)")
@@ -270,7 +278,7 @@ def _aligned_long_texts(docs: DataFrame, a_path: str, b_path: str) -> DataFrame:
         return table(key, [folded(frame)])
 
     def close(frame: pd.DataFrame) -> pd.DataFrame:
-        whole = _whole([aligner(a_path, b_path).finish(folded(frame))])
+        whole = _whole([aligner(a_path, b_path).finish(folded(frame))], digest)
         return pd.DataFrame({"doc_id": frame.doc_id.head(1).to_numpy(), **whole})
 
     fragments = chunks.repartition("row", "part").mapInPandas(split, FRAGMENT)
@@ -296,10 +304,13 @@ def _pairs_of_blocks(aligned: DataFrame) -> DataFrame:
     return aligned.select("block", "pairs").mapInArrow(run, "block long, pair long, n long")
 
 
-def align_tokens(docs: DataFrame, a_path: str, b_path: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def align_tokens(
+    docs: DataFrame, a_path: str, b_path: str, digest: bool = False, id_col: str = "doc_id", text_col: str = "text"
+) -> DataFrame:
     """One row per document: ``doc_id, n_a, n_b, n_groups, n_links, n_best, count_sum, groups``.
 
-    ``groups`` lists the ids of both tokenizers in each group, as ``a1,a2|b1;a3|b2,b3``.
+    ``groups`` lists the ids of both tokenizers in each group, as ``a1,a2|b1;a3|b2,b3``.  They take
+    more room than the texts; with ``digest`` only their SHA-256 is kept ('' without tokens).
     All pairs within a group are links.  A pair's count is the number of documents that
     hold it; ``count_sum`` adds the counts of a document's links, and ``n_best`` counts
     the links whose B id is one that their A id meets in the most documents.
@@ -309,8 +320,8 @@ def align_tokens(docs: DataFrame, a_path: str, b_path: str, id_col: str = "doc_i
     """
     source = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
     is_long = F.coalesce(F.octet_length("text") > CHUNK_BYTES, F.lit(False))
-    short = _aligned_texts(source.filter(~is_long), a_path, b_path)
-    both = short.unionByName(_aligned_long_texts(source.filter(is_long), a_path, b_path))
+    short = _aligned_texts(source.filter(~is_long), a_path, b_path, digest)
+    both = short.unionByName(_aligned_long_texts(source.filter(is_long), a_path, b_path, digest))
     block = F.shiftright(F.monotonically_increasing_id(), BLOCK_BITS)
     aligned = materialize(both.withColumn("block", block), "aligned_tokens")
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import random
 from collections import Counter, defaultdict
+from hashlib import sha256
 
 import pytest
 
@@ -91,4 +92,6 @@ def test_counts_over_the_corpus(spark, monkeypatch):
         expected.append((doc_id, *sizes, len(groups), found.total(), best, total, _written(groups)))
     got = [tuple(r) for r in token_alignment.align_tokens(docs, *_files()).collect()]
     assert sorted(got, key=str) == sorted(expected, key=str)
+    digests = token_alignment.align_tokens(docs, *_files(), digest=True).select("groups").collect()
+    assert Counter(r.groups for r in digests) == Counter(sha256(e[-1].encode()).hexdigest() if e[-1] else "" for e in expected)
     assert token_alignment.align_tokens(docs.filter("false"), *_files()).count() == 0
