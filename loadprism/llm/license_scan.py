@@ -58,9 +58,13 @@ SENTENCES = {
         "following disclaimer in the documentation and/or other materials provided with the distribution"
     ],
     "bsd-endorse": [
-        "Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote "
+        f"Neither the name of {owner} nor the names of its contributors may be used to endorse or promote "
         "products derived from this software without specific prior written permission"
+        for owner in ("the copyright holder", "the copyright holders", "the University", "the organization", "the author")
     ],
+    "bsd-3-name": ["BSD 3-Clause License"],
+    "bsd-2-name": ["BSD 2-Clause License"],
+    "spdx": ["SPDX-License-Identifier"],
     "mpl-2-name": [
         "Mozilla Public License Version 2.0",
         "Licensed under the Mozilla Public License, version 2.0",
@@ -120,12 +124,37 @@ for _licence, _title, _version, _date in GNU:
         f"either version {_version}, or (at your option) any later version",
     ]
 
+#: What people call a licence in a sentence of their own.
+NAMES = {
+    "mit-name": ["MIT License", "MIT Licence"],
+    "apache-2-name": ["Apache License 2.0", "Apache License, Version 2.0", "Apache 2.0 License"],
+    "bsd-3-name": ["BSD 3-Clause License", "3-Clause BSD License"],
+    "bsd-2-name": ["BSD 2-Clause License", "2-Clause BSD License"],
+    "isc-name": ["ISC License"],
+    "mpl-2-name": ["Mozilla Public License 2.0", "Mozilla Public License, version 2.0"],
+}
+for _name, _called in NAMES.items():
+    SENTENCES[_name] = SENTENCES[_name] + [
+        f"{subject}{verb} under the {called}"
+        for subject in ("", *(f"{this} is " for this in ("It", "This project", "This software", "This program", "This code", "This work")))
+        for verb in ("licensed", "released", "distributed", "available")
+        for called in _called
+    ]
+#: Identifiers that stand after "SPDX-License-Identifier:".
+SPDX = ("MIT", "Apache-2.0", "BSD-3-Clause", "BSD-2-Clause", "ISC", "MPL-2.0", "CC0-1.0", "CC-BY-4.0", "CC-BY-SA-4.0", "CC-BY-NC-4.0")
+SENTENCES |= {f"spdx-{licence}": [licence] for licence in SPDX}
+SENTENCES |= {f"spdx-{licence}": [licence, f"{licence}-only", f"{licence}-or-later"] for licence, *_ in GNU}
+
 #: Licence and the sentence identifiers that make it, the most specific first.
 RULES = [
     ("MIT", ("mit-name", "mit-grant", "mit-notice")),
     ("MIT", ("mit-grant", "mit-notice")),
+    ("BSD-3-Clause", ("bsd-3-name", "bsd-grant", "bsd-source", "bsd-binary", "bsd-endorse")),
     ("BSD-3-Clause", ("bsd-grant", "bsd-source", "bsd-binary", "bsd-endorse")),
+    ("BSD-2-Clause", ("bsd-2-name", "bsd-grant", "bsd-source", "bsd-binary")),
     ("BSD-2-Clause", ("bsd-grant", "bsd-source", "bsd-binary")),
+    ("BSD-3-Clause", ("bsd-3-name",)),
+    ("BSD-2-Clause", ("bsd-2-name",)),
     ("Apache-2.0", ("apache-2-name", "apache-2-comply")),
     ("Apache-2.0", ("apache-2-name",)),
     ("MIT", ("mit-name",)),
@@ -139,6 +168,7 @@ RULES = [
     ("CC-BY-SA-4.0", ("cc-by-sa-4-name",)),
     ("CC-BY-4.0", ("cc-by-4-name",)),
     ("CC0-1.0", ("cc0-name",)),
+    *((licence, ("spdx", f"spdx-{licence}")) for licence in (*SPDX, *(g[0] for g in GNU))),
 ]
 
 

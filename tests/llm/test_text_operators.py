@@ -106,6 +106,20 @@ def test_licenses(spark):
     assert found == {0: ["MIT"], 1: ["MIT"], 2: [], 3: [], 4: []}
 
 
+def test_licenses_named_in_sentences(spark):
+    expected = {
+        "This project is licensed under the MIT License.": ["MIT"],
+        "# SPDX-License-Identifier: MIT\nimport os": ["MIT"],
+        "/* SPDX-License-Identifier: GPL-2.0-or-later */": ["GPL-2.0"],
+        "Licensed under the Apache License 2.0.": ["Apache-2.0"],
+        "It is released under the 3-clause BSD license.": ["BSD-3-Clause"],
+        "She studied at MIT. It was cold.": [],
+        "MIT": [],
+    }
+    found = {r.doc_id: [m.name for m in r.licenses] for r in scan_licenses(documents(spark, list(expected))).collect()}
+    assert [found[i] for i in range(len(expected))] == list(expected.values())
+
+
 def test_wrapped_and_further_licenses(spark):
     bsd = """Redistribution and use in source and binary forms, with or without
 modification, are permitted provided that the following conditions are met:
