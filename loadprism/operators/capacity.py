@@ -1,4 +1,4 @@
-"""Load of machines: at their busiest moments, when jobs failed, and when they report at all."""
+"""Machines: their load at busy moments and when jobs failed, their speed, and when they report."""
 
 from __future__ import annotations
 
@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from loadprism.functions.columns import is_finite
+from loadprism.operators.programs import job_programs
 from loadprism.operators.quality import HOUR_MICROS, deduplicated_records, time_bucket
 from loadprism.schema import FIVE_MINUTES_MICROS
 
@@ -123,6 +124,32 @@ def load_at_failures(trace: DataFrame, events: DataFrame, period_micros: int = F
     )
 
 
+def find_slow_machines(trace: DataFrame, events: DataFrame) -> DataFrame:
+    """How much slower each machine runs its programs than all machines do on average.
+
+    Speed is measured in cycles per instruction, which differs from program to program.  So
+    a machine's records are compared with the mean of their programs; above 1 the machine is
+    slower than its mix of programs explains.  Repeated deliveries count once; records
+    without a finite, positive ``cpi`` or a program are left out.
+    """
+    records = deduplicated_records(trace).filter(is_finite(F.col("cpi")) & (F.col("cpi") > 0))
+    # Summed per job and machine first, so a long-running job brings few rows to the join.
+    jobs = records.groupBy("job_id", "machine_id").agg(F.count(F.lit(1)).alias("n_records"), F.sum("cpi").alias("cpi"))
+    hosts = jobs.join(job_programs(events), "job_id").groupBy("program", "machine_id")
+    hosts = hosts.agg(F.sum("n_records").alias("n_records"), F.sum("cpi").alias("cpi"))
+    program = Window.partitionBy("program")  # a row a machine
+    mean = F.sum("cpi").over(program) / F.sum("n_records").over(program)
+    return (
+        hosts.withColumn("expected", F.col("n_records") * mean)
+        .groupBy("machine_id")
+        .agg(
+            F.sum("n_records").alias("n_records"),
+            F.count(F.lit(1)).alias("n_programs"),
+            (F.sum("cpi") / F.sum("expected")).alias("slowdown"),
+        )
+    )
+
+
 def reported_hours(trace: DataFrame, silence_micros: int = HOUR_MICROS) -> DataFrame:
     """Records per machine and time bucket of their start: first start, last end and count.
 

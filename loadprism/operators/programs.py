@@ -1,10 +1,10 @@
-"""Recurring programs: work lost to failed attempts, changes from run to run, and run times."""
+"""Recurring programs: lost work, changes from run to run, run times and memory needs."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from loadprism.functions.columns import is_finite
@@ -16,10 +16,19 @@ from loadprism.schema import DAY_MICROS, MICROS_PER_SECOND
 END_EVENTS = ("FINISH", "FAIL", "EVICT", "KILL")
 #: Runs of a program that one task compares at a time.
 RUNS_PER_BLOCK = 10_000
+#: Ranks, as a share of all, on each side of a wanted quantile among which it is searched exactly.
+QUANTILE_MARGIN = 0.005
 #: Values that a quantile sketch keeps at its finest level: exact below, within 0.1 % of ranks beyond.
 SKETCH_SIZE = 4_096
 
 
+def cpu_seconds() -> Column:
+    """CPU seconds of a usage record; 0 without a finite rate or a positive duration."""
+    valid = is_finite(F.col("cpu_mean")) & (F.col("end_time") > F.col("start_time"))
+    lasts = F.col("end_time") - F.col("start_time")
+    return F.when(valid, F.col("cpu_mean") * lasts / MICROS_PER_SECOND).otherwise(0.0)
+
+
 def job_programs(events: DataFrame) -> DataFrame:
     """``job_id, program`` by a job's latest event that names a program; of several
     names at that time the last in code point order counts."""
@@ -37,11 +46,8 @@ def lost_work_by_program(trace: DataFrame, events: DataFrame) -> DataFrame:
     Records are summed per (job, start) first, so what a job brings to the search for
     its end events grows with the trace's length, not with its tasks.
     """
-    lasts = F.col("end_time") - F.col("start_time")
-    valid = is_finite(F.col("cpu_mean")) & (F.col("end_time") > F.col("start_time"))
-    seconds = F.when(valid, F.col("cpu_mean") * lasts / MICROS_PER_SECOND).otherwise(0.0)
     usage = trace.groupBy("job_id", F.col("start_time").alias("at")).agg(
-        F.count(F.lit(1)).alias("n_records"), F.sum(seconds).alias("cpu_seconds")
+        F.count(F.lit(1)).alias("n_records"), F.sum(cpu_seconds()).alias("cpu_seconds")
     )
     ends = (
         events.filter(F.col("event_type").isin(*END_EVENTS))
@@ -146,3 +152,51 @@ def duration_quantiles(summaries: DataFrame, ranges: Sequence[tuple[int, int]])
     )
     quantiles = [F.kll_sketch_get_quantile_double("durations", F.lit(q)).alias(name) for name, q in (("p50", 0.5), ("p90", 0.9), ("p99", 0.99))]
     return merged.select("first_day", "last_day", "program", "n_runs", *quantiles)
+
+
+def recommend_memory_reservations(trace: DataFrame, events: DataFrame, percent: int = 98) -> DataFrame:
+    """Memory that a program's tasks should reserve: the least of their peaks that at least
+    ``percent`` per cent of them do not exceed.
+
+    ``reserved_hours`` is what the tasks reserve today, over time, and ``recommended_hours``
+    what they would reserve.  Tasks without a finite ``mem_max``, and jobs without a program,
+    are left out.  Repeated records count in the hours.
+
+    A sketch narrows each program's peaks to about a hundredth around the wanted one; only these are
+    sorted, so a program may have any number of tasks.
+    """
+    if not 1 <= percent <= 100:
+        raise ValueError(f"percent must lie in 1..100, got {percent}")
+    hours = (F.col("end_time") - F.col("start_time")) / HOUR_MICROS
+    reserves = is_finite(F.col("mem_assigned")) & (F.col("end_time") > F.col("start_time"))
+    tasks = trace.groupBy("job_id", "task_index").agg(
+        F.max(F.when(is_finite(F.col("mem_max")), F.col("mem_max"))).alias("peak"),
+        F.sum(F.when(reserves, F.col("mem_assigned") * hours).otherwise(0.0)).alias("reserved_hours"),
+        F.sum(F.when(reserves, hours).otherwise(0.0)).alias("hours"),
+    )
+    tasks = tasks.filter("peak is not null").join(job_programs(events), "job_id")
+    around = [max(percent / 100 - QUANTILE_MARGIN, 0.0), min(percent / 100 + QUANTILE_MARGIN, 1.0)]
+    programs = tasks.groupBy("program").agg(
+        F.count(F.lit(1)).alias("n_tasks"),
+        F.percentile_approx("peak", around, 10_000).alias("around"),
+        F.sum("reserved_hours").alias("reserved_hours"),
+        F.sum("hours").alias("hours"),
+    )
+    # Peaks below the range are counted in one row without a value.
+    peaks = tasks.groupBy("program", "peak").agg(F.count(F.lit(1)).alias("n"))
+    peaks = peaks.join(programs.select("program", "n_tasks", "around"), "program").filter(F.col("peak") <= F.col("around")[1])
+    value = F.when(F.col("peak") >= F.col("around")[0], F.col("peak"))
+    peaks = peaks.groupBy("program", "n_tasks", value.alias("recommended")).agg(F.sum("n").alias("n"))
+    covered = F.sum("n").over(Window.partitionBy("program").orderBy(F.asc_nulls_first("recommended")))
+    enough = peaks.withColumn("n_over", F.col("n_tasks") - covered).filter(
+        F.col("recommended").isNotNull() & (F.col("n_over") * 100 <= F.col("n_tasks") * (100 - percent))
+    )
+    least = enough.groupBy("program").agg(F.min(F.struct("recommended", "n_over")).alias("least"))
+    return programs.join(least, "program").select(
+        "program",
+        "n_tasks",
+        "least.recommended",
+        "least.n_over",
+        "reserved_hours",
+        (F.col("hours") * F.col("least.recommended")).alias("recommended_hours"),
+    )

@@ -22,6 +22,8 @@ from loadprism.schema import (
 )
 
 DELIVERY_COLUMNS = ("source_file", "ingest_ts")
+#: Copies of a record share these, and few other records do.
+TASK_WINDOW = (*WINDOW_KEY, "task_index")
 HOUR_MICROS = 3600 * MICROS_PER_SECOND
 
 
@@ -56,12 +58,6 @@ def time_bucket(column: str, width: int) -> Column:
     return F.expr(f"{column} div {int(width)} - if({column} % {int(width)} < 0, 1, 0)")
 
 
-def _by_window(trace: DataFrame) -> DataFrame:
-    """Rows placed by window, so that grouping by whole records and then by window needs
-    no further shuffle."""
-    return trace.repartition(*WINDOW_KEY)
-
-
 def _record_columns(trace: DataFrame) -> list[str]:
     return [c for c in trace.columns if c not in DELIVERY_COLUMNS]
 
@@ -70,7 +66,7 @@ def duplicate_usage_records(trace: DataFrame) -> DataFrame:
     """Groups of two or more rows equal on every trace field (null = null,
     NaN = NaN), with the number of copies and of distinct delivering files."""
     keys = _record_columns(trace)
-    per_file = _by_window(trace).groupBy(*keys, "source_file").agg(F.count(F.lit(1)).alias("_c"))
+    per_file = trace.repartition(*TASK_WINDOW).groupBy(*keys, "source_file").agg(F.count(F.lit(1)).alias("_c"))
     return (
         per_file.groupBy(*keys)
         .agg(F.sum("_c").alias("n_copies"), F.count(F.lit(1)).alias("n_files"))
@@ -79,14 +75,21 @@ def duplicate_usage_records(trace: DataFrame) -> DataFrame:
     )
 
 
-def deduplicated_records(trace: DataFrame) -> DataFrame:
-    """One row per distinct trace record, ignoring the delivery columns."""
-    return _by_window(trace).dropDuplicates(_record_columns(trace))
+def deduplicated_records(trace: DataFrame, placed_by: tuple[str, ...] = TASK_WINDOW) -> DataFrame:
+    """One row per distinct trace record, ignoring the delivery columns.  Later grouping by
+    ``placed_by`` needs no further shuffle."""
+    return trace.repartition(*placed_by).dropDuplicates(_record_columns(trace))
+
+
+def first_deliveries(trace: DataFrame) -> DataFrame:
+    """One row per distinct trace record with ``loaded_at``, when it was first loaded."""
+    records = trace.repartition(*TASK_WINDOW).groupBy(*_record_columns(trace))
+    return records.agg(F.min("ingest_ts").alias("loaded_at"))
 
 
 def deduplicated_job_profiles(trace: DataFrame) -> DataFrame:
     """Job profiles after collapsing repeated deliveries of the same record."""
-    return profile_records(usage_records(deduplicated_records(trace)))
+    return profile_records(usage_records(deduplicated_records(trace, WINDOW_KEY)))
 
 
 def invalid_durations(trace: DataFrame) -> DataFrame:

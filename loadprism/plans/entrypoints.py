@@ -13,11 +13,12 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loadprism.operators import capacity, clustering, forecast, kmeans, prepare, programs, quality, saved, shares, sweep
+from loadprism.operators import attempts, capacity, clustering, forecast, kmeans, prepare, programs, quality, saved, shares, sweep
 from loadprism.plans import batch, incremental, quarantine
+from loadprism.plans.billing import UsageLedger
 from loadprism.plans.exports import UsageTable
 from loadprism.plans.profiling import cluster, combined_records, line_records, profile, profile_trace
-from loadprism.schema import FEATURES, METRICS
+from loadprism.schema import DAY_MICROS, FEATURES, METRICS
 from loadprism.sinks import outputs, write_table
 from loadprism.sources.centroid_text import parse_saved_centroids
 from loadprism.session import materialize, run_folder
@@ -267,6 +268,35 @@ def returning_jobs_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.returning_jobs_by_day(_trace(spark, data_dir))
 
 
+def job_attempts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each attempt to run a job with its wait, outcome and CPU time, to study queueing and
+    restarts."""
+    return attempts.job_attempts(_trace(spark, data_dir), read_table(spark, data_dir, "job_events"))
+
+
+def recommend_memory_reservations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Memory that the tasks of each program should reserve, against what they reserve
+    today."""
+    return programs.recommend_memory_reservations(_trace(spark, data_dir), read_table(spark, data_dir, "job_events"))
+
+
+def find_slow_machines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much slower each machine runs its programs than others do, to find those to repair
+    or drain."""
+    return capacity.find_slow_machines(_trace(spark, data_dir), read_table(spark, data_dir, "job_events"))
+
+
+def bill_usage_by_owner(spark: SparkSession, data_dir: str) -> DataFrame:
+    """CPU and memory hours per trace day and owner, billed in a fresh ledger: once after a week,
+    then for all that was loaded, with corrections of the first bills."""
+    trace, events = _trace(spark, data_dir), read_table(spark, data_dir, "job_events")
+    ledger = UsageLedger(spark, run_folder(spark, "usage_bills"))
+    loaded = ledger.all_loaded(trace)
+    for until in (7 * DAY_MICROS, loaded if loaded is not None else 7 * DAY_MICROS):
+        ledger.bill(trace, events, until)
+    return ledger.totals()
+
+
 def forecast_job_cpu(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predicted and actual total CPU usage of a quarter of the jobs, from their first five
     minutes, to place large jobs early."""

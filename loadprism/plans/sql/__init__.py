@@ -1,6 +1,6 @@
 """Reference SQL (DuckDB dialect) stating what several reports return.
 
-Each file reads the views ``task_usage``, ``usage_lines`` and
+Each file reads the views ``task_usage``, ``job_events``, ``usage_lines`` and
 ``saved_centroid_lines`` and is used by the tests to cross-check the Spark
 plans.
 """

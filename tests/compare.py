@@ -53,7 +53,7 @@ def assert_rows_match(actual: Iterable[Sequence], expected: Iterable[Sequence],
         assert all(_close(p, q, rel) for p, q in zip(x, y)), f"row {i}: {x} != {y}"
 
 
-def duckdb_rows(data_dir: str, sql: str, tables=("task_usage", "usage_lines", "saved_centroid_lines", "lineitem")):
+def duckdb_rows(data_dir: str, sql: str, tables=("task_usage", "usage_lines", "saved_centroid_lines", "job_events", "lineitem")):
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
     for t in tables:

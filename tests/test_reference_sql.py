@@ -32,6 +32,10 @@ REPORTS = {
     "rollup_totals_check": q.rollup_totals_check,
     "top_jobs_by_records": q.top_jobs_by_records,
     "cluster_load_by_window": q.cluster_load_by_window,
+    "job_attempts": q.job_attempts,
+    "bill_usage_by_owner": q.bill_usage_by_owner,
+    "recommend_memory_reservations": q.recommend_memory_reservations,
+    "find_slow_machines": q.find_slow_machines,
     "usage_in_seconds": q.usage_in_seconds,
     "parse_usage_lines": q.parse_usage_lines_report,
     "line_job_windows": q.line_job_windows,
