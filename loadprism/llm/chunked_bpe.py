@@ -74,7 +74,6 @@ class ChunkedEncoder:
             self._chunks.clear()
             self._chars = 0
         new = {c: self.encoder.pieces(c) for c in chunks if c not in self._chunks}
-        self.encoder.learn(p for pieces in new.values() for p in pieces[1:-1])
         for chunk, pieces in new.items():
             last = pieces[-1] if len(pieces) > 1 else ""
             self._chunks[chunk] = (pieces[0], self.encoder.join(pieces[1:-1]), last)
@@ -98,7 +97,6 @@ class ChunkedEncoder:
         chunks = [[] if w or not t else split_chunks(t) for t, w in zip(texts, whole, strict=True)]
         self._learn({c for found in chunks for c in found})
         parts = [self._parts(found) for found in chunks]
-        self.encoder.learn(p for found in parts for part in found if isinstance(part, list) for p in part)
         return [
             self.encoder.encode_plain([text])[0] if w
             else b"".join(p if isinstance(p, bytes) else self.encoder.join(p) for p in found)

@@ -1,9 +1,8 @@
 """Exact tokenization that encodes each distinct piece of text once per worker.
 
-A text is cut before every run of ASCII white space, which no pre-tokenizer of
-the supported kinds joins to the characters before it.  Natural text repeats
-its words, so nearly all pieces come from the cache; the rest go to the
-tokenizer in one batch.  A tokenizer or text for which such cuts are not known
+A text is cut before runs of white space that start with a blank or a line break,
+which no pre-tokenizer of the supported kinds joins to the characters before them.
+Natural text repeats its words, so most pieces come from the cache.  A tokenizer or text for which such cuts are not known
 to be safe is encoded whole.
 """
 
@@ -12,19 +11,18 @@ from __future__ import annotations
 import functools
 import os
 import re
-from collections.abc import Iterable, Iterator, Sequence
+from array import array
+from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
 
-#: White space (in front) and what follows it, but a full stop or comma after a digit or a
-#: Latin letter starts a new piece; white space that ends a text stands alone.  Some other
-#: letters, such as the capital I with a dot, turn into a letter and a mark, which joins the stop.
-PIECES = re.compile(
-    r"[ \t\n\r\f\v]*(?:[^ \t\n\r\f\v.,]+(?:(?<![0-9A-Za-zÀ-ÖØ-öø-ÿ])[.,][^ \t\n\r\f\v]*)?|[.,][^ \t\n\r\f\v]*)|[ \t\n\r\f\v]+"
-)
+#: Marks that are no cuts: those within white space, and those before a full stop or comma that
+#: does not follow a digit or a Latin letter.  Some other letters, such as the capital I with a
+#: dot, turn into a letter and a mark, which joins the stop.
+NO_CUT = re.compile("\0(?:(?<=[ \t\n\r\f\v]\0)|(?=[.,])(?<![0-9A-Za-zÀ-ÖØ-öø-ÿ]\0))")
 #: Pieces that are one word to the tokenizer, which its merges alone can encode.
-SINGLE_WORD = re.compile(r" ?[A-Za-z]+")
+SINGLE_WORD = re.compile(" ?[A-Za-zÀ-ÖØ-öø-ÿ]+")
 #: Other white space may form one run with ASCII white space across a cut.
 OTHER_SPACE = re.compile("[\\x1c-\\x1f\\x85\\xa0\\u1680\\u2000-\\u200b\\u2028\\u2029\\u202f\\u205f\\u2060\\u3000\\ufeff]")
 #: Pieces kept per worker; a full cache starts anew.
@@ -33,28 +31,52 @@ MAX_CACHED = 1_000_000
 PROBE = "It's  12 o'clock,\n\n\t (ÉTÉ) été end.Next <|endoftext|> a  \n b\r\nc 中文 !!  "
 
 
+class PieceIds(dict):
+    """Ids of each piece, found when it is first asked for."""
+
+    def __init__(self, encode: Callable[[str], bytes], most: int):
+        super().__init__()
+        self._encode, self._most = encode, most
+
+    def __missing__(self, piece: str) -> bytes:
+        if len(self) >= self._most:
+            self.clear()
+        self[piece] = ids = self._encode(piece)
+        return ids
+
+
 class TextEncoder:
     """``tokenizers`` ids of whole texts, as little-endian unsigned 32-bit bytes."""
 
     def __init__(self, path: str, max_cached: int = MAX_CACHED):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a worker per core
-        from tokenizers import Tokenizer
+        from tokenizers import Tokenizer, pre_tokenizers
 
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
-        self._cache: dict[str, bytes] = {}
-        self._max_cached = max_cached
-        pieces = PIECES.findall(PROBE)
-        self.cuts = b"".join(self.encode_plain(pieces)) == self.encode_plain([PROBE])[0]
-        probes = [" Hello", "hello", " THE", "a", "I", " Tokenization"]
+        self._cache = PieceIds(self._encode_piece, max_cached)
+        self._model, self._form = self.tokenizer.model, None
+        self.cuts = True
+        self.cuts = b"".join(self.encode_plain(self.pieces(PROBE))) == self.encode_plain([PROBE])[0]
+        byte_level = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
+
+        def letters(word: str) -> str:
+            return word.replace(" ", "\u0120") if word.isascii() else byte_level.pre_tokenize_str(word)[0][0]
+
+        probes = [" Hello", "hello", " THE", "a", " I", " Tokenization", " Été", "çà", " STRAßE"]
         plain = self.encode_plain(probes)
-        forms = (lambda p: p.replace(" ", "\u0120"), lambda p: p.strip().lower())  # byte-level; lower-case words
+        forms = (letters, lambda p: letters(p.strip().lower()))  # words with their blank; lower-case words
         self._form = next((f for f in forms if [self._merge(f(p)) for p in probes] == plain), None)
 
     def _merge(self, word: str) -> bytes:
         """Ids of one word in the form that the tokenizer's model takes."""
-        return np.array([t.id for t in self.tokenizer.model.tokenize(word)], "<u4").tobytes()
+        return array("I", [t.id for t in self._model.tokenize(word)]).tobytes()
+
+    def _encode_piece(self, piece: str) -> bytes:
+        if self._form and SINGLE_WORD.fullmatch(piece):
+            return self._merge(self._form(piece))
+        return array("I", self.tokenizer.encode(piece, add_special_tokens=False).ids).tobytes()
 
     def encode_plain(self, texts: Sequence[str]) -> list[bytes]:
         """Each text encoded by the tokenizer itself."""
@@ -63,39 +85,24 @@ class TextEncoder:
 
     def divides(self, text: str) -> bool:
         """Whether the text may be cut before its runs of ASCII white space."""
-        return self.cuts and not OTHER_SPACE.search(text)
+        return self.cuts and "\0" not in text and not OTHER_SPACE.search(text)
 
     def pieces(self, text: str) -> list[str]:
         """The text in pieces that encode independently of each other."""
-        return PIECES.findall(text) if self.divides(text) else [text]
-
-    def learn(self, pieces: Iterable[str]) -> None:
-        """Encode the pieces that the cache lacks."""
-        wanted = set(pieces)
-        if len(self._cache) > self._max_cached:
-            self._cache.clear()
-        new = [p for p in wanted if p not in self._cache]
-        if self._form:
-            words = [p for p in new if SINGLE_WORD.fullmatch(p)]
-            self._cache.update((w, self._merge(self._form(w))) for w in words)
-            new = [p for p in new if p not in self._cache]
-        for start in range(0, len(new), 10_000):
-            part = new[start : start + 10_000]
-            self._cache.update(zip(part, self.encode_plain(part), strict=True))
+        if not self.divides(text):
+            return [text]
+        for start in " \n.,":
+            text = text.replace(start, "\0" + start)
+        return NO_CUT.sub("", text).removeprefix("\0").split("\0")
 
     def join(self, pieces: Sequence[str]) -> bytes:
         """Ids of pieces that follow each other."""
-        try:
-            return b"".join(map(self._cache.__getitem__, pieces))
-        except KeyError:
-            self.learn(pieces)
-            return b"".join(map(self._cache.__getitem__, pieces))
+        return b"".join(map(self._cache.__getitem__, pieces))
 
     def encode(self, texts: Sequence[str]) -> list[bytes]:
         """Ids of each whole text."""
-        cut = [self.pieces(t) for t in texts]
-        self.learn(p for pieces in cut if len(pieces) > 1 for p in pieces)
-        return [self.join(p) if len(p) > 1 else self.encode_plain(p)[0] if p else b"" for p in cut]
+        cut = map(self.pieces, texts)
+        return [self.join(p) if len(p) > 1 else self.encode_plain(p)[0] for p in cut]
 
 
 @functools.lru_cache(maxsize=2)
