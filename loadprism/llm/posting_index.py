@@ -3,8 +3,9 @@
 Balanced k-means on a bounded sample gives the lists' centroids.  Every vector
 is posted to its nearest list and, near a boundary, to others almost as near.  A
 small graph over the centroids, held in memory, finds a vector's nearest lists;
-a query reads those whose distance is within a ratio of the nearest one's, and
-more until they hold enough vectors.
+a query reads those whose distance is within a ratio of the nearest one's, up to
+a number that does not grow with the table, and more only where they hold too few
+vectors.
 
 Inner product becomes distance by one more coordinate that gives all vectors the
 same length.  Vectors that are null, zero, of another length than most, or that
@@ -27,10 +28,10 @@ PER_LIST = 500
 MAX_LISTS = 4_096
 SAMPLE_PER_LIST = 20
 #: A vector is posted to lists at most this much farther than the nearest, and to so many at most.
-POST_RATIO, MAX_POSTS = 1.05, 3
-#: A query reads lists at most this much farther than the nearest.
-READ_RATIO = 1.35
-#: Rows of a list, and queries to it, that one task takes at once.
+POST_RATIO, MAX_POSTS = 1.1, 4
+#: A query reads lists at most this much farther than the nearest, and so many at least and at most.
+READ_RATIO, MIN_READS, MAX_READS = 1.18, 4, 16
+#: Rows of a list, and queries to it, that one task takes at once; longer ones are dealt to several.
 SHARD = 20_000
 
 
@@ -69,26 +70,41 @@ class CentroidGraph:
         self.links = np.hstack([order, random.integers(0, n, (n, far))])  # far links join distant groups
         self.entries = random.permutation(n)[: max(8, int(2 * n**0.5))]
 
-    def search(self, vectors: np.ndarray, width: int = 48) -> tuple[np.ndarray, np.ndarray]:
-        """The ``width`` nearest centroids found for each vector, nearest first, and their distances."""
-        rows, n = np.arange(len(vectors)), len(self.centroids)
+    def search(self, vectors: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
+        """The ``width`` nearest centroids found for each vector, nearest first, and their distances.
+
+        Every step walks on from the four nearest centroids of each vector not yet left.
+        """
+        n = len(self.centroids)
         width = min(width, n)
-        found = np.full((len(vectors), n), np.inf, np.float32)
-        found[:, self.entries] = _distances(vectors, self.centroids[self.entries])
-        walked = np.zeros(found.shape, bool)
+        met = np.zeros((len(vectors), n), np.int32)  # the number of the pair that met a centroid first
+        met[:, self.entries] = -1
+        nodes = np.broadcast_to(self.entries, (len(vectors), len(self.entries)))
+        distance = _distances(vectors, self.centroids[self.entries])
+        left = np.zeros(nodes.shape, bool)
         while True:
-            best = np.argpartition(found, width - 1, axis=1)[:, :width]
-            distance = np.where(walked[rows[:, None], best], np.inf, found[rows[:, None], best])
-            active = np.flatnonzero(np.isfinite(distance.min(axis=1)))
-            if not len(active):
-                order = np.take_along_axis(found, best, 1).argsort(axis=1)
-                best = np.take_along_axis(best, order, 1)
-                return best, np.take_along_axis(found, best, 1)
-            nodes = best[active, distance[active].argmin(axis=1)]
-            walked[active, nodes] = True
-            links = self.links[nodes]
-            gaps = self.centroids[links] - vectors[active, None, :]
-            found[active[:, None], links] = np.sqrt((gaps**2).sum(axis=2))
+            order = distance.argsort(axis=1)[:, :width]
+            nodes, distance, left = (np.take_along_axis(a, order, 1) for a in (nodes, distance, left))
+            step = ~left & np.isfinite(distance)
+            step &= step.cumsum(axis=1) <= 4
+            row, at = np.nonzero(step)
+            if not len(row):
+                return nodes, distance
+            left |= step
+            to, row = self.links[nodes[row, at]].ravel(), np.repeat(row, self.links.shape[1])
+            new = met[row, to] == 0
+            row, to = row[new], to[new]
+            pair = np.arange(1, len(row) + 1)
+            met[row, to] = pair
+            first = met[row, to] == pair  # two centroids may lead to the same one
+            row, to = row[first], to[first]
+            nth = np.arange(len(row)) - np.searchsorted(row, row)
+            more = (len(vectors), nth.max(initial=-1) + 1)
+            added, far = np.zeros(more, nodes.dtype), np.full(more, np.inf, distance.dtype)
+            added[row, nth] = to
+            far[row, nth] = np.sqrt(((self.centroids[to] - vectors[row]) ** 2).sum(axis=1))
+            nodes, distance = np.hstack([nodes, added]), np.hstack([distance, far])
+            left = np.hstack([left, np.zeros(more, bool)])
 
 
 def usable_vectors(table: DataFrame, id_col: str, vector_col: str) -> DataFrame:
@@ -118,14 +134,14 @@ def nearest_neighbours(
 
     share = SAMPLE_PER_LIST * lists / max(size.n, 1)
     drawn = rows.filter(F.pmod(F.xxhash64("vec_id"), F.lit(1 << 30)) < share * (1 << 30)).orderBy("vec_id")
-    sample = [r.vector for r in drawn.select("vector").limit(2 * SAMPLE_PER_LIST * lists).collect()]
+    sample = drawn.select("vector").limit(2 * SAMPLE_PER_LIST * lists).toArrow().column(0).combine_chunks()
     empty = "query_id long, rank int, vec_id long, score double"
-    if not sample:
+    if not len(sample):
         if not size.n:
             return table.sparkSession.createDataFrame([], empty)
-        sample = [rows.first().vector]
-    sample = lifted(np.array(sample))
-    graph = CentroidGraph(balanced_centroids(sample, min(lists, len(sample))))
+        sample = rows.select("vector").limit(1).toArrow().column(0).combine_chunks()
+    known = lifted(sample.flatten().to_numpy().reshape(len(sample), -1))
+    graph = CentroidGraph(balanced_centroids(known, min(lists, len(known))))
 
     def batches_of(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:
         for batch in batches:
@@ -157,21 +173,34 @@ def nearest_neighbours(
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part, vectors in batches_of(batches):
             queries = np.hstack([vectors, np.zeros((len(vectors), 1))]).astype(np.float32)
-            found, distance = graph.search(queries, max(64, len(own) // 4))
+            found, distance = graph.search(queries, MAX_READS)
             before = np.cumsum(own[found], axis=1) - own[found]
             short = before[:, -1] + own[found[:, -1]] <= 2 * k
             if short.any():  # the lists found hold too few vectors: rank all lists
                 found = _distances(queries, graph.centroids).argsort(axis=1)
                 distance = _distances(queries, graph.centroids)[np.arange(len(queries))[:, None], found]
                 before = np.cumsum(own[found], axis=1) - own[found]
-            keep = (distance <= READ_RATIO * distance[:, :1]) | (before <= 2 * k)
+            keep = distance <= READ_RATIO * distance[:, :1]
+            keep[:, :MIN_READS] = True
+            keep[:, MAX_READS:] = False
+            keep |= before <= 2 * k
             yield repeated(part, keep, found)
 
-    asked = source.filter(is_query).mapInArrow(read, schema)
-    shards = F.coalesce(*[F.when(F.col("list") == r.list, -(-r.n // SHARD)) for r in counts if r.n > SHARD], F.lit(1))
-    spread = F.pmod(F.xxhash64("vec_id"), shards).cast("int")
-    kept = posts.select("list", spread.alias("shard"), "vec_id", "vector")
-    asked = asked.select("list", F.explode(F.sequence(F.lit(0), (shards - 1).cast("int"))).alias("shard"), "vec_id", "vector")
+    asked = materialize(source.filter(is_query).mapInArrow(read, schema), "list_queries")
+    reads = asked.groupBy("list").agg(F.count("*").alias("n")).collect()  # a row a list
+
+    def dealt(side: DataFrame, own_sizes: list, own_part: str, other_sizes: list, other_part: str) -> DataFrame:
+        """The rows of one side, each in one part of its list, for every part of the other side."""
+        own_parts, other_parts = (
+            F.coalesce(*[F.when(F.col("list") == r.list, -(-r.n // SHARD)) for r in sizes if r.n > SHARD], F.lit(1))
+            for sizes in (own_sizes, other_sizes)
+        )
+        part = F.pmod(F.xxhash64("vec_id"), own_parts).cast("int").alias(own_part)
+        others = F.explode(F.sequence(F.lit(0), (other_parts - 1).cast("int"))).alias(other_part)
+        return side.select("list", part, others, "vec_id", "vector")
+
+    kept = dealt(posts, counts, "shard", reads, "share")
+    asked = dealt(asked, reads, "share", counts, "shard")
 
     def search(queries: pd.DataFrame, posted: pd.DataFrame) -> pd.DataFrame:
         found = []
@@ -190,7 +219,7 @@ def nearest_neighbours(
                 found.append(pd.DataFrame({"query_id": own_ids[q[order]], "vec_id": ids[v[order]], "score": exact[order]}))
         return pd.concat(found) if found else pd.DataFrame({"query_id": [], "vec_id": [], "score": []})
 
-    pairs = asked.groupBy("list", "shard").cogroup(kept.groupBy("list", "shard"))
+    pairs = asked.groupBy("list", "shard", "share").cogroup(kept.groupBy("list", "shard", "share"))
     near = pairs.applyInPandas(search, "query_id long, vec_id long, score double")
     near = near.groupBy("query_id", "vec_id").agg(F.max("score").alias("score"))
     ranked = near.withColumn("rank", F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")))
