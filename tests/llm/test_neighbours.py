@@ -42,3 +42,13 @@ def test_nearest_neighbours(spark):
     few = nearest_neighbours(table.filter("vec_id < 4 or vec_id >= 2000"), "vec_id % 20 = 0").collect()
     assert sorted(r.vec_id for r in few) == [1, 2, 3]
     assert nearest_neighbours(table.filter("false"), "vec_id % 20 = 0").count() == 0
+
+
+def test_long_lists_are_dealt_to_several_tasks(spark, monkeypatch):
+    draw = np.random.default_rng(6)
+    vectors = draw.normal(size=(700, 8))
+    vectors[:250] = vectors[0]  # a very common vector
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, embedding array<double>")
+    whole = nearest_neighbours(table, "vec_id % 5 = 0").collect()
+    monkeypatch.setattr("loadprism.llm.posting_index.SHARD", 40)
+    assert sorted(nearest_neighbours(table, "vec_id % 5 = 0").collect()) == sorted(whole)
