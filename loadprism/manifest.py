@@ -1,6 +1,6 @@
 """The current files of a table that changes part by part.
 
-A table is a set of named parts, each in a folder of its own.  A change writes new
+A table is a set of named parts, each in one or more folders of its own.  A change writes new
 folders and then commits their names in one small file, so a reader sees all of it or
 none, parts that no change touches keep their files, and a change that stopped half-way
 leaves only folders that nothing names.  One writer at a time may commit.
@@ -9,9 +9,10 @@ leaves only folders that nothing names.  One writer at a time may commit.
 from __future__ import annotations
 
 import uuid
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
 
 from loadprism.sinks import path_exists
 
@@ -27,14 +28,17 @@ class Manifest:
         rows = spark.read.schema(SCHEMA).json(self._log).collect() if path_exists(spark, self._log) else []
         self._number = 0
         self.batches: dict[str, None] = {}  # in the order they finished
-        self.parts: dict[str, str] = {}
+        self.parts: dict[str, tuple[str, ...]] = {}
         for row in sorted(rows, key=lambda r: r.number):  # one short row a batch
-            self._apply(row.batch, {p.name: p.folder for p in row.parts})
+            self._apply(row.batch, [(p.name, p.folder) for p in row.parts])
 
-    def _apply(self, batch: str, changes: dict[str, str | None]) -> None:
+    def _apply(self, batch: str, changes: Iterable[tuple[str, str | None]]) -> None:
         self._number += 1
         self.batches[batch] = None
-        self.parts = {name: folder for name, folder in (self.parts | changes).items() if folder}
+        changed: dict[str, tuple[str, ...]] = {}
+        for name, folder in changes:
+            changed[name] = (*changed.get(name, ()), *([folder] if folder else []))
+        self.parts = {name: folders for name, folders in (self.parts | changed).items() if folders}
 
     def new_folder(self) -> str:
         """A folder name, relative to the table, that no part has used."""
@@ -43,16 +47,25 @@ class Manifest:
     def path(self, folder: str) -> str:
         return f"{self.root}/{folder}"
 
-    def commit(self, batch: str, changes: dict[str, str | None]) -> None:
-        """Record that ``batch`` is finished and where the parts it changed now lie;
-        a part without a folder is gone."""
-        row = (self._number, batch, sorted(changes.items()))
-        self.spark.createDataFrame([row], SCHEMA).coalesce(1).write.mode("append").json(self._log)
-        self._apply(batch, changes)
+    def commit(self, batch: str | Sequence[str], changes: Mapping[str, str | Sequence[str] | None]) -> None:
+        """Record that ``batch`` (or each of several) is finished and where the parts it changed
+        now lie; a part without a folder is gone."""
+        names = [batch] if isinstance(batch, str) else list(batch)
+        folders = [
+            (name, folder)
+            for name, value in sorted(changes.items())
+            for folder in ([value] if value is None or isinstance(value, str) else value)
+        ]
+        # All in one file, so that the batches count together.
+        rows = [(self._number + i, name, [] if i else folders) for i, name in enumerate(names)]
+        self.spark.createDataFrame(rows, SCHEMA).coalesce(1).write.mode("append").json(self._log)
+        for _, name, moved in rows:
+            self._apply(name, moved)
 
-    def read(self, schema: str | None = None, names: Iterable[str] | None = None) -> DataFrame:
+    def read(self, schema: str | T.StructType | None = None, names: Iterable[str] | None = None) -> DataFrame:
         """The rows of the named parts (default: of all); without a part, ``schema`` is needed."""
-        folders = sorted({self.path(self.parts[name]) for name in (self.parts if names is None else names)})
+        wanted = self.parts if names is None else names
+        folders = sorted({self.path(folder) for name in wanted for folder in self.parts[name]})
         if not folders:
             return self.spark.createDataFrame([], schema)
         return (self.spark.read.schema(schema) if schema else self.spark.read).parquet(*folders)

@@ -32,7 +32,9 @@ def _table(rows: DataFrame) -> DataFrame:
     return rows.select(*VALUES, time_bucket("start_time", DAY_MICROS).alias("trace_day"), "n_lines")
 
 
-EXPORTED_RECORDS = StateSpec(keys=VALUES, merged={"n_lines": F.sum}, at="start_time", partials=_records, result=_table)
+EXPORTED_RECORDS = StateSpec(
+    keys=VALUES, merged={"n_lines": F.sum}, at="start_time", partials=_records, result=_table, folders=1
+)
 
 
 def typed_lines(lines: DataFrame) -> DataFrame:

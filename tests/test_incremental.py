@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime
 import os
+from dataclasses import replace
 
 import pytest
 from pyspark.errors import PySparkException
@@ -11,8 +12,14 @@ from pyspark.sql import functions as F
 
 from loadprism.operators import quality, rollups
 from loadprism.operators.prepare import usage_records
-from loadprism.plans.incremental import JOB_PROFILES, KeyedState, incremental_job_profiles, resume_line_profiles
+from loadprism.plans.incremental import (
+    JOB_PROFILES,
+    KeyedState,
+    incremental_job_profiles,
+    resume_line_profiles,
+)
 from loadprism.plans.profiling import line_records, profile, profile_trace
+from loadprism.schema import DAY_MICROS, METRICS
 from loadprism.sources.tables import read_task_usage
 from loadprism.streaming import profiles as sp
 from tests.compare import assert_rows_match
@@ -176,3 +183,30 @@ def test_stream_line_profiles_resume_without_rereading(spark, scratch):
     assert len(KeyedState(spark, state, JOB_PROFILES).finished()) == 2
     expected = profile(line_records(_lines(spark, {**first, **second})).drop("file_name", "line_no")).jobs
     assert_rows_match(result.select(*PROFILE_COLS).collect(), expected.select(*PROFILE_COLS).collect())
+
+
+def _usage(spark, rows):
+    """Made-up records of (start, end, job, CPU)."""
+    values = [(start, end, job, *[cpu] * len(METRICS)) for start, end, job, cpu in rows]
+    return spark.createDataFrame(values, ", ".join(["start_time long, end_time long, job_id long", *[f"{m} double" for m in METRICS]]))
+
+
+BATCHES = [
+    [(0, 300, 1, 1.0), (0, 300, 2, 1.0), (300, 600, None, 1.0)],
+    [(0, 300, 1, 2.0), (300, 600, 1, 1.0), (300, 600, None, 2.0), (DAY_MICROS, DAY_MICROS + 5, 2, 1.0)],
+    [(0, 300, 1, 4.0), (0, 300, 3, 1.0), (-5, 300, 3, 1.0)],
+    [(0, 300, 2, 8.0), (300, 600, 1, 1.0)],
+]
+
+
+def test_batches_add_to_a_day_without_rewriting_it(spark, scratch):
+    state = KeyedState(spark, scratch, replace(JOB_PROFILES, folders=2))
+    for number, rows in enumerate(BATCHES):
+        before = state.manifest.parts.get("state/0", ())
+        state.apply(usage_records(_usage(spark, rows)), str(number))
+        after = state.manifest.parts["state/0"]
+        assert after[:-1] == before if number != 2 else len(after) == 1  # the third folder is one too many
+    everything = _usage(spark, [row for rows in BATCHES for row in rows])
+    assert_rows_match(state.result().select(*PROFILE_COLS).collect(), profile_trace(everything).jobs.select(*PROFILE_COLS).collect())
+    assert state.rows().count() == 7
+    assert KeyedState(spark, scratch, JOB_PROFILES).manifest.parts == state.manifest.parts
