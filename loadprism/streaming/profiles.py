@@ -21,6 +21,10 @@ from loadprism.plans.incremental import CLUSTER_LOAD, JOB_PROFILES, KeyedState,
 from loadprism.sources.lines import parse_usage_lines
 
 
+#: Bytes of files that a micro-batch takes, unless told a number of files: every batch has a
+#: fixed cost, so many small files share one.
+BATCH_BYTES = 1 << 30
+
 #: Batch that gives a stream without any rows its empty result.
 NO_INPUT = "no-input"
 
@@ -54,9 +58,15 @@ def _run(
     return state
 
 
-def read_usage_stream(spark: SparkSession, landing: str, schema: T.StructType, files_per_batch: int = 1) -> DataFrame:
+def _batch_limit(files_per_batch: int | None) -> dict[str, int]:
+    return {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {"maxBytesPerTrigger": BATCH_BYTES}
+
+
+def read_usage_stream(
+    spark: SparkSession, landing: str, schema: T.StructType, files_per_batch: int | None = None
+) -> DataFrame:
     """Parquet files of typed trace records as they land in ``landing``."""
-    return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(landing)
+    return spark.readStream.schema(schema).options(**_batch_limit(files_per_batch)).parquet(landing)
 
 
 def read_line_stream(spark: SparkSession, landing: str, suffix: str = "*.csv", files_per_batch: int = 1) -> DataFrame:

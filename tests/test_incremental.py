@@ -210,3 +210,13 @@ def test_batches_add_to_a_day_without_rewriting_it(spark, scratch):
     assert_rows_match(state.result().select(*PROFILE_COLS).collect(), profile_trace(everything).jobs.select(*PROFILE_COLS).collect())
     assert state.rows().count() == 7
     assert KeyedState(spark, scratch, JOB_PROFILES).manifest.parts == state.manifest.parts
+
+
+def test_small_trace_files_share_a_micro_batch(spark, scratch):
+    for rows in BATCHES:
+        _usage(spark, rows).coalesce(1).write.mode("append").parquet(f"{scratch}/landing")
+    everything = _usage(spark, [row for rows in BATCHES for row in rows])
+    stream = sp.read_usage_stream(spark, f"{scratch}/landing", everything.schema)
+    counts = sp.stream_class_counts(spark, stream, f"{scratch}/s", f"{scratch}/c")
+    assert sorted(map(tuple, counts.collect())) == sorted(map(tuple, profile_trace(everything).class_counts.collect()))
+    assert len(KeyedState(spark, f"{scratch}/s", JOB_PROFILES).finished()) == 1
