@@ -69,14 +69,16 @@ def read_usage_stream(
     return spark.readStream.schema(schema).options(**_batch_limit(files_per_batch)).parquet(landing)
 
 
-def read_line_stream(spark: SparkSession, landing: str, suffix: str = "*.csv", files_per_batch: int = 1) -> DataFrame:
+def read_line_stream(
+    spark: SparkSession, landing: str, suffix: str = "*.csv", files_per_batch: int | None = None
+) -> DataFrame:
     """Whole CSV files landing anywhere under ``landing`` as ``file_name, value``;
     files not matching ``suffix`` are never read."""
     return (
         spark.readStream.format("text")
         .option("pathGlobFilter", suffix)
         .option("recursiveFileLookup", "true")
-        .option("maxFilesPerTrigger", files_per_batch)
+        .options(**_batch_limit(files_per_batch))
         .load(landing)
         .select(F.col("_metadata.file_path").alias("file_name"), F.col("value"))
     )

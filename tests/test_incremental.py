@@ -220,3 +220,16 @@ def test_small_trace_files_share_a_micro_batch(spark, scratch):
     counts = sp.stream_class_counts(spark, stream, f"{scratch}/s", f"{scratch}/c")
     assert sorted(map(tuple, counts.collect())) == sorted(map(tuple, profile_trace(everything).class_counts.collect()))
     assert len(KeyedState(spark, f"{scratch}/s", JOB_PROFILES).finished()) == 1
+
+
+def test_small_line_files_share_a_micro_batch(spark, scratch):
+    # Made-up export files.
+    os.makedirs(f"{scratch}/export")
+    files = {f"{n}.csv": [f"0,300,{n % 2},0,0,1"] for n in range(5)}
+    for name, values in files.items():
+        with open(f"{scratch}/export/{name}", "w") as file:
+            file.write("\n".join(values) + "\n")
+    result = sp.stream_line_profiles(spark, sp.read_line_stream(spark, f"{scratch}/export"), f"{scratch}/s", f"{scratch}/c")
+    expected = profile(line_records(_lines(spark, files))).jobs
+    assert_rows_match(result.select(*PROFILE_COLS).collect(), expected.select(*PROFILE_COLS).collect())
+    assert len(KeyedState(spark, f"{scratch}/s", JOB_PROFILES).finished()) == 1
