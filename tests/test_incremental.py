@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from loadprism.operators import quality, rollups
 from loadprism.operators.prepare import usage_records
 from loadprism.plans.incremental import (
+    CLUSTER_LOAD,
     JOB_PROFILES,
     KeyedState,
     incremental_job_profiles,
@@ -212,6 +213,15 @@ def test_batches_add_to_a_day_without_rewriting_it(spark, scratch):
     assert KeyedState(spark, scratch, JOB_PROFILES).manifest.parts == state.manifest.parts
 
 
+def test_cluster_load_counts_a_job_once_over_batches(spark, scratch):
+    state = KeyedState(spark, scratch, CLUSTER_LOAD)
+    for number, rows in enumerate(BATCHES):
+        state.apply(_usage(spark, rows), str(number))
+    everything = _usage(spark, [row for rows in BATCHES for row in rows])
+    assert_rows_match(state.result().collect(), quality.cluster_load_by_window(everything).collect())
+    assert len(state.manifest.parts["state/0"]) == len(BATCHES)
+
+
 def test_small_trace_files_share_a_micro_batch(spark, scratch):
     for rows in BATCHES:
         _usage(spark, rows).coalesce(1).write.mode("append").parquet(f"{scratch}/landing")
