@@ -16,6 +16,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -46,15 +47,18 @@ def features(text: str) -> np.ndarray:
 
 
 class OneVersusOne:
-    """A model for each pair of classes; the class that wins most pairs is the answer."""
+    """A model for each pair of classes; the class that wins most pairs is the answer.
 
-    def __init__(self, rows: np.ndarray, names: np.ndarray):
-        self.classes = sorted(set(names))
+    Rows end in a 1 for the bias; ``own`` numbers those to learn from.
+    """
+
+    def __init__(self, rows: np.ndarray, names: np.ndarray, own: np.ndarray):
+        self.classes = sorted(set(names[own]))
         self.pairs = list(itertools.combinations(range(len(self.classes)), 2))
-        self.weights = np.zeros((len(self.pairs), rows.shape[1] + 1), np.float32)
+        self.weights = np.zeros((len(self.pairs), rows.shape[1]), np.float32)
         for k, (a, b) in enumerate(self.pairs):
-            first, second = names == self.classes[a], names == self.classes[b]
-            self.weights[k] = fit_hinge(rows[first | second], first[first | second])
+            chosen = own[(names[own] == self.classes[a]) | (names[own] == self.classes[b])]
+            self.weights[k] = fit_hinge(rows, names[chosen] == self.classes[a], chosen)
 
     def predict(self, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Index of the winning class and its confidence against its closest rival."""
@@ -72,12 +76,12 @@ class OneVersusOne:
 
 
 class LanguageModel:
-    """Family, then language within the family."""
+    """Family, then language within the family.  Rows to learn from end in a 1 for the bias."""
 
     def __init__(self, rows: np.ndarray, languages: np.ndarray):
         family = np.array([FAMILY_OF.get(x, x) for x in languages])
-        self.family = OneVersusOne(rows, family)
-        self.within = [OneVersusOne(rows[family == f], languages[family == f]) for f in self.family.classes]
+        self.family = OneVersusOne(rows, family, np.arange(len(rows)))
+        self.within = [OneVersusOne(rows, languages, np.flatnonzero(family == f)) for f in self.family.classes]
 
     def predict(self, texts: list[str]) -> tuple[list[str], np.ndarray]:
         """Language and score (0 to 1) of each text."""
@@ -108,11 +112,17 @@ def fit_languages(labelled: DataFrame) -> LanguageModel | None:
                 [pa.array(languages), pa.array([features(t).tobytes() for t in texts], pa.binary())], ["lang", "row"]
             )
 
-    found = sorted((r.lang, bytes(r.row)) for r in drawn.mapInArrow(run, "lang string, row binary").collect())
-    if not found:
+    found = drawn.mapInArrow(run, "lang string, row binary").toArrow()  # about MAX_TRAINING rows
+    if not len(found):
         return None
-    rows = np.frombuffer(b"".join(r for _, r in found), np.float32).reshape(len(found), -1)
-    return LanguageModel(rows, np.array([k for k, _ in found], object))
+    # Sorted, so that the model does not depend on how the rows arrive.
+    order = pc.sort_indices(found, sort_keys=[("lang", "ascending"), ("row", "ascending")]).to_numpy()
+    languages = np.array(found["lang"].to_pylist(), object)[order]
+    rows = np.ones((len(found), (1 << BITS) + 1), np.float32)
+    for at, row in zip(np.argsort(order), found["row"], strict=True):
+        rows[at, :-1] = np.frombuffer(row.as_buffer(), np.float32)
+    del found
+    return LanguageModel(rows, languages)
 
 
 def predict_languages(docs: DataFrame, model: LanguageModel | None, row: Column | None = None) -> DataFrame:

@@ -15,26 +15,30 @@ def hashed_ngrams(text: str, longest: int, bits: int) -> np.ndarray:
     return np.concatenate(found) if found else np.zeros(0, np.uint32)
 
 
-def fit_hinge(rows: np.ndarray, positive: np.ndarray, cost: float = 10.0, passes: int = 12) -> np.ndarray:
+def fit_hinge(
+    rows: np.ndarray, positive: np.ndarray, chosen: np.ndarray | None = None, cost: float = 10.0, passes: int = 12
+) -> np.ndarray:
     """Weights of a linear hinge-loss model, by dual coordinate descent.
 
     Each step sets one row's multiplier to its best value, within 0 and its
     cost, while the others stay.  Classes weigh the same whatever their sizes.
-    The last weight is the bias.
+    Rows end in a 1, whose weight is the bias.  ``chosen`` numbers the rows to learn
+    from (default: all), which ``positive`` describes; they are not copied.
     """
-    rows = np.hstack([rows, np.ones((len(rows), 1), rows.dtype)])
+    chosen = np.arange(len(rows)) if chosen is None else chosen
     sign = np.where(positive, 1.0, -1.0)
     share = np.where(positive, positive.mean(), 1 - positive.mean())
     most = cost / (2 * share)
-    norms = np.einsum("ij,ij->i", rows, rows)
-    multipliers, weights = np.zeros(len(rows)), np.zeros(rows.shape[1], rows.dtype)
+    norms = np.einsum("ij,ij->i", rows, rows)[chosen]
+    multipliers, weights = np.zeros(len(chosen)), np.zeros(rows.shape[1], rows.dtype)
     order = np.random.default_rng(0)
     for _ in range(passes):
-        for i in order.permutation(len(rows)):
-            gradient = sign[i] * (rows[i] @ weights) - 1
+        for i in order.permutation(len(chosen)):
+            row = rows[chosen[i]]
+            gradient = sign[i] * (row @ weights) - 1
             new = min(max(multipliers[i] - gradient / norms[i], 0.0), most[i])
             if new != multipliers[i]:
-                weights += rows.dtype.type((new - multipliers[i]) * sign[i]) * rows[i]
+                weights += rows.dtype.type((new - multipliers[i]) * sign[i]) * row
                 multipliers[i] = new
     return weights
 

@@ -32,12 +32,25 @@ SEQUENCE_LENGTH = 1024
 STEP = 16
 
 
+def narrow(ids: bytes) -> bytes:
+    """The ids of a piece in two bytes each if all fit, else in four as they were."""
+    found = np.frombuffer(ids, "<u4")
+    return found.astype("<u2").tobytes() if found.max(initial=0) < 1 << 16 else ids
+
+
+def widened(packed: pa.Array, length: pa.Array) -> pa.Array:
+    """Lists of ids from what ``narrow`` made of ``length`` ids each."""
+    kinds = ["<u2" if len(p.as_buffer()) == 2 * n else "<u4" for p, n in zip(packed, length.to_pylist(), strict=True)]
+    return id_lists([np.frombuffer(p.as_buffer(), k).astype("<u4").tobytes() for p, k in zip(packed, kinds, strict=True)])
+
+
 def token_pieces(
     docs: DataFrame, tokenizer: str, end_id: int, length: int, id_col: str = "doc_id", text_col: str = "text"
 ) -> DataFrame:
     """Each document's ids and the end id, cut into pieces of at most ``length``.
 
     ``task`` and ``local_rank`` number the pieces of a size (``steps``) in a task.
+    ``packed`` holds the ids as ``narrow`` leaves them, which halves what is stored and shuffled.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -52,18 +65,18 @@ def token_pieces(
                     steps = -(-len(piece) // (4 * STEP))
                     rows.append((key, start // 4, len(piece) // 4, zlib.crc32(piece), len(ids) // 4, task, steps, seen[steps]))
                     seen[steps] += 1
-                    pieces.append(piece)
+                    pieces.append(narrow(piece))
             if rows:
                 columns = list(zip(*rows, strict=True))
-                arrays = [pa.array(columns[0], kind), *(pa.array(c, pa.int64()) for c in columns[1:]), id_lists(pieces)]
+                arrays = [pa.array(columns[0], kind), *(pa.array(c, pa.int64()) for c in columns[1:]), pa.array(pieces, pa.binary())]
                 yield pa.RecordBatch.from_arrays(arrays, names)
 
     source = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))
     key_type = source.schema["doc_id"].dataType
     kind = to_arrow_type(key_type)
-    names = ["doc_id", "start", "length", "ids_crc32", "doc_tokens", "task", "steps", "local_rank", "ids"]
+    names = ["doc_id", "start", "length", "ids_crc32", "doc_tokens", "task", "steps", "local_rank", "packed"]
     longs = ", ".join(f"{n} long" for n in names[1:-1])
-    return source.mapInArrow(run, f"doc_id {key_type.simpleString()}, {longs}, ids array<int>")
+    return source.mapInArrow(run, f"doc_id {key_type.simpleString()}, {longs}, packed binary")
 
 
 def plan_slots(histogram: dict[int, int], length: int) -> pd.DataFrame:
@@ -120,7 +133,7 @@ def pack_documents(
     bases = by_task.select("task", "steps", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("base"))
     placed = pieces.join(bases, ["task", "steps"]).withColumn("at", place("steps", F.col("base") + F.col("local_rank")))
     before = Window.partitionBy("at.sequence_id").orderBy("at.slot").rowsBetween(Window.unboundedPreceding, -1)
-    return placed.select(
+    placed = placed.select(
         "doc_id",
         "start",
         "length",
@@ -128,5 +141,7 @@ def pack_documents(
         "doc_tokens",
         "at.sequence_id",
         F.coalesce(F.sum("length").over(before), F.lit(0)).alias("offset"),
-        "ids",
+        "packed",
     )
+    ids = F.arrow_udf(widened, "array<int>")
+    return placed.withColumn("ids", ids("packed", "length")).drop("packed")

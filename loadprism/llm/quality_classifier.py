@@ -50,7 +50,8 @@ class QualityModel:
         with_good, with_poor = rows[good].sum(axis=0) + 1.0, rows[~good].sum(axis=0) + 1.0
         ratio = np.log(with_good / with_good.sum()) - np.log(with_poor / with_poor.sum())
         self.scale = ratio.astype(np.float32)
-        self.weights = fit_hinge(self._scaled(rows), good)
+        scaled = self._scaled(rows)
+        self.weights = fit_hinge(np.hstack([scaled, np.ones((len(scaled), 1), scaled.dtype)]), good)
 
     def _scaled(self, rows: np.ndarray) -> np.ndarray:
         scaled = rows * self.scale

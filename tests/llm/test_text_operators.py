@@ -4,11 +4,13 @@ from __future__ import annotations
 
 import re
 import textwrap
+import tracemalloc
 from collections import Counter
 
+import numpy as np
 from pyspark.sql import functions as F
 
-from loadprism.llm.language_id import fit_languages, predict_languages
+from loadprism.llm.language_id import LanguageModel, fit_languages, predict_languages
 from loadprism.llm.license_scan import scan_licenses
 from loadprism.llm.personal_data import find_personal_data, redact_documents
 from loadprism.llm.quality_classifier import fit_quality, score_quality
@@ -182,6 +184,18 @@ def test_languages(spark):
     assert {r.lang_pred for r in predict_languages(docs, None).collect()} == {"und"}
 
 
+def test_fitting_languages_does_not_copy_the_rows():
+    draw = np.random.default_rng(3)
+    rows = np.hstack([draw.random((600, 1 << 12), np.float32), np.ones((600, 1), np.float32)])
+    languages = np.array(["en", "de", "fr"] * 200, object)
+    tracemalloc.start()
+    try:
+        LanguageModel(rows, languages)
+        assert tracemalloc.get_traced_memory()[1] < rows.nbytes / 4
+    finally:
+        tracemalloc.stop()
+
+
 def test_texts_without_letters(spark):
     texts = ["½ ² ① 123", "12 + 30", "", None, "a"]
     model = fit_languages(documents(spark, ["the dog and the cat"] * 9 + ["der hund und die katze"] * 9).withColumn(

@@ -7,11 +7,12 @@ import random
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from loadprism.llm.chunked_bpe import encode_and_decode
 from loadprism.llm.cutting_stock import plan_patterns
-from loadprism.llm.packing import pack_documents
+from loadprism.llm.packing import narrow, pack_documents, token_pieces, widened
 from loadprism.llm.text_encoder import TextEncoder, tokenizer_file
 from loadprism.llm.token_records import frames, read_token_records, token_positions, write_token_records
 
@@ -63,6 +64,18 @@ def test_packing(docs):
     assert max(ends.values()) <= 64
 
 
+def test_pieces_take_two_bytes_an_id(docs):
+    rows = token_pieces(docs, tokenizer_file("byte_bpe_50k.json"), end_id=0, length=64).collect()
+    assert rows and all(len(r.packed) == 2 * r.length for r in rows)
+
+
+def test_ids_of_any_size_come_back():
+    pieces = [[0], [65_535, 1], [65_536, 2, 3], [7] * 5]
+    packed = [narrow(np.array(p, "<u4").tobytes()) for p in pieces]
+    assert [len(p) for p in packed] == [2, 4, 12, 10]
+    assert widened(pa.array(packed), pa.array([len(p) for p in pieces])).to_pylist() == pieces
+
+
 @pytest.mark.parametrize("counts", [[0] * 8, [5, 0, 0, 3, 0, 0, 0, 9], [1000, 700, 300, 900, 100, 50, 10, 4]])
 def test_patterns_place_every_piece(counts):
     plan = plan_patterns(np.array(counts))
