@@ -189,8 +189,8 @@ def similar_pairs(pairs: DataFrame, sets: DataFrame, idf: np.ndarray) -> DataFra
 
 
 class Bucket(NamedTuple):
-    """Documents of a bucket: samples, groups, total weights, and the weights of the shingles
-    that others may have too."""
+    """Documents of a bucket: samples (a column a document, which is much faster to compare in
+    large buckets), groups, total weights, and the weights of the shingles that others may have too."""
 
     samples: np.ndarray
     groups: np.ndarray
@@ -200,7 +200,7 @@ class Bucket(NamedTuple):
     def agreeing(self, x: int) -> np.ndarray:
         """How many samples each document has in common with one of them; 0 where too few
         are, or where the weights leave no room for a link."""
-        agree = (self.samples == self.samples[x]).sum(axis=1)
+        agree = (self.samples == self.samples[:, x, None]).sum(axis=0, dtype=np.uint8)
         most = np.minimum(self.shared, self.shared[x])
         possible = most >= (THRESHOLD - 1e-6) * (self.weights + self.weights[x] - most)
         return np.where(possible & (agree >= LEAST_AGREEING), agree, 0)
@@ -208,7 +208,7 @@ class Bucket(NamedTuple):
 
 def spanning_pairs(bucket: Bucket) -> list[tuple[int, int]]:
     """Trees over a bucket's documents in which the most samples agree."""
-    n, pairs = len(bucket.samples), []
+    n, pairs = len(bucket.groups), []
     agreeing, nearest, outside = np.zeros(n, int), np.zeros(n, int), np.ones(n, bool)
     new = 0
     for _ in range(n - 1):
@@ -230,7 +230,7 @@ def joining_pairs(bucket: Bucket, closest: int | None = None) -> list[tuple[int,
         agreeing = np.where(bucket.groups != bucket.groups[x], bucket.agreeing(x), 0)
         near = np.flatnonzero(agreeing)
         if closest and len(near) > closest:
-            near = near[np.argpartition(-agreeing[near], closest)[:closest]]
+            near = near[np.argpartition(agreeing[near], -closest)[-closest:]]
         pairs += [(int(x), int(y)) for y in near]
     return pairs
 
@@ -255,7 +255,7 @@ def bucket_pairs(members: DataFrame, choose: Callable[[Bucket], list[tuple[int,
                 (ids[start + i], ids[start + j])
                 for start, end in itertools.pairwise(edges)
                 if end - start > 1
-                for i, j in choose(Bucket(*(c[start:end] for c in (samples, *figures))))
+                for i, j in choose(Bucket(np.ascontiguousarray(samples[start:end].T), *(c[start:end] for c in figures)))
             ]
             if found:
                 pairs = np.sort(np.array(found, np.int64), axis=1)

@@ -75,3 +75,13 @@ def test_samples_agree_as_often_as_texts_are_similar():
         x, y = (np.frombuffer(sampler.bands(f)[1], np.uint8) for f in (a, b))
         agreeing.append((x == y).mean())
     assert abs(np.mean(agreeing) - 0.8) < 0.03
+
+
+def test_bucket_counts_the_samples_that_each_document_shares():
+    n = 300
+    samples = np.random.default_rng(3).integers(0, 2, (near.BANDS * near.ROWS, n)).astype(np.uint8)
+    samples[:, 7] = samples[:, 0]
+    bucket = near.Bucket(samples, np.arange(n), np.ones(n), np.ones(n))
+    plain = [sum(a == b for a, b in zip(samples[:, 0], samples[:, x], strict=True)) for x in range(n)]
+    assert bucket.agreeing(0).tolist() == [k if k >= near.LEAST_AGREEING else 0 for k in plain]
+    assert plain[7] == near.BANDS * near.ROWS and (0, 7) in near.joining_pairs(bucket, closest=1)
